@@ -65,7 +65,7 @@ def coerce_iso_date(x) -> Column:
     """A stripped ``yyyy-MM-dd`` text that names a real day, else null."""
     s = strip(x)
     return F.when(s.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"),
-                  F.try_to_date(s, F.lit("yyyy-MM-dd")))
+                  F.try_to_date(s, "yyyy-MM-dd"))
 
 
 def capitalize_words(x) -> Column:
