@@ -15,6 +15,10 @@ from coverwise.functions.metrics import COLD_START_PCT, percent_change
 
 MONEY = "decimal(28,2)"
 
+# Baseline frames in days relative to the claim day: the preceding 90 days
+# (sharing 89 days with the current window) or the 90 days before it.
+BASELINES = {"shared": (-90, -1), "disjoint": (-179, -90)}
+
 SPIKE_COLUMNS = ["company_name", "window_start", "window_end", "prev_90d_cost",
                  "current_90d_cost", "pct_change"]
 
@@ -46,26 +50,18 @@ def rolling_costs(claims: DataFrame, baseline: str = "shared") -> DataFrame:
     """Current 90-day cost ``[d-89, d]`` and baseline cost per company and
     claim day.  ``baseline="shared"`` is ``[d-90, d-1]``; ``"disjoint"`` is
     ``[d-179, d-90]``, the 90 days before the current window."""
-    frames = {"current_90d_cost": (-89, 0)}
-    if baseline == "shared":
-        frames["prev_90d_cost"] = (-90, -1)
-    elif baseline == "disjoint":
-        frames["prev_90d_cost"] = (-179, -90)
-    else:
+    if baseline not in BASELINES:
         raise ValueError(f"unknown baseline {baseline!r}")
+    frames = {"current_90d_cost": (-89, 0), "prev_90d_cost": BASELINES[baseline]}
     return range_sums(daily_totals(claims), frames)
 
 
-def cost_spikes(claims: DataFrame, baseline: str = "shared", ratio: int = 3,
-                cold_start_pct: float | None = None) -> DataFrame:
-    """Claim days whose 90-day cost starts from nothing or exceeds ``ratio``
-    times the baseline.
-
-    ``pct_change`` is computed from the raw sums, so a day with no earlier
-    claims (null baseline) shows null; pass ``cold_start_pct`` to compute it
-    after null sums become 0, which shows that marker instead.
-    """
-    rolled = rolling_costs(claims, baseline)
+def spikes_from_daily(daily: DataFrame, baseline: str = "shared", ratio: int = 3,
+                      cold_start_pct: float | None = None) -> DataFrame:
+    """The spike report from daily totals (``company_ein, service_date,
+    total_amount``); see :func:`cost_spikes`."""
+    frames = {"current_90d_cost": (-89, 0), "prev_90d_cost": BASELINES[baseline]}
+    rolled = range_sums(daily, frames)
     prev, cur = F.col("prev_90d_cost"), F.col("current_90d_cost")
     zero = F.lit(0).cast(MONEY)
     if cold_start_pct is None:
@@ -81,3 +77,15 @@ def cost_spikes(claims: DataFrame, baseline: str = "shared", ratio: int = 3,
         pct.alias("pct_change"))
     p, c = F.col("prev_90d_cost"), F.col("current_90d_cost")
     return out.filter(((p == 0) & (c > 0)) | ((p > 0) & (c > p * ratio)))
+
+
+def cost_spikes(claims: DataFrame, baseline: str = "shared", ratio: int = 3,
+                cold_start_pct: float | None = None) -> DataFrame:
+    """Claim days whose 90-day cost starts from nothing or exceeds ``ratio``
+    times the baseline.
+
+    ``pct_change`` is computed from the raw sums, so a day with no earlier
+    claims (null baseline) shows null; pass ``cold_start_pct`` to compute it
+    after null sums become 0, which shows that marker instead.
+    """
+    return spikes_from_daily(daily_totals(claims), baseline, ratio, cold_start_pct)

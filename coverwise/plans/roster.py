@@ -361,3 +361,24 @@ def employee_history(spark: SparkSession, root: str) -> DataFrame:
     store = f"{work_dir(spark, 'employee_history')}/history"
     merged = merge_history(state.read_latest(spark, store), load(spark, root, "employees"))
     return spark.read.parquet(state.write_version(spark, store, merged))
+
+
+def company_identity_groups(spark: SparkSession, root: str) -> DataFrame:
+    """EINs and email domains linked by the lookup or by valid roster rows,
+    grouped into connected company identities named by their smallest EIN."""
+    from coverwise.operators.graph import connected_components
+
+    ein = strip("company_ein")
+    lookup = load(spark, root, "company_lookup").filter(F.coalesce(ein, F.lit("")) != "")
+    kept = _kept_with_domain(spark, root).filter(
+        (F.coalesce(ein, F.lit("")) != "") & F.col("domain").isNotNull())
+    # Node ids carry their kind first so that EINs sort before domains.
+    pairs = lookup.select(F.concat(F.lit("1|"), "domain").alias("src"),
+                          F.concat(F.lit("0|"), ein).alias("dst")).unionByName(
+        kept.select(F.concat(F.lit("1|"), "domain").alias("src"),
+                    F.concat(F.lit("0|"), ein).alias("dst")))
+    labels = connected_components(pairs)
+    return labels.select(
+        F.substring("node", 3, 1 << 30).alias("node"),
+        F.when(F.substring("node", 1, 1) == "0", "ein").otherwise("domain").alias("kind"),
+        F.substring("label", 3, 1 << 30).alias("group_id"))

@@ -206,3 +206,22 @@ SELECT line_no, person_id, full_name, title, email, company_ein, start_date, not
 FROM k
 """
 
+
+# Components by repeated min-label spreading; fixed point reached by recursion.
+COMPANY_IDENTITY_GROUPS_SQL = f"""
+WITH RECURSIVE e0 AS (
+  SELECT '1|' || domain AS a, '0|' || {strip_sql('company_ein')} AS b FROM company_lookup
+  WHERE COALESCE({strip_sql('company_ein')}, '') <> ''
+  UNION
+  SELECT '1|' || domain, '0|' || {strip_sql('company_ein')} FROM ({KEPT_SQL})
+  WHERE COALESCE({strip_sql('company_ein')}, '') <> '' AND domain IS NOT NULL
+), e AS (SELECT a, b FROM e0 UNION SELECT b, a FROM e0),
+walk(node, reach) AS (
+  SELECT a, a FROM e
+  UNION
+  SELECT w.node, e.b FROM walk w JOIN e ON e.a = w.reach
+)
+SELECT substr(node, 3) AS node, CASE WHEN substr(node, 1, 1) = '0' THEN 'ein' ELSE 'domain' END AS kind,
+       substr(MIN(reach), 3) AS group_id
+FROM walk GROUP BY node
+"""

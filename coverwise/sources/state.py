@@ -66,3 +66,8 @@ def write_version(spark: SparkSession, root: str, df: DataFrame,
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
     return path
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    fs, hpath, _ = _fs(spark, path)
+    return fs.exists(hpath)
