@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from coverwise.operators import intervals, rolling
 from coverwise.operators.cleaning import distinct_rows
 from coverwise.plans.common import load
-from coverwise.sources.sinks import nulls_last, write_csv
+from coverwise.session import work_dir
+from coverwise.sources.sinks import nulls_last, write_csv, write_parquet
 
 # DuckDB SQL stating the gap report over the raw plans table.
 COVERAGE_GAPS_SQL = """
@@ -94,6 +95,7 @@ FROM g GROUP BY company_ein, plan_type, island
 """
 
 STAGE_PLANS_SQL = "SELECT DISTINCT * FROM plans"
+STAGE_CLAIMS_SQL = "SELECT DISTINCT * FROM claims"
 
 # Spike report over claims; {source} is the claims relation, {prev_lo}/{prev_hi}
 # the baseline frame in days before the claim day.
@@ -141,9 +143,9 @@ FROM d
 """
 
 
-def write_report(df: DataFrame, path: str, *order: str) -> None:
+def write_report(df: DataFrame, path: str, *order: str, observation=None) -> None:
     """Store a report as CSV with a header, sorted by ``order`` with nulls last."""
-    write_csv(df, path, nulls_last(*order))
+    write_csv(df, path, nulls_last(*order), observation=observation)
 
 
 def coverage_gaps(spark: SparkSession, root: str) -> DataFrame:
@@ -222,7 +224,18 @@ def daily_claim_cost(spark: SparkSession, root: str) -> DataFrame:
     return rolling.daily_totals(load(spark, root, "claims"))
 
 
-def rolling_90d_claim_cost(spark: SparkSession, root: str) -> DataFrame:
+ROLLING_COLUMNS = ["company_ein", "service_date", "current_90d_cost", "prev_90d_cost"]
+
+
+def rolling_90d_table(claims: DataFrame) -> DataFrame:
     """Current and preceding 90-day cost per company and claim day, unfiltered."""
-    rolled = rolling.rolling_costs(load(spark, root, "claims"))
-    return rolled.select("company_ein", "service_date", "current_90d_cost", "prev_90d_cost")
+    return rolling.rolling_costs(claims).select(*ROLLING_COLUMNS)
+
+
+def rolling_90d_claim_cost(spark: SparkSession, root: str) -> DataFrame:
+    """Write the rolling cost table partitioned by service month and return it."""
+    path = f"{work_dir(spark, 'rolling_90d_claim_cost')}/rolling_90d"
+    table = rolling_90d_table(load(spark, root, "claims"))
+    write_parquet(table.withColumn("service_month", F.trunc("service_date", "month")), path,
+                  partition_by=["service_month"])
+    return spark.read.parquet(path).select(*ROLLING_COLUMNS)

@@ -117,7 +117,8 @@ class CleanRun:
 
 
 def run_clean_employees(spark: SparkSession, root: str, out_dir: str, state_root: str,
-                        resolver=None, monotonic_mark: bool = False) -> CleanRun:
+                        resolver=None, monotonic_mark: bool = False,
+                        observe: dict | None = None) -> CleanRun:
     """The roster cleaning job with all its outputs and state updates.
 
     Writes ``clean_data`` (Parquet, ``notes_parsed`` as a map) and
@@ -125,18 +126,22 @@ def run_clean_employees(spark: SparkSession, root: str, out_dir: str, state_root
     profiles in the enrichment cache before joining to it; writes the new
     employees load mark after both outputs.  State lives under
     ``state_root`` as versioned folders, so a rerun after a stop leaves the
-    same outputs and state as one clean run.
+    same outputs and state as one clean run.  ``observe`` (name -> Observation)
+    collects the row counts of ``clean_data`` and ``validation_errors`` while
+    they are written.
     """
+    observe = observe or {}
     frames = roster_frames(spark, root)
     frames.staged.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         cache = refreshed_cache(spark, root, frames.kept, state_root, resolver)
         clean = roster.finish(frames.repaired, cache, template_profile(spark, root))
         clean_path = f"{out_dir}/clean_data"
-        write_parquet(clean, clean_path)
+        write_parquet(counted(clean, observe.get("clean_data")), clean_path)
         clean_back = spark.read.parquet(clean_path)
         ledger_path = f"{out_dir}/validation_errors"
-        write_csv(validation_ledger(frames, clean_back), ledger_path)
+        write_csv(validation_ledger(frames, clean_back), ledger_path,
+                  observation=observe.get("validation_errors"))
         marks = marks_with(stored_marks(spark, root, state_root), "employees",
                            latest_start_mark(clean_back), monotonic=monotonic_mark)
         marks_path = state.write_version(spark, f"{state_root}/load_marks", marks)
@@ -145,6 +150,13 @@ def run_clean_employees(spark: SparkSession, root: str, out_dir: str, state_root
     return CleanRun(clean_path, ledger_path, marks_path, cache)
 
 
+def counted(df: DataFrame, observation) -> DataFrame:
+    """``df`` with a row count attached to ``observation`` (if any)."""
+    if observation is None:
+        return df
+    return df.observe(observation, F.count(F.lit(1)).alias("rows"))
+
+
 def read_ledger(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(LEDGER_SCHEMA).option("header", True).csv(path)
 

@@ -225,3 +225,54 @@ SELECT substr(node, 3) AS node, CASE WHEN substr(node, 1, 1) = '0' THEN 'ein' EL
        substr(MIN(reach), 3) AS group_id
 FROM walk GROUP BY node
 """
+
+EMPLOYEE_NOTE_PAIRS_SQL = f"""
+WITH l AS (SELECT DISTINCT line_no, notes FROM employees),
+a AS (SELECT line_no, list_filter(string_split_regex(COALESCE(notes, ''), '[;|,]'),
+                                  lambda x: contains(x, ':')) AS parts FROM l),
+p AS (SELECT line_no, unnest(parts) AS part, unnest(generate_series(1, len(parts))) AS pos FROM a),
+kv AS (SELECT line_no, pos, {strip_sql("split_part(part, ':', 1)")} AS note_key,
+              {strip_sql("substr(part, instr(part, ':') + 1)")} AS note_value FROM p)
+SELECT line_no, note_key, arg_max(note_value, pos) AS note_value FROM kv GROUP BY line_no, note_key
+"""
+
+NOTE_KEY_FREQUENCY_SQL = f"""
+SELECT note_key, COUNT(DISTINCT line_no) AS lines, COUNT(DISTINCT note_value) AS distinct_values
+FROM ({EMPLOYEE_NOTE_PAIRS_SQL}) GROUP BY note_key
+"""
+
+REFRESH_ENRICHMENT_CACHE_SQL = f"""
+SELECT domain, industry, revenue, headcount FROM enrichment_cache
+UNION ALL
+SELECT d.domain, t.sample_response.industry, t.sample_response.revenue, t.sample_response.headcount
+FROM (SELECT DISTINCT domain FROM ({KEPT_SQL}) WHERE domain IS NOT NULL) d, enrichment_template t
+WHERE d.domain NOT IN (SELECT domain FROM enrichment_cache)
+"""
+
+# Parsed notes per line as a map, keys in order of first appearance.
+NOTES_MAP_SQL = f"""
+WITH l AS (SELECT DISTINCT line_no, notes FROM employees),
+a AS (SELECT line_no, list_filter(string_split_regex(COALESCE(notes, ''), '[;|,]'),
+                                  lambda x: contains(x, ':')) AS parts FROM l),
+p AS (SELECT line_no, unnest(parts) AS part, unnest(generate_series(1, len(parts))) AS pos FROM a),
+kv AS (SELECT line_no, pos, {strip_sql("split_part(part, ':', 1)")} AS k,
+              {strip_sql("substr(part, instr(part, ':') + 1)")} AS v FROM p),
+g AS (SELECT line_no, k, arg_max(v, pos) AS v, MIN(pos) AS first_pos FROM kv GROUP BY line_no, k)
+SELECT line_no, map_from_entries(list({{'key': k, 'value': v}} ORDER BY first_pos)) AS notes_parsed
+FROM g GROUP BY line_no
+"""
+
+CLEAN_EMPLOYEES_FULL_SQL = f"""
+SELECT c.employee_id, c.full_name, c.title, c.email, c.company_ein, c.start_date, c.notes,
+       c.updated_at, c.line_no, COALESCE(m.notes_parsed, MAP {{}}::MAP(VARCHAR, VARCHAR)) AS notes_parsed,
+       c.industry, c.revenue, c.headcount
+FROM ({CLEAN_EMPLOYEES_SQL}) c LEFT JOIN ({NOTES_MAP_SQL}) m ON m.line_no = c.line_no
+"""
+
+CLEAN_EMPLOYEES_REJECT_MODE_FULL_SQL = f"SELECT * FROM ({CLEAN_EMPLOYEES_FULL_SQL}) WHERE start_date IS NOT NULL"
+
+EMPLOYEE_EMAIL_CHECK_SQL = f"""
+SELECT DISTINCT line_no, person_id, {_VALID} AS valid,
+       CASE WHEN NOT {_VALID} THEN 'bad_email:' || COALESCE({strip_sql('email')}, 'nan') END AS error_reason
+FROM employees
+"""

@@ -7,16 +7,20 @@ from pyspark.sql import functions as F
 
 
 def write_csv(df: DataFrame, path: str, order_by: list[Column] | None = None,
-              single_file: bool = False) -> None:
+              single_file: bool = False, observation=None) -> None:
     """Overwrite ``path`` with CSV part files that carry a header.
 
     Values keep their surrounding spaces.  ``order_by`` sorts the output
     globally (a range-partitioned sort, so part files are in order);
-    ``single_file`` is for small reports only.
+    ``single_file`` is for small reports only.  ``observation`` receives the
+    number of rows written (counted after the sort, whose sampling pass would
+    otherwise count rows twice).
     """
     out = df
     if order_by:
         out = out.orderBy(*order_by)
+    if observation is not None:
+        out = out.observe(observation, F.count(F.lit(1)).alias("rows"))
     if single_file:
         out = out.coalesce(1)
     (out.write.mode("overwrite")

@@ -25,6 +25,15 @@ ROUTED_SCHEMA = T.StructType(EMPLOYEES.fields + [
     T.StructField("batch", T.LongType())])
 
 
+# What the streamed tables hold once the whole feed has been applied.
+STREAM_CLAIMS_INGEST_SQL = "SELECT DISTINCT * FROM claims"
+STREAM_DAILY_CLAIM_COST_SQL = """
+SELECT company_ein, service_date, COUNT(*) AS claims, CAST(SUM(amount) AS DECIMAL(28,2)) AS total_amount
+FROM claims WHERE service_date IS NOT NULL AND CAST(ingested_at AS DATE) - service_date <= 30
+GROUP BY company_ein, service_date
+"""
+
+
 def file_stream(spark: SparkSession, folder: str, schema: T.StructType, glob: str | None = None,
                 files_per_batch: int = 1) -> DataFrame:
     """Stream the Parquet files of ``folder`` (optionally matching ``glob``)."""
