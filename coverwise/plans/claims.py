@@ -15,7 +15,7 @@ from coverwise.plans.common import load
 from coverwise.plans.reports import stage_claims
 from coverwise.session import work_dir
 from coverwise.sources import state
-from coverwise.sources.sinks import write_parquet
+from coverwise.sources.sinks import cluster_for_partitions, write_parquet
 from coverwise.sources.tables import CLAIMS, LOAD_MARKS
 
 MONEY = rolling.MONEY
@@ -338,7 +338,8 @@ def upsert_claims(spark: SparkSession, root: str) -> DataFrame:
     if current is not None:
         current = current.drop("service_month")
     merged = with_service_month(merge_claims(current, load(spark, root, "claims")))
-    path = state.write_version(spark, store, merged, partition_by=["service_month"])
+    path = state.write_version(spark, store, merged, partition_by=["service_month"],
+                               spread_by="claim_id")
     return spark.read.parquet(path).select(*CLAIM_COLUMNS)
 
 
@@ -394,7 +395,7 @@ def backfill_daily_cost(spark: SparkSession, claims: DataFrame, table_path: str,
     rewrites the same partitions with the same rows."""
     lo, hi = F.to_date(F.lit(first_day)), F.to_date(F.lit(last_day))
     fresh = daily_cost_table(claims.filter(F.col("service_date").between(lo, hi)))
-    (fresh.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (cluster_for_partitions(fresh, ["service_date"]).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("service_date").parquet(table_path))
     stored = spark.read.schema(
         "company_ein string, claims bigint, total_amount decimal(28,2), service_date date"
@@ -407,7 +408,7 @@ def write_claims_by_month(spark: SparkSession, root: str) -> DataFrame:
     """Write staged claims partitioned by service month; rows per partition written."""
     path = f"{work_dir(spark, 'write_claims_by_month')}/claims_by_month"
     staged = stage_claims(spark, root).withColumn("month", F.trunc("service_date", "month"))
-    write_parquet(staged, path, partition_by=["month"])
+    write_parquet(staged, path, partition_by=["month"], spread_by="claim_id")
     schema = T.StructType(CLAIMS.fields + [T.StructField("month", T.DateType())])
     back = spark.read.schema(schema).parquet(path)
     return back.groupBy("month").agg(F.count(F.lit(1)).alias("rows"))

@@ -56,11 +56,15 @@ def read_latest_or_empty(spark: SparkSession, root: str, schema: T.StructType) -
 
 
 def write_version(spark: SparkSession, root: str, df: DataFrame,
-                  partition_by: list[str] | None = None) -> str:
+                  partition_by: list[str] | None = None, spread_by: str | None = None) -> str:
     """Write ``df`` as the next version and return its path."""
+    from coverwise.sources.sinks import cluster_for_partitions
+
     numbers = [v for v, _ in _versions(spark, root)]
     nxt = (numbers[-1] + 1) if numbers else 1
     path = f"{root.rstrip('/')}/v{nxt:08d}"
+    if partition_by:
+        df = cluster_for_partitions(df, partition_by, spread_by)
     writer = df.write.mode("error")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
