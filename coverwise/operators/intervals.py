@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from coverwise.operators.scan import day_chunk, exclusive_prefix, nulls_last_key, previous_row
+from coverwise.operators.scan import exclusive_prefix, interval_chunk, nulls_last_key, previous_row
 
 GAP_COLUMNS = ["company_name", "gap_start", "gap_end", "gap_length_days",
                "previous_carrier", "next_carrier"]
@@ -65,7 +65,7 @@ def coverage_gaps(plans: DataFrame, group_cols=("company_ein", "plan_type"),
     ``plan_type`` in front of the report columns.
     """
     groups = list(group_cols)
-    chunk = day_chunk(F.col("start_date"))
+    chunk = interval_chunk(F.col("start_date"), F.col("end_date"))
     if boundary == "previous":
         scanned = previous_row(plans, groups, ["start_date", "end_date", "carrier_name"],
                                ["end_date", "carrier_name"], chunk, name="__prev")
@@ -94,7 +94,7 @@ def merge_intervals(intervals: DataFrame, group_cols=("company_ein", "plan_type"
     end of all earlier rows, which gives the maximal covered runs.
     """
     groups = list(group_cols)
-    chunk = day_chunk(F.col("start_date"))
+    chunk = interval_chunk(F.col("start_date"), F.col("end_date"))
     order = [F.col("start_date"), F.col("end_date")]
     if boundary == "previous":
         scanned = previous_row(intervals, groups, ["start_date", "end_date"], ["end_date"],
@@ -218,7 +218,8 @@ def consecutive_changes(plans: DataFrame, carrier: Column,
     groups = list(group_cols)
     rows = plans.withColumn("__carrier", carrier)
     scanned = previous_row(rows, groups, ["start_date", "end_date", "carrier_name"],
-                           ["__carrier"], day_chunk(F.col("start_date")), name="__prev")
+                           ["__carrier"], interval_chunk(F.col("start_date"), F.col("end_date")),
+                           name="__prev")
     prev = F.col("__prev")["__carrier"]
     return (scanned.filter(prev.isNotNull() & F.col("__carrier").isNotNull()
                            & (prev != F.col("__carrier")))

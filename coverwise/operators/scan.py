@@ -34,6 +34,29 @@ def day_chunk(day: Column) -> Column:
     return F.coalesce(F.unix_date(day).cast("long"), F.lit(LAST_CHUNK))
 
 
+# Null start days sort after every real day (unix days stay below 2**22).
+_NO_START = 2 ** 40
+# Length buckets per start day; the last one holds open (null) ends.
+LENGTH_BUCKETS = 64
+
+
+def interval_chunk(start: Column, end: Column, width_days: int = 30,
+                   buckets: int = LENGTH_BUCKETS) -> Column:
+    """Chunk intervals by start day, then by length in ``width_days`` steps.
+
+    For a fixed start, a later end means a longer interval, so the chunk
+    grows with the (start, end) order, nulls last.  Many plans starting on
+    the same day are split into up to ``buckets`` chunks, while one group
+    never has more than ``buckets`` chunks per calendar day.
+    """
+    day = F.coalesce(F.unix_date(start).cast("long"), F.lit(_NO_START))
+    length = F.floor(F.datediff(end, start) / F.lit(width_days))
+    # greatest/least skip nulls, so the open-end bucket is chosen explicitly.
+    bucket = F.when(end.isNull(), F.lit(buckets - 1)).otherwise(
+        F.least(F.greatest(length, F.lit(0)), F.lit(buckets - 2))).cast("long")
+    return day * F.lit(buckets) + bucket
+
+
 def range_chunk(key: Column, width: int) -> Column:
     """Chunk a numeric order key into ranges of ``width``; nulls go last."""
     return F.coalesce(F.floor(key / F.lit(width)).cast("long"), F.lit(LAST_CHUNK))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import Window
 
 from coverwise.operators import intervals
-from coverwise.operators.scan import day_chunk, exclusive_prefix, previous_row
+from coverwise.operators.scan import day_chunk, exclusive_prefix, interval_chunk, previous_row
 from coverwise.sources.tables import PLANS
 
 D = dt.date
@@ -184,3 +184,23 @@ def test_uncovered_points(spark):
                                 "id int, ein string, d date")
     out = intervals.uncovered(pts, [F.col("ein")], F.col("d"), p, [F.col("company_ein")])
     assert sorted(r["id"] for r in out.collect()) == [2, 4]
+
+
+def test_hot_start_day_split_by_length_keeps_order(spark):
+    rnd = random.Random(5)
+    day = D(2022, 1, 1)
+    rows = [("hot", "Medical", rnd.choice(["A", "B", "C"]), day,
+             None if rnd.random() < 0.1 else day + dt.timedelta(days=rnd.randrange(-10, 3000)))
+            for _ in range(400)]
+    rows += [("hot", "Medical", "A", day + dt.timedelta(days=1), day + dt.timedelta(days=40))]
+    df = plans(spark, rows)
+    order = ["start_date", "end_date", "carrier_name"]
+    got = previous_row(df, ["company_ein", "plan_type"], order, ["end_date", "carrier_name"],
+                       interval_chunk(F.col("start_date"), F.col("end_date")), name="p")
+    w = Window.partitionBy("company_ein", "plan_type").orderBy(*[F.col(c).asc_nulls_last() for c in order])
+    want = df.withColumn("pe", F.lag("end_date").over(w)).withColumn("pc", F.lag("carrier_name").over(w))
+    a = sorted((str(r["end_date"]), r["carrier_name"], str(r["p"]["end_date"]) if r["p"] else "-",
+                str(r["p"]["carrier_name"]) if r["p"] else "-") for r in got.collect())
+    b = sorted((str(r["end_date"]), r["carrier_name"], str(r["pe"]) if r["pc"] else "-",
+                str(r["pc"]) if r["pc"] else "-") for r in want.collect())
+    assert a == b
