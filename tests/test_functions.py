@@ -131,3 +131,24 @@ def test_percent_change(spark):
     df = spark.createDataFrame([(None, 5), (0, 5), (0, 0), (100, 301), (0, -1)], "p long, c long")
     got = [r[0] for r in df.select(metrics.percent_change(F.col("c"), F.col("p"))).collect()]
     assert got == [None, 999.0, 0.0, pytest.approx(201.0), 0.0]
+
+
+def python_title(name):
+    """Plain Python statement of the name rule, for comparison."""
+    if name is None or name == "":
+        return None
+    out, run = [], False
+    for ch in " ".join(name.split()):
+        if ch.isalpha():
+            out.append(ch.lower() if run else ch.upper())
+            run = True
+        else:
+            out.append(ch)
+            run = False
+    return "".join(out)
+
+
+def test_title_case_matches_python_on_roster(spark, small_root):
+    from coverwise.plans import roster
+    for r in roster.normalize_employee_names(spark, small_root).collect():
+        assert r["name_normalized"] == python_title(r["full_name"]), r["full_name"]
