@@ -130,6 +130,53 @@ def read_csv_typed(spark: SparkSession, path: str, schema: T.StructType,
     return raw.select(*cols, *extra)
 
 
+# Text tokens read as missing values when loading raw CSV exports.
+NULL_TOKENS = ["", "NA", "N/A", "NULL", "null", "NaN", "nan", "None"]
+
+
+def read_csv_ordered(spark: SparkSession, path: str, schema: T.StructType, order_col: str = "line_no",
+                     sep: str = ",", null_tokens: list[str] | None = None) -> DataFrame:
+    """Read a CSV export with known missing-value tokens as null and
+    ``order_col`` numbering the data rows in file order (1, 2, ...).
+
+    Spark packs file splits into tasks by size, so task order is not file
+    order.  Each row instead carries its file, the start of its split and a
+    row id taken at the scan (consecutive inside a split).  A summary with one
+    row per split gives each split its starting number through a window over
+    the splits (a few rows per file), joined back by split.  Non-text
+    columns are cast leniently: bad values become null.
+    """
+    from pyspark.sql import Window
+
+    tokens = NULL_TOKENS if null_tokens is None else null_tokens
+    raw = (spark.read.option("header", True).option("sep", sep)
+           .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+           .csv(path))
+    raw = raw.toDF(*[c.strip() for c in raw.columns])
+    present = set(raw.columns)
+    cols = []
+    for field in schema.fields:
+        if field.name == order_col:
+            continue
+        if field.name not in present:
+            cols.append(F.lit(None).cast(field.dataType).alias(field.name))
+            continue
+        src = F.col(f"`{field.name}`")
+        value = src if isinstance(field.dataType, T.StringType) else F.expr(
+            f"try_cast(`{field.name}` AS {field.dataType.simpleString()})")
+        cols.append(F.when(~src.isin(tokens), value).alias(field.name))
+    rows = raw.select(*cols, F.col("_metadata.file_path").alias("__file"),
+                      F.col("_metadata.file_block_start").alias("__block"),
+                      F.monotonically_increasing_id().alias("__id"))
+    splits = rows.groupBy("__file", "__block").agg(F.count(F.lit(1)).alias("__n"),
+                                                   F.min("__id").alias("__first"))
+    before = Window.orderBy("__file", "__block").rowsBetween(Window.unboundedPreceding, -1)
+    splits = splits.withColumn("__offset", F.coalesce(F.sum("__n").over(before), F.lit(0)))
+    joined = rows.join(F.broadcast(splits.drop("__n")), ["__file", "__block"])
+    number = (F.col("__offset") + F.col("__id") - F.col("__first") + 1).cast("long")
+    return joined.withColumn(order_col, number).drop("__file", "__block", "__id", "__first", "__offset")
+
+
 def read_csv_inferred(spark: SparkSession, path: str, sep: str = ",") -> DataFrame:
     """Read a CSV letting Spark infer the column types."""
     return (spark.read.option("header", True).option("sep", sep)
