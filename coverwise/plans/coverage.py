@@ -104,3 +104,19 @@ def hires_without_medical(spark: SparkSession, root: str) -> DataFrame:
     out = intervals.uncovered(hires, [strip("company_ein")], F.col("start_date"),
                               plans, [strip("company_ein")])
     return out.select("line_no", "employee_id", "company_ein", "start_date")
+
+
+def carrier_coverage_days(spark: SparkSession, root: str) -> DataFrame:
+    """Days of 2021-2024 each carrier covered per company and plan type.
+
+    Carrier spellings are normalised first, so variants of one carrier share
+    their days; a day covered by two plans of the same carrier counts once.
+    Shows how coverage moves between carriers across the claim years.
+    """
+    plans = (load(spark, root, "plans")
+             .filter(F.col("company_ein").isNotNull() & F.col("start_date").isNotNull()
+                     & F.col("carrier_name").isNotNull())
+             .withColumn("carrier", carrier_norm("carrier_name")))
+    out = intervals.covered_days(plans, CLAIM_YEARS_FIRST_DAY, CLAIM_YEARS_LAST_DAY,
+                                 group_cols=("company_ein", "plan_type", "carrier"))
+    return out.select("company_ein", "plan_type", "carrier", "covered_days")

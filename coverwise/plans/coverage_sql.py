@@ -96,3 +96,17 @@ SELECT line_no, employee_id, company_ein, start_date FROM h
 WHERE NOT EXISTS (SELECT 1 FROM p WHERE p.co = {strip_sql('h.company_ein')} AND p.start_date <= h.start_date
                   AND (p.end_date IS NULL OR h.start_date <= p.end_date))
 """
+
+CARRIER_COVERAGE_DAYS_SQL = f"""
+WITH p AS (SELECT *, {_norm_sql('carrier_name')} AS carrier FROM plans
+           WHERE company_ein IS NOT NULL AND start_date IS NOT NULL AND carrier_name IS NOT NULL),
+d AS (
+  SELECT DISTINCT company_ein, plan_type, carrier, CAST(unnest(generate_series(
+      GREATEST(start_date, DATE '2021-01-01'),
+      LEAST(COALESCE(end_date, DATE '2024-12-31'), DATE '2024-12-31'), INTERVAL 1 DAY)) AS DATE) AS day
+  FROM p WHERE GREATEST(start_date, DATE '2021-01-01') <= LEAST(COALESCE(end_date, DATE '2024-12-31'), DATE '2024-12-31')
+), g AS (SELECT DISTINCT company_ein, plan_type, carrier FROM p),
+c AS (SELECT company_ein, plan_type, carrier, COUNT(*) AS covered FROM d GROUP BY 1, 2, 3)
+SELECT g.company_ein, g.plan_type, g.carrier, COALESCE(c.covered, 0) AS covered_days
+FROM g LEFT JOIN c ON c.company_ein = g.company_ein AND c.plan_type = g.plan_type AND c.carrier = g.carrier
+"""

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -60,23 +61,24 @@ def refreshed_cache(spark: SparkSession, root: str, kept: DataFrame, state_root:
                     resolver=None) -> DataFrame:
     """Add profiles for unseen kept domains to the stored cache; return it.
 
-    The stored cache starts from ``<root>/enrichment_cache.parquet``.  Stored
-    rows win and never expire.  New profiles come from ``resolver`` (a
-    function of the domain, called once per unseen domain with retries) or,
-    by default, from the enrichment template.  The new version is written
-    before anything joins to it.
+    The stored cache is ``<root>/enrichment_cache.parquet`` plus the segments
+    appended under ``state_root``.  Stored rows win and never expire; only
+    domains not stored yet are resolved, each once, by ``resolver`` (a
+    function of the domain, called with retries) or, by default, from the
+    enrichment template.  New rows are appended as one segment, written
+    before anything joins to it, so a run costs the new domains only.
     """
     cache_root = f"{state_root}/enrichment_cache"
-    stored = state.read_latest(spark, cache_root, ENRICHMENT_CACHE)
-    if stored is None:
-        stored = load(spark, root, "enrichment_cache")
+    base = load(spark, root, "enrichment_cache")
+    stored = base.unionByName(state.read_segments(spark, cache_root, ENRICHMENT_CACHE))
     unseen = enrichment.unseen_keys(roster.kept_domains(kept), stored)
     if resolver is None:
         fresh = enrichment.template_profiles(unseen, template_profile(spark, root))
     else:
         fresh = enrichment.resolve_with_retry(unseen, resolver)
-    path = state.write_version(spark, cache_root, stored.unionByName(fresh.select(*stored.columns)))
-    return spark.read.schema(ENRICHMENT_CACHE).parquet(path)
+    segment = uuid.uuid4().hex[:12]
+    state.append_segment(spark, cache_root, fresh.select(*base.columns), segment)
+    return base.unionByName(state.read_segments(spark, cache_root, ENRICHMENT_CACHE))
 
 
 def stored_marks(spark: SparkSession, root: str, state_root: str) -> DataFrame:
@@ -394,3 +396,29 @@ def company_identity_groups(spark: SparkSession, root: str) -> DataFrame:
         F.substring("node", 3, 1 << 30).alias("node"),
         F.when(F.substring("node", 1, 1) == "0", "ein").otherwise("domain").alias("kind"),
         F.substring("label", 3, 1 << 30).alias("group_id"))
+
+
+CHANGE_FIELDS = {"employer_change": "company_ein", "title_change": "title", "email_change": "email"}
+
+
+def roster_change_events(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly employer, title and email changes from the person history.
+
+    Each history row after a person's first is compared with the version
+    before it; every differing field (null equal to null) is one event in
+    the month the new version became valid.  Reports events and distinct
+    people per month and kind.
+    """
+    emp = load(spark, root, "employees")
+    hist = merge_history(None, emp)
+    w = Window.partitionBy("person_id").orderBy("valid_from", "line_no")
+    prev = hist.select("*", *[F.lag(c).over(w).alias(f"__p_{c}") for c in CHANGE_FIELDS.values()],
+                       F.row_number().over(w).alias("__rn"))
+    flags = F.array_compact(F.array(*[
+        F.when(~F.col(c).eqNullSafe(F.col(f"__p_{c}")), F.lit(kind))
+        for kind, c in CHANGE_FIELDS.items()]))
+    events = (prev.filter(F.col("__rn") > 1)
+              .select("person_id", F.trunc("valid_from", "month").alias("month"),
+                      F.explode(flags).alias("event")))
+    return events.groupBy("month", "event").agg(F.count(F.lit(1)).alias("changes"),
+                                                F.count_distinct("person_id").alias("people"))

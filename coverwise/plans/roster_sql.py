@@ -276,3 +276,19 @@ SELECT DISTINCT line_no, person_id, {_VALID} AS valid,
        CASE WHEN NOT {_VALID} THEN 'bad_email:' || COALESCE({strip_sql('email')}, 'nan') END AS error_reason
 FROM employees
 """
+
+ROSTER_CHANGE_EVENTS_SQL = f"""
+WITH h AS ({EMPLOYEE_HISTORY_SQL}),
+l AS (
+  SELECT person_id, CAST(date_trunc('month', valid_from) AS DATE) AS month,
+         company_ein, title, email,
+         LAG(company_ein) OVER w AS pe, LAG(title) OVER w AS pt, LAG(email) OVER w AS pm,
+         ROW_NUMBER() OVER w AS rn
+  FROM h WINDOW w AS (PARTITION BY person_id ORDER BY valid_from, line_no)
+), e AS (
+  SELECT person_id, month, 'employer_change' AS event FROM l WHERE rn > 1 AND company_ein IS DISTINCT FROM pe
+  UNION ALL SELECT person_id, month, 'title_change' FROM l WHERE rn > 1 AND title IS DISTINCT FROM pt
+  UNION ALL SELECT person_id, month, 'email_change' FROM l WHERE rn > 1 AND email IS DISTINCT FROM pm
+)
+SELECT month, event, COUNT(*) AS changes, COUNT(DISTINCT person_id) AS people FROM e GROUP BY month, event
+"""
