@@ -6,6 +6,9 @@ from pyspark.sql import functions as F
 from coverwise.functions import metrics, text
 
 
+# Email addresses, names and notes below are made up for the tests.
+
+
 def one(spark, expr, value, schema="x string"):
     return spark.createDataFrame([(value,)], schema).select(expr.alias("r")).first()["r"]
 

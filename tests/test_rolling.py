@@ -16,6 +16,7 @@ TS = dt.datetime(2022, 6, 1)
 
 
 def claims(spark, rows):
+    """Made-up claim lines: (company, day offset, amount)."""
     return spark.createDataFrame(
         [(i, ein, None if d is None else D0 + dt.timedelta(days=d),
           None if a is None else decimal.Decimal(str(a)), "Medical", TS) for i, (ein, d, a) in enumerate(rows)],

@@ -15,6 +15,7 @@ SCHEMA = T.StructType([
     T.StructField("start", T.DateType()),
 ])
 NL = "\n"
+# Names, EINs and profiles below are made up for the tests.
 
 
 def write_text(path, lines):
