@@ -112,7 +112,12 @@ def note_pairs(x) -> Column:
 
 def parse_notes(x) -> Column:
     """Parse ``key:value`` notes into a map; a repeated key keeps its first
-    position and takes the value of its last occurrence; null gives ``{}``."""
+    position and takes the value of its last occurrence; null gives ``{}``.
+
+    A single expression, for ad-hoc use.  Spark re-evaluates expressions
+    captured inside lambdas, so on whole tables prefer
+    :func:`with_notes_map`, which stages the intermediate arrays as columns.
+    """
     pairs = note_pairs(x)
     keys = F.array_distinct(F.transform(pairs, lambda e: e["k"]))
     values = F.transform(keys, lambda k: F.element_at(
@@ -120,6 +125,32 @@ def parse_notes(x) -> Column:
     return F.map_from_arrays(keys, values)
 
 
+def with_notes_map(df, source: str, target: str):
+    """Add ``target``: :func:`parse_notes` of ``source``, in O(n log n) per note.
+
+    Parts are tagged with their position and sorted by (key, position), so
+    the first and last occurrence of every key sit at the edges of its run;
+    the merged entries are put back in order of first appearance.  Each
+    intermediate array is its own column, so lambdas read it instead of
+    recomputing it.
+    """
+    tagged = F.transform(note_pairs(source), lambda e, i: F.struct(
+        e["k"].alias("k"), i.alias("i"), e["v"].alias("v")))
+    staged = df.withColumn("__notes_sorted", F.array_sort(tagged))
+    by_key = F.col("__notes_sorted")
+    n = F.size(by_key)
+    firsts = F.filter(by_key, lambda e, j: (j == 0) | (by_key.getItem(j - 1)["k"] != e["k"]))
+    lasts = F.filter(by_key, lambda e, j: (j == n - 1) | (by_key.getItem(j + 1)["k"] != e["k"]))
+    merged = F.array_sort(F.arrays_zip(
+        F.transform(firsts, lambda e: e["i"]).alias("i"),
+        F.transform(lasts, lambda e: e["k"]).alias("k"),
+        F.transform(lasts, lambda e: e["v"]).alias("v")))
+    staged = staged.withColumn("__notes_merged", merged)
+    m = F.col("__notes_merged")
+    out = F.map_from_arrays(F.transform(m, lambda e: e["k"]), F.transform(m, lambda e: e["v"]))
+    return staged.withColumn(target, out).drop("__notes_sorted", "__notes_merged")
+
+
 def normalized_type(x) -> Column:
     """Stripped, first letter upper case and the rest lower case; null stays null."""
     s = strip(x)

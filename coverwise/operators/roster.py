@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coverwise.functions.text import (bad_email_reason, coerce_iso_date, email_domain,
-                                      email_valid, parse_notes)
+                                      email_valid, with_notes_map)
 from coverwise.operators.cleaning import drop_repeats_keep_first, forward_fill
 from coverwise.operators.enrichment import attach_profiles, impute_from_lookup
 
@@ -66,7 +66,7 @@ def repair(kept: DataFrame, lookup: DataFrame, fill_partition: list[str] | None
 
 def finish(repaired: DataFrame, cache: DataFrame, template: dict) -> DataFrame:
     """Steps 6 and 7, then the output column names."""
-    parsed = repaired.withColumn("notes_parsed", parse_notes("notes"))
+    parsed = with_notes_map(repaired, "notes", "notes_parsed")
     enriched = attach_profiles(parsed, cache, template)
     return enriched.withColumnRenamed("person_id", "employee_id").select(*CLEAN_COLUMNS)
 

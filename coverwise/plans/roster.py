@@ -9,7 +9,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from coverwise.functions.text import email_domain, parse_notes, strip, title_case
+from coverwise.functions.text import email_domain, strip, title_case, with_notes_map
 from coverwise.operators import enrichment, roster, versions
 from coverwise.operators.cleaning import drop_repeats_keep_first
 from coverwise.operators.reconcile import distinct_counts, grade_counts
@@ -249,7 +249,8 @@ def normalize_employee_names(spark: SparkSession, root: str) -> DataFrame:
 def employee_note_pairs(spark: SparkSession, root: str) -> DataFrame:
     """One row per roster line and note key (a later repeat of a key wins)."""
     lines = _distinct_lines(spark, root).select("line_no", "notes")
-    return lines.select("line_no", F.explode(parse_notes("notes")).alias("note_key", "note_value"))
+    parsed = with_notes_map(lines, "notes", "__notes")
+    return parsed.select("line_no", F.explode("__notes").alias("note_key", "note_value"))
 
 
 def note_key_frequency(spark: SparkSession, root: str) -> DataFrame:

@@ -93,6 +93,17 @@ def test_parse_notes(spark, notes):
     assert keys == list(python_notes(notes))
 
 
+@pytest.mark.parametrize("notes", [
+    "a:1; b ;c: x:y,a:2,:z", None, "no colon here", "", "k:v|k:w|j: 1 ", "x::y,,;",
+    ";".join(f"k{i % 50}:{i}" for i in range(3000)),
+])
+def test_notes_map_column(spark, notes):
+    df = text.with_notes_map(spark.createDataFrame([(notes,)], "x string"), "x", "m")
+    got = df.select("m", F.map_keys("m").alias("keys")).first()
+    assert dict(got["m"]) == python_notes(notes)
+    assert got["keys"] == list(python_notes(notes))
+
+
 def test_parse_notes_example(spark):
     got = one(spark, text.parse_notes("x"), "a:1; b ;c: x:y,a:2,:z")
     assert dict(got) == {"a": "2", "c": "x:y", "": "z"}
