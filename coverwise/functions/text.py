@@ -139,8 +139,8 @@ def with_notes_map(df, source: str, target: str):
     staged = df.withColumn("__notes_sorted", F.array_sort(tagged))
     by_key = F.col("__notes_sorted")
     n = F.size(by_key)
-    firsts = F.filter(by_key, lambda e, j: (j == 0) | (by_key.getItem(j - 1)["k"] != e["k"]))
-    lasts = F.filter(by_key, lambda e, j: (j == n - 1) | (by_key.getItem(j + 1)["k"] != e["k"]))
+    firsts = F.filter(by_key, lambda e, j: (j == 0) | (by_key[j - 1]["k"] != e["k"]))
+    lasts = F.filter(by_key, lambda e, j: (j == n - 1) | (by_key[j + 1]["k"] != e["k"]))
     merged = F.array_sort(F.arrays_zip(
         F.transform(firsts, lambda e: e["i"]).alias("i"),
         F.transform(lasts, lambda e: e["k"]).alias("k"),
