@@ -116,25 +116,35 @@ def stream_daily_claim_cost(spark: SparkSession, root: str) -> DataFrame:
 def maintain_spike_alerts(spark: SparkSession, stream: DataFrame, base: str) -> None:
     """Keep a spike alert table current as claims arrive, in any order.
 
-    Each batch stores its daily partials, then recomputes the spike report of
-    the companies it touched from all partials and swaps their rows in the
-    alert table (a new stored version).  Rows no longer flagged disappear;
-    replaying a batch recomputes the same rows.
+    Each batch stores its daily partials.  A claim on day d can only change
+    windows ending on d .. d+90, so for every company in the batch the spike
+    rows ending between its earliest day and its latest day + 90 are
+    recomputed from the partials of that span (plus the 90 days before it)
+    and swapped into the alert table, a new stored version.  Rows no longer
+    flagged disappear; replaying a batch recomputes the same rows.
     """
     partials, alerts_root = f"{base}/partials", f"{base}/alerts"
+    reach = 90
 
     def write(batch: DataFrame, batch_id: int) -> None:
         _overwrite_batch(rolling.daily_totals(batch), partials, batch_id)
-        touched = batch.select(F.col("company_ein").alias("company_name")).distinct()
+        spans = (batch.filter(F.col("service_date").isNotNull())
+                 .groupBy(F.col("company_ein").alias("__c"))
+                 .agg(F.min("service_date").alias("__lo"), F.max("service_date").alias("__hi")))
         daily = daily_from_partials(spark, partials)
-        daily = daily.join(touched, daily["company_ein"].eqNullSafe(touched["company_name"]),
-                           "left_semi")
-        fresh = rolling.spikes_from_daily(daily)
+        near = daily.join(spans, daily["company_ein"].eqNullSafe(spans["__c"])
+                          & daily["service_date"].between(F.date_sub("__lo", reach),
+                                                          F.date_add("__hi", reach)), "left_semi")
+        fresh = rolling.spikes_from_daily(near)
+        fresh = (fresh.join(spans, fresh["company_name"].eqNullSafe(spans["__c"])
+                            & fresh["window_end"].between(F.col("__lo"), F.date_add("__hi", reach)),
+                            "left_semi"))
         current = state.read_latest(spark, alerts_root)
         if current is None:
             table = fresh
         else:
-            kept = current.join(touched, current["company_name"].eqNullSafe(touched["company_name"]),
+            kept = current.join(spans, current["company_name"].eqNullSafe(spans["__c"])
+                                & current["window_end"].between(F.col("__lo"), F.date_add("__hi", reach)),
                                 "left_anti")
             table = kept.unionByName(fresh)
         state.write_version(spark, alerts_root, table)

@@ -1,7 +1,9 @@
 """The roster cleaning steps on made-up rows and on the small tables."""
 
 import datetime as dt
+import os
 
+import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
@@ -119,3 +121,16 @@ def test_rerun_leaves_same_state(spark, small_root, tmp_dir):
     c1 = spark.read.parquet(first.clean_path).drop("notes_parsed")
     c2 = spark.read.parquet(second.clean_path).drop("notes_parsed")
     assert c1.exceptAll(c2).count() == 0 and c2.exceptAll(c1).count() == 0
+
+
+def test_nightly_run_fails_when_an_input_is_missing(spark, small_root, tmp_dir):
+    import shutil
+    from coverwise.plans import nightly
+    root = f"{tmp_dir}/raw"
+    os.makedirs(root)
+    for name in ["plans", "claims", "company_lookup", "expected_headcount", "enrichment_cache",
+                 "enrichment_template", "load_marks"]:
+        shutil.copy(f"{small_root}/{name}.parquet", f"{root}/{name}.parquet")
+    with pytest.raises(Exception):
+        nightly.run_nightly(spark, root, f"{tmp_dir}/out", f"{tmp_dir}/state")
+    assert not os.path.exists(f"{tmp_dir}/state/load_marks")
