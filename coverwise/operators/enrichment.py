@@ -18,8 +18,9 @@ from pyspark.sql import types as T
 
 PROFILE_FIELDS = ["industry", "revenue", "headcount"]
 
-# Largest dimension (in rows) that is shipped whole to every executor.
-BROADCAST_ROWS = 2_000_000
+# Largest dimension (in rows) shipped whole to every executor: about 50-80 MB
+# of domain-keyed rows.
+BROADCAST_ROWS = 1_000_000
 
 
 def sized_broadcast(dim: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
