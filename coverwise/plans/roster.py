@@ -133,6 +133,9 @@ def run_clean_employees(spark: SparkSession, root: str, out_dir: str, state_root
     they are written.
     """
     observe = observe or {}
+    # A repeated domain in a dimension would multiply roster rows in the joins.
+    enrichment.require_unique(load(spark, root, "company_lookup"), "domain", "company_lookup")
+    enrichment.require_unique(load(spark, root, "enrichment_cache"), "domain", "enrichment_cache")
     frames = roster_frames(spark, root)
     frames.staged.persist(StorageLevel.MEMORY_AND_DISK)
     try:

@@ -181,3 +181,10 @@ def test_anomalies_flag_a_burst(spark, tmp_dir):
     spark.createDataFrame(rows, CLAIMS).write.parquet(f"{tmp_dir}/claims.parquet")
     out = claims.claim_cost_anomalies(spark, tmp_dir).filter("is_anomaly").collect()
     assert [r["service_date"] for r in out] == [base + dt.timedelta(days=119)]
+
+
+def test_repeated_dimension_key_is_rejected(spark):
+    dim = spark.createDataFrame([("a.example", "1"), ("a.example", "2")], "domain string, company_ein string")
+    with pytest.raises(ValueError):
+        enrichment.require_unique(dim, "domain", "company_lookup")
+    enrichment.require_unique(dim.limit(1), "domain", "company_lookup")
