@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
 
 from coverwise.plans import reports, roster_sql
 from coverwise.plans.roster import roster_mismatch, run_clean_employees

@@ -7,8 +7,6 @@ and push filters into the Parquet scan.
 
 from __future__ import annotations
 
-import json
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -204,8 +202,3 @@ def require_single_row(df: DataFrame, what: str):
     if len(rows) != 1:
         raise ValueError(f"{what} must hold exactly one row, found {len(rows)}")
     return rows[0]
-
-
-def to_json_lines(df: DataFrame) -> list[str]:
-    """Small helper for tests and logs: rows of a tiny table as JSON text."""
-    return [json.dumps(r.asDict(recursive=True), default=str) for r in df.toLocalIterator()]
