@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from coverwise.session import ensure_checkpoint_dir
+
 
 def connected_components(edges: DataFrame, max_rounds: int = 100, checkpoint_every: int = 2) -> DataFrame:
     """Label every node with the smallest node of its component.
@@ -17,6 +19,7 @@ def connected_components(edges: DataFrame, max_rounds: int = 100, checkpoint_eve
     Each round's labels are checkpointed, so lineage stays one round long.
     Returns ``node, label``.
     """
+    ensure_checkpoint_dir(edges.sparkSession)
     both = edges.select("src", "dst").unionByName(
         edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct().checkpoint()
     labels = both.select(F.col("src").alias("node")).distinct().withColumn("label", F.col("node"))

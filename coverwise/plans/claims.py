@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import datetime as dt
+import re
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -222,8 +222,8 @@ def claims_freshness(spark: SparkSession, root: str, as_of: str = FRESHNESS_AS_O
         recent = (c > t - F.expr("INTERVAL 24 HOURS")) & (c <= t)
         agg = df.agg(F.max(F.when(c <= t, c)).alias("latest_arrival"),
                      F.count(F.when(recent, 1)).alias("rows_last_day"))
-        lag = (F.unix_micros(t.cast("timestamp")) - F.unix_micros(
-            F.col("latest_arrival").cast("timestamp"))) / 3.6e9
+        # Wall-clock difference of zone-less times (no daylight-saving shifts).
+        lag = F.timestamp_diff("MICROSECOND", F.col("latest_arrival"), t) / 3.6e9
         return agg.select(F.lit(source).alias("source"), "latest_arrival", "rows_last_day",
                           lag.alias("lag_hours"),
                           F.coalesce(lag > 24, F.lit(True)).alias("stale"))
@@ -343,10 +343,10 @@ def upsert_claims(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(path).select(*CLAIM_COLUMNS)
 
 
-def claims_mark(marks: DataFrame) -> dt.datetime | None:
-    rows = (marks.filter(F.col("source") == "claims")
-            .select(F.to_timestamp_ntz("last_ts").alias("m")).take(2))
-    return rows[0]["m"] if rows else None
+def claims_mark(marks: DataFrame) -> str | None:
+    """The stored claims mark as text, or None."""
+    rows = marks.filter(F.col("source") == "claims").select("last_ts").take(2)
+    return rows[0]["last_ts"] if rows else None
 
 
 def run_incremental_claims(spark: SparkSession, root: str, state_root: str) -> DataFrame:
@@ -365,8 +365,11 @@ def run_incremental_claims(spark: SparkSession, root: str, state_root: str) -> D
         marks = load(spark, root, "load_marks")
     mark = claims_mark(marks)
     claims = load(spark, root, "claims")
-    batch = claims if mark is None else claims.filter(F.col("ingested_at") > F.lit(mark))
-    tag = "none" if mark is None else mark.strftime("%Y%m%dT%H%M%S%f")
+    # A zone-less literal parsed from the stored text, folded into a constant
+    # that the Parquet scan can use to skip row groups.
+    batch = claims if mark is None else claims.filter(
+        F.col("ingested_at") > F.to_timestamp_ntz(F.lit(mark)))
+    tag = "none" if mark is None else re.sub(r"[^0-9]", "", mark)
     batch_path = f"{state_root}/loaded_claims/batch={tag}"
     batch.write.mode("overwrite").parquet(batch_path)
     loaded = spark.read.schema(CLAIMS).parquet(batch_path)

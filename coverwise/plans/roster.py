@@ -231,11 +231,12 @@ def approx_company_headcount(spark: SparkSession, root: str, rsd: float = 0.01)
 def incremental_employees(spark: SparkSession, root: str) -> DataFrame:
     """Raw roster rows whose coerced start date is later than the stored mark."""
     marks = load(spark, root, "load_marks").filter(F.col("source") == "employees")
-    rows = marks.select(F.to_timestamp_ntz("last_ts").alias("m")).take(2)
+    rows = marks.select("last_ts").take(2)
     emp = roster.coerce_start_dates(load(spark, root, "employees"))
-    if not rows or rows[0]["m"] is None:
+    if not rows:
         return emp
-    return emp.filter(F.col("start_date").cast("timestamp_ntz") > F.lit(rows[0]["m"]))
+    mark = F.to_timestamp_ntz(F.lit(rows[0]["last_ts"]))
+    return emp.filter(F.col("start_date").cast("timestamp_ntz") > mark)
 
 
 def _distinct_lines(spark: SparkSession, root: str) -> DataFrame:

@@ -61,8 +61,11 @@ def test_incremental_claims_rerun_loads_nothing_twice(spark, small_root, tmp_dir
     assert first > 0 and again == 0
 
 
-def test_incremental_filter_reaches_the_scan(spark, small_root):
-    raw = load(spark, small_root, "claims").filter(F.col("ingested_at") > F.lit(dt.datetime(2024, 9, 30)))
+def test_incremental_filter_reaches_the_scan(spark, small_root, tmp_dir):
+    claims.run_incremental_claims(spark, small_root, tmp_dir)
+    marks = state.read_latest(spark, f"{tmp_dir}/load_marks")
+    mark = claims.claims_mark(marks)
+    raw = load(spark, small_root, "claims").filter(F.col("ingested_at") > F.to_timestamp_ntz(F.lit(mark)))
     plan = raw._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters" in plan and "GreaterThan(ingested_at" in plan
 
