@@ -26,9 +26,10 @@ def run_nightly(spark: SparkSession, root: str, out_dir: str, state_root: str,
 
     The reports read the raw tables.  Each output's row count is observed
     while it is written, so no output is computed twice.  Any failing write
-    raises and fails the whole run; state (enrichment cache, employees load
-    mark) is versioned, so a rerun after a stop gives the same outputs and
-    state.
+    raises and fails the whole run.  New profiles are written as a pending
+    cache segment that the clean roster joins to, and join the stored cache,
+    followed by the employees load mark, only after all five outputs are
+    written; a rerun after a stop gives the same outputs and state.
     """
     obs = {name: Observation(name) for name in OUTPUTS}
     reports.write_report(reports.coverage_gaps(spark, root), f"{out_dir}/sql_gaps",
@@ -39,7 +40,8 @@ def run_nightly(spark: SparkSession, root: str, out_dir: str, state_root: str,
                          "company_name", observation=obs["sql_roster"])
     run_clean_employees(spark, root, out_dir, state_root, resolver=resolver,
                         observe={"clean_data": obs["clean_data"],
-                                 "validation_errors": obs["validation_errors"]})
+                                 "validation_errors": obs["validation_errors"]},
+                        state_after_outputs=True)
     return {name: int(obs[name].get.get("rows", 0)) for name in OUTPUTS}
 
 

@@ -57,16 +57,32 @@ def validation_ledger(frames: RosterFrames, clean: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- stored state
 
-def refreshed_cache(spark: SparkSession, root: str, kept: DataFrame, state_root: str,
-                    resolver=None) -> DataFrame:
-    """Add profiles for unseen kept domains to the stored cache; return it.
+@dataclass
+class CacheRefresh:
+    """The profile cache as the cleaning joins see it, and how to store it."""
+
+    profiles: DataFrame
+    cache_root: str
+    segment: str
+    pending: bool
+
+    def publish(self, spark: SparkSession) -> None:
+        if self.pending:
+            state.publish_segment(spark, self.cache_root, self.segment)
+
+
+def refresh_cache(spark: SparkSession, root: str, kept: DataFrame, state_root: str,
+                  resolver=None, defer: bool = False) -> CacheRefresh:
+    """Resolve profiles for unseen kept domains and append them to the cache.
 
     The stored cache is ``<root>/enrichment_cache.parquet`` plus the segments
     appended under ``state_root``.  Stored rows win and never expire; only
     domains not stored yet are resolved, each once, by ``resolver`` (a
     function of the domain, called with retries) or, by default, from the
-    enrichment template.  New rows are appended as one segment, written
-    before anything joins to it, so a run costs the new domains only.
+    enrichment template.  New rows are written as one segment before
+    anything joins to them, so a run costs the new domains only.  With
+    ``defer`` the segment stays pending until ``publish`` is called, so a
+    run that fails later leaves the stored cache as it was.
     """
     cache_root = f"{state_root}/enrichment_cache"
     base = load(spark, root, "enrichment_cache")
@@ -77,8 +93,16 @@ def refreshed_cache(spark: SparkSession, root: str, kept: DataFrame, state_root:
     else:
         fresh = enrichment.resolve_with_retry(unseen, resolver)
     segment = uuid.uuid4().hex[:12]
-    state.append_segment(spark, cache_root, fresh.select(*base.columns), segment)
-    return base.unionByName(state.read_segments(spark, cache_root, ENRICHMENT_CACHE))
+    path = state.append_segment(spark, cache_root, fresh.select(*base.columns), segment, pending=defer)
+    profiles = stored.unionByName(spark.read.schema(ENRICHMENT_CACHE).parquet(path))
+    return CacheRefresh(profiles, cache_root, segment, defer)
+
+
+def refreshed_cache(spark: SparkSession, root: str, kept: DataFrame, state_root: str,
+                    resolver=None) -> DataFrame:
+    """The stored cache after appending profiles of unseen kept domains."""
+    refresh = refresh_cache(spark, root, kept, state_root, resolver)
+    return refresh.profiles
 
 
 def stored_marks(spark: SparkSession, root: str, state_root: str) -> DataFrame:
@@ -120,7 +144,7 @@ class CleanRun:
 
 def run_clean_employees(spark: SparkSession, root: str, out_dir: str, state_root: str,
                         resolver=None, monotonic_mark: bool = False,
-                        observe: dict | None = None) -> CleanRun:
+                        observe: dict | None = None, state_after_outputs: bool = False) -> CleanRun:
     """The roster cleaning job with all its outputs and state updates.
 
     Writes ``clean_data`` (Parquet, ``notes_parsed`` as a map) and
@@ -130,7 +154,8 @@ def run_clean_employees(spark: SparkSession, root: str, out_dir: str, state_root
     ``state_root`` as versioned folders, so a rerun after a stop leaves the
     same outputs and state as one clean run.  ``observe`` (name -> Observation)
     collects the row counts of ``clean_data`` and ``validation_errors`` while
-    they are written.
+    they are written.  With ``state_after_outputs`` the new profiles join the
+    stored cache only once both outputs are written.
     """
     observe = observe or {}
     # A repeated domain in a dimension would multiply roster rows in the joins.
@@ -139,7 +164,9 @@ def run_clean_employees(spark: SparkSession, root: str, out_dir: str, state_root
     frames = roster_frames(spark, root)
     frames.staged.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        cache = refreshed_cache(spark, root, frames.kept, state_root, resolver)
+        refresh = refresh_cache(spark, root, frames.kept, state_root, resolver,
+                                defer=state_after_outputs)
+        cache = refresh.profiles
         clean = roster.finish(frames.repaired, cache, template_profile(spark, root))
         clean_path = f"{out_dir}/clean_data"
         write_parquet(counted(clean, observe.get("clean_data")), clean_path)
@@ -147,6 +174,7 @@ def run_clean_employees(spark: SparkSession, root: str, out_dir: str, state_root
         ledger_path = f"{out_dir}/validation_errors"
         write_csv(validation_ledger(frames, clean_back), ledger_path,
                   observation=observe.get("validation_errors"))
+        refresh.publish(spark)
         marks = marks_with(stored_marks(spark, root, state_root), "employees",
                            latest_start_mark(clean_back), monotonic=monotonic_mark)
         marks_path = state.write_version(spark, f"{state_root}/load_marks", marks)

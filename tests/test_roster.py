@@ -134,3 +134,23 @@ def test_nightly_run_fails_when_an_input_is_missing(spark, small_root, tmp_dir):
     with pytest.raises(Exception):
         nightly.run_nightly(spark, root, f"{tmp_dir}/out", f"{tmp_dir}/state")
     assert not os.path.exists(f"{tmp_dir}/state/load_marks")
+
+
+def test_nightly_run_publishes_profiles_after_outputs(spark, small_root, tmp_dir):
+    from coverwise.plans import nightly
+    from coverwise.sources import state
+    from coverwise.sources.tables import ENRICHMENT_CACHE
+    counts = nightly.run_nightly(spark, small_root, f"{tmp_dir}/out", f"{tmp_dir}/state")
+    assert set(counts) == set(nightly.OUTPUTS)
+    root = f"{tmp_dir}/state/enrichment_cache"
+    assert not [p for p in os.listdir(root) if p.startswith("pending=")]
+    added = state.read_segments(spark, root, ENRICHMENT_CACHE).count()
+    frames = jobs.roster_frames(spark, small_root)
+    expected = frames.kept.count() and roster.kept_domains(frames.kept).join(
+        load_cache(spark, small_root), "domain", "left_anti").count()
+    assert added == expected
+
+
+def load_cache(spark, root):
+    from coverwise.plans.common import load
+    return load(spark, root, "enrichment_cache").select("domain")
