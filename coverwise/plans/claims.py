@@ -334,13 +334,15 @@ def with_service_month(df: DataFrame) -> DataFrame:
 def upsert_claims(spark: SparkSession, root: str) -> DataFrame:
     """Merge the claims feed into a stored current table partitioned by service month."""
     store = f"{work_dir(spark, 'upsert_claims')}/current"
-    current = state.read_latest(spark, store)
+    schema = T.StructType(CLAIMS.fields + [T.StructField("service_month", T.DateType())])
+    current = state.read_latest(spark, store, schema)
     if current is not None:
         current = current.drop("service_month")
     merged = with_service_month(merge_claims(current, load(spark, root, "claims")))
     path = state.write_version(spark, store, merged, partition_by=["service_month"],
                                spread_by="claim_id")
-    return spark.read.parquet(path).select(*CLAIM_COLUMNS)
+    schema = T.StructType(CLAIMS.fields + [T.StructField("service_month", T.DateType())])
+    return spark.read.schema(schema).parquet(path).select(*CLAIM_COLUMNS)
 
 
 def claims_mark(marks: DataFrame) -> str | None:

@@ -238,4 +238,6 @@ def rolling_90d_claim_cost(spark: SparkSession, root: str) -> DataFrame:
     table = rolling_90d_table(load(spark, root, "claims"))
     write_parquet(table.withColumn("service_month", F.trunc("service_date", "month")), path,
                   partition_by=["service_month"])
-    return spark.read.parquet(path).select(*ROLLING_COLUMNS)
+    schema = ("company_ein string, service_date date, current_90d_cost decimal(28,2), "
+              "prev_90d_cost decimal(28,2), service_month date")
+    return spark.read.schema(schema).parquet(path).select(*ROLLING_COLUMNS)

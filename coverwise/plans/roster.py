@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from coverwise.functions.text import email_domain, strip, title_case, with_notes_map
 from coverwise.operators import enrichment, roster, versions
@@ -17,7 +18,7 @@ from coverwise.plans.common import load, template_profile
 from coverwise.session import work_dir
 from coverwise.sources import state
 from coverwise.sources.sinks import write_csv, write_parquet
-from coverwise.sources.tables import ENRICHMENT_CACHE, LOAD_MARKS
+from coverwise.sources.tables import EMPLOYEES, ENRICHMENT_CACHE, LOAD_MARKS
 
 LEDGER_SCHEMA = "row_id bigint, field string, error_reason string"
 
@@ -371,6 +372,10 @@ EMPLOYEE_COLUMNS = ["person_id", "full_name", "title", "email", "company_ein", "
                     "notes", "updated_at", "line_no"]
 HISTORY_COLUMNS = ["line_no", "person_id", "full_name", "title", "email", "company_ein",
                    "start_date", "notes", "valid_from", "valid_to", "is_current"]
+HISTORY_SCHEMA = T.StructType(
+    [EMPLOYEES[c] for c in HISTORY_COLUMNS[:8]]
+    + [T.StructField("valid_from", T.TimestampNTZType()), T.StructField("valid_to", T.TimestampNTZType()),
+       T.StructField("is_current", T.BooleanType())])
 
 
 def merge_employees(current: DataFrame | None, batch: DataFrame) -> DataFrame:
@@ -383,9 +388,9 @@ def merge_employees(current: DataFrame | None, batch: DataFrame) -> DataFrame:
 def upsert_employees(spark: SparkSession, root: str) -> DataFrame:
     """Merge the roster feed into a stored current table, one row per person."""
     store = f"{work_dir(spark, 'upsert_employees')}/current"
-    current = state.read_latest(spark, store)
+    current = state.read_latest(spark, store, EMPLOYEES)
     merged = merge_employees(current, load(spark, root, "employees"))
-    return spark.read.parquet(state.write_version(spark, store, merged))
+    return spark.read.schema(EMPLOYEES).parquet(state.write_version(spark, store, merged))
 
 
 def merge_history(stored: DataFrame | None, batch: DataFrame) -> DataFrame:
@@ -406,8 +411,8 @@ def merge_history(stored: DataFrame | None, batch: DataFrame) -> DataFrame:
 def employee_history(spark: SparkSession, root: str) -> DataFrame:
     """Versioned history of each person with validity ranges."""
     store = f"{work_dir(spark, 'employee_history')}/history"
-    merged = merge_history(state.read_latest(spark, store), load(spark, root, "employees"))
-    return spark.read.parquet(state.write_version(spark, store, merged))
+    merged = merge_history(state.read_latest(spark, store, HISTORY_SCHEMA), load(spark, root, "employees"))
+    return spark.read.schema(HISTORY_SCHEMA).parquet(state.write_version(spark, store, merged))
 
 
 def company_identity_groups(spark: SparkSession, root: str) -> DataFrame:

@@ -20,6 +20,14 @@ DAILY_SCHEMA = T.StructType([
     T.StructField("claims", T.LongType()),
     T.StructField("total_amount", T.DecimalType(28, 2)),
 ])
+SPIKE_SCHEMA = T.StructType([
+    T.StructField("company_name", T.StringType()),
+    T.StructField("window_start", T.DateType()),
+    T.StructField("window_end", T.DateType()),
+    T.StructField("prev_90d_cost", T.DecimalType(28, 2)),
+    T.StructField("current_90d_cost", T.DecimalType(28, 2)),
+    T.StructField("pct_change", T.DoubleType()),
+])
 ROUTED_SCHEMA = T.StructType(EMPLOYEES.fields + [
     T.StructField("valid", T.BooleanType()), T.StructField("error_reason", T.StringType()),
     T.StructField("batch", T.LongType())])
@@ -99,6 +107,8 @@ def daily_partials(stream: DataFrame, store: str, checkpoint: str) -> None:
 def daily_from_partials(spark: SparkSession, store: str) -> DataFrame:
     """Combine batch partials into one row per company and day."""
     schema = T.StructType(DAILY_SCHEMA.fields + [T.StructField("batch", T.LongType())])
+    if not state.exists(spark, store):
+        return spark.createDataFrame([], DAILY_SCHEMA)
     parts = spark.read.schema(schema).parquet(store)
     return parts.groupBy("company_ein", "service_date").agg(
         F.sum("claims").cast("long").alias("claims"),
@@ -139,7 +149,7 @@ def maintain_spike_alerts(spark: SparkSession, stream: DataFrame, base: str) ->
         fresh = (fresh.join(spans, fresh["company_name"].eqNullSafe(spans["__c"])
                             & fresh["window_end"].between(F.col("__lo"), F.date_add("__hi", reach)),
                             "left_semi"))
-        current = state.read_latest(spark, alerts_root)
+        current = state.read_latest(spark, alerts_root, SPIKE_SCHEMA)
         if current is None:
             table = fresh
         else:
@@ -158,7 +168,7 @@ def stream_cost_spike_alerts(spark: SparkSession, root: str) -> DataFrame:
     """The spike alert table after the claims stream has been applied."""
     base = work_dir(spark, "stream_cost_spike_alerts")
     maintain_spike_alerts(spark, file_stream(spark, root, CLAIMS, "claims.parquet"), base)
-    return state.read_latest(spark, f"{base}/alerts")
+    return state.read_latest_or_empty(spark, f"{base}/alerts", SPIKE_SCHEMA)
 
 
 # ---------------------------------------------------------------- roster
@@ -168,7 +178,7 @@ def apply_employee_upserts(spark: SparkSession, stream: DataFrame, base: str) ->
     store = f"{base}/current"
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        merged = merge_employees(state.read_latest(spark, store), batch)
+        merged = merge_employees(state.read_latest(spark, store, EMPLOYEES), batch)
         state.write_version(spark, store, merged)
 
     q = (stream.writeStream.foreachBatch(write).option("checkpointLocation", f"{base}/checkpoint")
@@ -180,7 +190,7 @@ def stream_employee_upserts(spark: SparkSession, root: str) -> DataFrame:
     """The current employee table after the roster stream has been applied."""
     base = work_dir(spark, "stream_employee_upserts")
     apply_employee_upserts(spark, file_stream(spark, root, EMPLOYEES, "employees.parquet"), base)
-    return state.read_latest(spark, f"{base}/current").select(*EMPLOYEE_COLUMNS)
+    return state.read_latest_or_empty(spark, f"{base}/current", EMPLOYEES).select(*EMPLOYEE_COLUMNS)
 
 
 def validate_roster_stream(spark: SparkSession, stream: DataFrame, base: str) -> None:
@@ -223,5 +233,8 @@ def stream_employee_validation(spark: SparkSession, root: str) -> DataFrame:
     base = work_dir(spark, "stream_employee_validation")
     validate_roster_stream(spark, file_stream(spark, root, EMPLOYEES, "employees.parquet"), base)
     cols = ["line_no", "person_id", "valid", "error_reason"]
-    return (spark.read.schema(ROUTED_SCHEMA).parquet(f"{base}/staged").select(*cols)
-            .unionByName(spark.read.schema(ROUTED_SCHEMA).parquet(f"{base}/quarantine").select(*cols)))
+    out = spark.createDataFrame([], ROUTED_SCHEMA).select(*cols)
+    for path in (f"{base}/staged", f"{base}/quarantine"):
+        if state.exists(spark, path):
+            out = out.unionByName(spark.read.schema(ROUTED_SCHEMA).parquet(path).select(*cols))
+    return out
