@@ -1,6 +1,7 @@
 """Stored state, resolvers, sketches and graph components."""
 
 import datetime as dt
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -191,3 +192,25 @@ def test_repeated_dimension_key_is_rejected(spark):
     with pytest.raises(ValueError):
         enrichment.require_unique(dim, "domain", "company_lookup")
     enrichment.require_unique(dim.limit(1), "domain", "company_lookup")
+
+
+def test_template_change_keeps_stored_profiles(spark, small_root, tmp_dir):
+    import shutil
+    from coverwise.sources.tables import ENRICHMENT_TEMPLATE, SCHEMAS, table_path
+    state_root = f"{tmp_dir}/state"
+    frames = roster.roster_frames(spark, small_root)
+    first = {r["domain"]: r["industry"] for r in
+             roster.refreshed_cache(spark, small_root, frames.kept, state_root).collect()}
+    changed_root = f"{tmp_dir}/raw"
+    os.makedirs(changed_root)
+    for name in SCHEMAS:
+        if name != "enrichment_template":
+            shutil.copy(table_path(small_root, name), table_path(changed_root, name))
+    # A made-up profile that differs from the stored template.
+    spark.createDataFrame([("/p", ("Changed", "1M", "1"))], ENRICHMENT_TEMPLATE).write.parquet(
+        table_path(changed_root, "enrichment_template"))
+    kept = roster.roster_frames(spark, changed_root).kept
+    second = {r["domain"]: r["industry"] for r in
+              roster.refreshed_cache(spark, changed_root, kept, state_root).collect()}
+    assert second == first
+    assert "Changed" not in set(second.values())
