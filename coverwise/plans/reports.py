@@ -241,3 +241,27 @@ def rolling_90d_claim_cost(spark: SparkSession, root: str) -> DataFrame:
     schema = ("company_ein string, service_date date, current_90d_cost decimal(28,2), "
               "prev_90d_cost decimal(28,2), service_month date")
     return spark.read.schema(schema).parquet(path).select(*ROLLING_COLUMNS)
+
+
+# ---------------------------------------------------------- CSV exports
+
+def read_export(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """A raw CSV export bound by header names to the table's declared schema.
+
+    Casts are strict: a date or number that does not parse fails the query,
+    so a report is never built from half-read input.
+    """
+    from coverwise.sources.tables import SCHEMAS, read_csv_typed
+
+    return read_csv_typed(spark, path, SCHEMAS[name], strict=True).select(
+        *[f.name for f in SCHEMAS[name].fields])
+
+
+def coverage_gaps_from_csv(spark: SparkSession, plans_csv: str) -> DataFrame:
+    """The gap report over a plans CSV export."""
+    return intervals.coverage_gaps(read_export(spark, plans_csv, "plans"))
+
+
+def cost_spikes_from_csv(spark: SparkSession, claims_csv: str) -> DataFrame:
+    """The spike report over a claims CSV export."""
+    return rolling.cost_spikes(read_export(spark, claims_csv, "claims"))

@@ -87,3 +87,23 @@ def test_partitioned_parquet_replaces_only_written_partitions(spark, tmp_dir):
                         partition_by=["part"])
     got = sorted((r["part"], r["v"]) for r in spark.read.parquet(out).collect())
     assert got == [("a", 3), ("b", 2)]
+
+
+def test_gap_report_from_csv_export(spark, tmp_dir, small_root):
+    from coverwise.plans import reports
+    plans = reports.load(spark, small_root, "plans")
+    out = os.path.join(tmp_dir, "plans_csv")
+    sinks.write_csv(plans, out)
+    from_csv = reports.coverage_gaps_from_csv(spark, out)
+    from_parquet = reports.coverage_gaps(spark, small_root)
+    assert from_csv.exceptAll(from_parquet).count() == 0
+    assert from_parquet.exceptAll(from_csv).count() == 0
+
+
+def test_gap_report_fails_on_a_bad_date(spark, tmp_dir):
+    from coverwise.plans import reports
+    path = os.path.join(tmp_dir, "plans.csv")
+    write_text(path, ["company_ein,plan_type,carrier_name,start_date,end_date",
+                      "1,Medical,A,2022-01-01,2022-01-31", "1,Medical,B,2022-02-30,2022-03-31"])
+    with pytest.raises(Exception):
+        reports.coverage_gaps_from_csv(spark, path).collect()
