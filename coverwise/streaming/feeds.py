@@ -195,36 +195,25 @@ def stream_employee_upserts(spark: SparkSession, root: str) -> DataFrame:
 
 def validate_roster_stream(spark: SparkSession, stream: DataFrame, base: str) -> None:
     """Route streamed roster lines: valid ones to ``staged``, bad emails to
-    ``quarantine`` with a reason.  A line already stored by an earlier batch
-    is skipped, so lines delivered twice appear once."""
-    staged, quarantine = f"{base}/staged", f"{base}/quarantine"
+    ``quarantine`` with a reason.
 
-    def seen_before(batch_id: int) -> DataFrame | None:
-        frames = []
-        for path in (staged, quarantine):
-            if state.exists(spark, path):
-                frames.append(spark.read.schema(ROUTED_SCHEMA).parquet(path)
-                              .filter(F.col("batch") < batch_id).select("line_no"))
-        if not frames:
-            return None
-        out = frames[0]
-        for f in frames[1:]:
-            out = out.unionByName(f)
-        return out
+    Lines are de-duplicated on ``line_no`` by the stream's own state (a line
+    delivered twice is dropped however late it comes), and each micro-batch
+    is written as partition ``batch=<id>`` of both tables, so a replayed
+    batch replaces its own rows.  For very many lines, configure a RocksDB
+    state store.
+    """
+    staged, quarantine = f"{base}/staged", f"{base}/quarantine"
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.dropDuplicates(["line_no"])
-        before = seen_before(batch_id)
-        if before is not None:
-            rows = rows.join(before, "line_no", "left_anti")
         ok = email_valid("email")
-        checked = rows.select("*", ok.alias("valid"),
-                              F.when(~ok, bad_email_reason("email")).alias("error_reason"))
+        checked = batch.select("*", ok.alias("valid"),
+                               F.when(~ok, bad_email_reason("email")).alias("error_reason"))
         _overwrite_batch(checked.filter("valid"), staged, batch_id)
         _overwrite_batch(checked.filter("NOT valid"), quarantine, batch_id)
 
-    q = (stream.writeStream.foreachBatch(write).option("checkpointLocation", f"{base}/checkpoint")
-         .trigger(availableNow=True).start())
+    q = (stream.dropDuplicates(["line_no"]).writeStream.foreachBatch(write)
+         .option("checkpointLocation", f"{base}/checkpoint").trigger(availableNow=True).start())
     _run(q)
 
 
