@@ -21,9 +21,18 @@ def latest_per_key(df: DataFrame, key: str, order_cols: list[str]) -> DataFrame:
 def merge_latest(current: DataFrame | None, batch: DataFrame, key: str,
                  order_cols: list[str]) -> DataFrame:
     """The current table after merging ``batch``: an older version never
-    replaces a newer one, and replaying a batch changes nothing."""
-    rows = batch if current is None else current.unionByName(batch)
-    return latest_per_key(rows, key, order_cols)
+    replaces a newer one, and replaying a batch changes nothing.
+
+    Only keys present in the batch are re-aggregated; rows of other keys are
+    carried over by an anti-join on the batch's keys.
+    """
+    if current is None:
+        return latest_per_key(batch, key, order_cols)
+    keys = batch.select(F.col(key).alias("__key")).distinct()
+    match = current[key] == keys["__key"]
+    untouched = current.join(keys, match, "left_anti")
+    touched = current.join(keys, match, "left_semi").unionByName(batch)
+    return untouched.unionByName(latest_per_key(touched, key, order_cols))
 
 
 def change_history(df: DataFrame, key: str, order_cols: list[str], compare_cols: list[str],

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from coverwise.functions.text import email_domain, strip, title_case, with_notes_map
-from coverwise.operators import enrichment, roster, versions
+from coverwise.operators import enrichment, roster
+from coverwise.operators import versions as versions_mod
 from coverwise.operators.cleaning import drop_repeats_keep_first
 from coverwise.operators.reconcile import distinct_counts, grade_counts
 from coverwise.plans.common import load, template_profile
@@ -381,7 +382,7 @@ HISTORY_SCHEMA = T.StructType(
 def merge_employees(current: DataFrame | None, batch: DataFrame) -> DataFrame:
     """Current table keyed by person_id: latest ``updated_at``, ties to the
     greatest ``line_no``.  Order and batching of merges do not matter."""
-    return versions.merge_latest(current, batch.select(*EMPLOYEE_COLUMNS), "person_id",
+    return versions_mod.merge_latest(current, batch.select(*EMPLOYEE_COLUMNS), "person_id",
                                  ["updated_at", "line_no"])
 
 
@@ -393,26 +394,51 @@ def upsert_employees(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.schema(EMPLOYEES).parquet(state.write_version(spark, store, merged))
 
 
-def merge_history(stored: DataFrame | None, batch: DataFrame) -> DataFrame:
-    """History after adding ``batch``: the previous current row of a person
-    is closed by the next version.  Rebuilt per person from the stored rows
-    and the new ones, so replays and late versions land in the right place."""
+def merge_versions(stored: DataFrame | None, batch: DataFrame) -> DataFrame:
+    """All distinct versions of every person: one row per delivered line,
+    dropping a line equal to a lower line in every column but ``line_no``."""
     rows = batch.select(*EMPLOYEE_COLUMNS)
     if stored is not None:
-        rows = stored.select(*[c if c != "updated_at" else F.col("valid_from").alias("updated_at")
-                               for c in EMPLOYEE_COLUMNS]).unionByName(rows)
-    rows = drop_repeats_keep_first(rows.dropDuplicates(["line_no"]), "line_no")
-    hist = versions.change_history(
-        rows, "person_id", ["updated_at", "line_no"],
+        rows = stored.select(*EMPLOYEE_COLUMNS).unionByName(rows)
+    return drop_repeats_keep_first(rows.dropDuplicates(["line_no"]), "line_no")
+
+
+def history_of(versions: DataFrame) -> DataFrame:
+    """Validity ranges per person from their versions (unchanged repeats dropped)."""
+    hist = versions_mod.change_history(
+        versions, "person_id", ["updated_at", "line_no"],
         ["full_name", "title", "email", "company_ein", "start_date", "notes"], "updated_at")
     return hist.select(*HISTORY_COLUMNS)
 
 
+def merge_history(stored_history: DataFrame | None, stored_versions: DataFrame | None,
+                  batch: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``(versions, history)`` after adding ``batch``.
+
+    Versions keep every distinct line, so a late or out-of-order version is
+    placed exactly where it belongs; only the people in the batch have their
+    history rebuilt (closing the previous current row), everybody else's
+    rows are carried over unchanged.
+    """
+    versions = merge_versions(stored_versions, batch)
+    if stored_history is None:
+        return versions, history_of(versions)
+    people = batch.select(F.col("person_id").alias("__pid")).distinct()
+    touched = versions.join(people, versions["person_id"] == people["__pid"], "left_semi")
+    untouched = stored_history.join(people, stored_history["person_id"] == people["__pid"],
+                                    "left_anti")
+    return versions, untouched.select(*HISTORY_COLUMNS).unionByName(history_of(touched))
+
+
 def employee_history(spark: SparkSession, root: str) -> DataFrame:
     """Versioned history of each person with validity ranges."""
-    store = f"{work_dir(spark, 'employee_history')}/history"
-    merged = merge_history(state.read_latest(spark, store, HISTORY_SCHEMA), load(spark, root, "employees"))
-    return spark.read.schema(HISTORY_SCHEMA).parquet(state.write_version(spark, store, merged))
+    base = work_dir(spark, "employee_history")
+    stored_h = state.read_latest(spark, f"{base}/history", HISTORY_SCHEMA)
+    stored_v = state.read_latest(spark, f"{base}/versions", EMPLOYEES)
+    versions, history = merge_history(stored_h, stored_v, load(spark, root, "employees"))
+    state.write_version(spark, f"{base}/versions", versions)
+    return spark.read.schema(HISTORY_SCHEMA).parquet(
+        state.write_version(spark, f"{base}/history", history))
 
 
 def company_identity_groups(spark: SparkSession, root: str) -> DataFrame:
@@ -447,8 +473,7 @@ def roster_change_events(spark: SparkSession, root: str) -> DataFrame:
     the month the new version became valid.  Reports events and distinct
     people per month and kind.
     """
-    emp = load(spark, root, "employees")
-    hist = merge_history(None, emp)
+    hist = history_of(merge_versions(None, load(spark, root, "employees")))
     w = Window.partitionBy("person_id").orderBy("valid_from", "line_no")
     prev = hist.select("*", *[F.lag(c).over(w).alias(f"__p_{c}") for c in CHANGE_FIELDS.values()],
                        F.row_number().over(w).alias("__rn"))

@@ -154,3 +154,43 @@ def test_nightly_run_publishes_profiles_after_outputs(spark, small_root, tmp_dir
 def load_cache(spark, root):
     from coverwise.plans.common import load
     return load(spark, root, "enrichment_cache").select("domain")
+
+
+def test_history_merged_in_batches_equals_one_pass(spark, small_root):
+    from coverwise.plans.common import load
+    emp = load(spark, small_root, "employees")
+    _, one = jobs.merge_history(None, None, emp)
+    cut = emp.approxQuantile("line_no", [0.5], 0.0)[0]
+    v1, h1 = jobs.merge_history(None, None, emp.filter(F.col("line_no") > cut))
+    _, both = jobs.merge_history(h1, v1, emp.filter(F.col("line_no") <= cut))
+
+    def rows(df):
+        return sorted(tuple("" if v is None else str(v) for v in r) for r in df.collect())
+
+    assert rows(both) == rows(one)
+
+
+def test_current_table_merged_in_batches_equals_one_pass(spark, small_root):
+    from coverwise.plans.common import load
+    emp = load(spark, small_root, "employees")
+    one = jobs.merge_employees(None, emp)
+    cut = emp.approxQuantile("line_no", [0.5], 0.0)[0]
+    late, early = emp.filter(F.col("line_no") > cut), emp.filter(F.col("line_no") <= cut)
+    first = jobs.merge_employees(None, late)
+    both = jobs.merge_employees(first, early)
+    again = jobs.merge_employees(both, late)
+    for df in (both, again):
+        assert df.exceptAll(one).count() == 0 and one.exceptAll(df).count() == 0
+
+
+def test_late_version_between_repeats_is_placed_exactly(spark):
+    # Made-up versions of one person: X at t2 and t3, then a late Y at t2.5.
+    def version(line, title, hour):
+        return (7, "Name 7", title, "p@x.example", "1", "2022-01-01", None,
+                dt.datetime(2024, 1, 1, hour), line)
+    early = spark.createDataFrame([version(1, "X", 2), version(2, "X", 4)], EMPLOYEES)
+    late = spark.createDataFrame([version(3, "Y", 3)], EMPLOYEES)
+    v1, h1 = jobs.merge_history(None, None, early)
+    _, h2 = jobs.merge_history(h1, v1, late)
+    got = sorted((r["line_no"], r["title"], r["is_current"]) for r in h2.collect())
+    assert got == [(1, "X", False), (2, "X", True), (3, "Y", False)]
