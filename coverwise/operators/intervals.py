@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from coverwise.operators.scan import exclusive_prefix, interval_chunk, nulls_last_key, previous_row
+from coverwise.operators.scan import exclusive_prefix, interval_chunk, previous_row
 
 GAP_COLUMNS = ["company_name", "gap_start", "gap_end", "gap_length_days",
                "previous_carrier", "next_carrier"]
@@ -227,4 +227,4 @@ def consecutive_changes(plans: DataFrame, carrier: Column,
 
 
 __all__ = ["coverage_gaps", "merge_intervals", "covered_days", "uncovered",
-           "overlapping_pairs", "consecutive_changes", "nulls_last_key", "GAP_COLUMNS"]
+           "overlapping_pairs", "consecutive_changes", "GAP_COLUMNS"]

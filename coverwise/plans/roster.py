@@ -74,7 +74,7 @@ class CacheRefresh:
 
 
 def refresh_cache(spark: SparkSession, root: str, kept: DataFrame, state_root: str,
-                  resolver=None, defer: bool = False) -> CacheRefresh:
+                  resolver=None, defer: bool = False, template: dict | None = None) -> CacheRefresh:
     """Resolve profiles for unseen kept domains and append them to the cache.
 
     The stored cache is ``<root>/enrichment_cache.parquet`` plus the segments
@@ -91,7 +91,8 @@ def refresh_cache(spark: SparkSession, root: str, kept: DataFrame, state_root: s
     stored = base.unionByName(state.read_segments(spark, cache_root, ENRICHMENT_CACHE))
     unseen = enrichment.unseen_keys(roster.kept_domains(kept), stored)
     if resolver is None:
-        fresh = enrichment.template_profiles(unseen, template_profile(spark, root))
+        profile = template if template is not None else template_profile(spark, root)
+        fresh = enrichment.template_profiles(unseen, profile)
     else:
         fresh = enrichment.resolve_with_retry(unseen, resolver)
     segment = uuid.uuid4().hex[:12]
@@ -166,10 +167,11 @@ def run_clean_employees(spark: SparkSession, root: str, out_dir: str, state_root
     frames = roster_frames(spark, root)
     frames.staged.persist(StorageLevel.MEMORY_AND_DISK)
     try:
+        template = template_profile(spark, root)
         refresh = refresh_cache(spark, root, frames.kept, state_root, resolver,
-                                defer=state_after_outputs)
+                                defer=state_after_outputs, template=template)
         cache = refresh.profiles
-        clean = roster.finish(frames.repaired, cache, template_profile(spark, root))
+        clean = roster.finish(frames.repaired, cache, template)
         clean_path = f"{out_dir}/clean_data"
         write_parquet(counted(clean, observe.get("clean_data")), clean_path)
         clean_back = spark.read.parquet(clean_path)
