@@ -204,3 +204,44 @@ def test_hot_start_day_split_by_length_keeps_order(spark):
     b = sorted((str(r["end_date"]), r["carrier_name"], str(r["pe"]) if r["pc"] else "-",
                 str(r["pc"]) if r["pc"] else "-") for r in want.collect())
     assert a == b
+
+
+def python_stitched_gaps(rows):
+    """Plain Python statement of the stitched gap rule, for comparison."""
+    far = D(9999, 12, 31)
+
+    def key(r):
+        s, e, c = r[3], r[4], r[2]
+        return (s is None, s or D.min, e is None, e or D.min, c is None, c or "")
+
+    out = []
+    groups = {}
+    for r in rows:
+        groups.setdefault((r[0], r[1]), []).append(r)
+    for (ein, _), members in groups.items():
+        members.sort(key=key)
+        best = None  # (end or far, carrier rank, carrier)
+        for r in members:
+            s = r[3]
+            if best is not None and s is not None and best[0] != far and (s - best[0]).days > 7:
+                p = best[0]
+                out.append((ein or "", p + dt.timedelta(days=1), s - dt.timedelta(days=1),
+                            ((p + dt.timedelta(days=1)) - (s - dt.timedelta(days=1))).days,
+                            best[2], r[2]))
+            cand = (r[4] if r[4] is not None else far, r[2] is not None, r[2] or "")
+            if best is None or cand > (best[0], best[1], best[2] or ""):
+                best = (cand[0], cand[1], r[2])
+    return sorted(out, key=lambda x: tuple("" if v is None else str(v) for v in x))
+
+
+def test_stitched_gaps_equal_python_rule(spark):
+    rnd = random.Random(17)
+    rows = []
+    for _ in range(250):
+        g = rnd.choice(["1", "2", None])
+        start = None if rnd.random() < 0.03 else D(2021, 1, 1) + dt.timedelta(days=rnd.randrange(0, 700, 7))
+        end = None if rnd.random() < 0.05 or start is None else start + dt.timedelta(days=rnd.randrange(-3, 60))
+        rows.append((g, "Medical", rnd.choice(["A", "B", "C", None]), start, end))
+    got = sorted((tuple(r) for r in intervals.coverage_gaps(plans(spark, rows), boundary="running_max").collect()),
+                 key=lambda x: tuple("" if v is None else str(v) for v in x))
+    assert got == python_stitched_gaps(rows)
