@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -57,10 +59,19 @@ def _run(query) -> None:
         raise query.exception()
 
 
-def _overwrite_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    """Write ``df`` as partition ``batch=<id>`` of ``path``, replacing any earlier attempt."""
-    (df.withColumn("batch", F.lit(batch_id).cast("long")).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(path))
+def _overwrite_batch(df: DataFrame, path: str, batch_id: int, by_month: str | None = None) -> None:
+    """Write ``df`` as partition ``batch=<id>`` of ``path``, replacing any earlier attempt.
+
+    With ``by_month`` (a date column) rows are also partitioned by its month
+    first, so readers of a date range skip the months they do not need.
+    """
+    out = df.withColumn("batch", F.lit(batch_id).cast("long"))
+    parts = ["batch"]
+    if by_month:
+        out = out.withColumn("month", F.trunc(by_month, "month"))
+        parts = ["month", "batch"]
+    (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(*parts).parquet(path))
 
 
 # ---------------------------------------------------------------- claims
@@ -95,21 +106,28 @@ def counted_claims(stream: DataFrame, max_lag_days: int = 30) -> DataFrame:
 
 
 def daily_partials(stream: DataFrame, store: str, checkpoint: str) -> None:
-    """Per micro-batch daily totals, stored as partition ``batch=<id>``."""
+    """Per micro-batch daily totals, stored as partitions ``month=/batch=``."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        _overwrite_batch(rolling.daily_totals(batch), store, batch_id)
+        _overwrite_batch(rolling.daily_totals(batch), store, batch_id, by_month="service_date")
 
     q = (stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
          .trigger(availableNow=True).start())
     _run(q)
 
 
-def daily_from_partials(spark: SparkSession, store: str) -> DataFrame:
-    """Combine batch partials into one row per company and day."""
-    schema = T.StructType(DAILY_SCHEMA.fields + [T.StructField("batch", T.LongType())])
+def daily_from_partials(spark: SparkSession, store: str, first_day=None, last_day=None) -> DataFrame:
+    """Combine batch partials into one row per company and day, optionally
+    only for days in ``[first_day, last_day]`` (month partitions outside the
+    range are not read)."""
+    schema = T.StructType(DAILY_SCHEMA.fields + [T.StructField("month", T.DateType()),
+                                                 T.StructField("batch", T.LongType())])
     if not state.exists(spark, store):
         return spark.createDataFrame([], DAILY_SCHEMA)
     parts = spark.read.schema(schema).parquet(store)
+    if first_day is not None:
+        parts = parts.filter(
+            (F.col("month") >= F.trunc(F.lit(first_day), "month")) & (F.col("month") <= F.lit(last_day))
+            & F.col("service_date").between(F.lit(first_day), F.lit(last_day)))
     return parts.groupBy("company_ein", "service_date").agg(
         F.sum("claims").cast("long").alias("claims"),
         F.sum("total_amount").cast(rolling.MONEY).alias("total_amount"))
@@ -137,11 +155,18 @@ def maintain_spike_alerts(spark: SparkSession, stream: DataFrame, base: str) ->
     reach = 90
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        _overwrite_batch(rolling.daily_totals(batch), partials, batch_id)
+        _overwrite_batch(rolling.daily_totals(batch), partials, batch_id, by_month="service_date")
         spans = (batch.filter(F.col("service_date").isNotNull())
                  .groupBy(F.col("company_ein").alias("__c"))
                  .agg(F.min("service_date").alias("__lo"), F.max("service_date").alias("__hi")))
-        daily = daily_from_partials(spark, partials)
+        # Two dates bound the days this batch can change; month partitions
+        # outside them are skipped.
+        bounds = spans.agg(F.min("__lo").alias("lo"), F.max("__hi").alias("hi")).first()
+        if bounds is None or bounds["lo"] is None:
+            return
+        lo = bounds["lo"] - dt.timedelta(days=reach)
+        hi = bounds["hi"] + dt.timedelta(days=reach)
+        daily = daily_from_partials(spark, partials, lo, hi)
         near = daily.join(spans, daily["company_ein"].eqNullSafe(spans["__c"])
                           & daily["service_date"].between(F.date_sub("__lo", reach),
                                                           F.date_add("__hi", reach)), "left_semi")
