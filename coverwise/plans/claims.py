@@ -13,7 +13,7 @@ from coverwise.operators import rolling, versions
 from coverwise.operators.validation import broken_rules, split_by_rules
 from coverwise.plans.common import load
 from coverwise.plans.reports import stage_claims
-from coverwise.session import work_dir
+from coverwise.session import ensure_checkpoint_dir, work_dir
 from coverwise.sources import state
 from coverwise.sources.sinks import cluster_for_partitions, write_parquet
 from coverwise.sources.tables import CLAIMS, LOAD_MARKS
@@ -392,21 +392,44 @@ def daily_cost_table(claims: DataFrame) -> DataFrame:
     return rolling.daily_totals(claims)
 
 
+DAILY_TABLE_SCHEMA = "company_ein string, claims bigint, total_amount decimal(28,2), service_date date"
+
+
+def read_daily_table(spark: SparkSession, table_path: str) -> DataFrame:
+    """Rows of a stored daily-cost table (partitioned by ``service_date``).
+
+    A day emptied by a backfill holds one marker row with ``claims = 0``;
+    readers skip it.
+    """
+    return (spark.read.schema(DAILY_TABLE_SCHEMA).parquet(table_path)
+            .filter(F.col("claims") > 0)
+            .select("company_ein", "service_date", "claims", "total_amount"))
+
+
 def backfill_daily_cost(spark: SparkSession, claims: DataFrame, table_path: str,
                         first_day: str, last_day: str) -> DataFrame:
     """Recompute daily cost for ``[first_day, last_day]`` and overwrite only
     those day partitions of the stored table (partitioned by
-    ``service_date``).  The range filter reaches the claims scan; a second run
-    rewrites the same partitions with the same rows."""
+    ``service_date``).  The range filter reaches the claims scan.  A stored
+    day in the range that no longer has claims gets a ``claims = 0`` marker
+    row, so its old rows are replaced too.  Running the backfill twice leaves
+    the table unchanged.
+    """
+    ensure_checkpoint_dir(spark)
     lo, hi = F.to_date(F.lit(first_day)), F.to_date(F.lit(last_day))
     fresh = daily_cost_table(claims.filter(F.col("service_date").between(lo, hi)))
-    (cluster_for_partitions(fresh, ["service_date"]).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("service_date").parquet(table_path))
-    stored = spark.read.schema(
-        "company_ein string, claims bigint, total_amount decimal(28,2), service_date date"
-    ).parquet(table_path)
-    return (stored.filter(F.col("service_date").between(lo, hi))
-            .select("company_ein", "service_date", "claims", "total_amount"))
+    stored_days = (spark.read.schema(DAILY_TABLE_SCHEMA).parquet(table_path)
+                   .filter(F.col("service_date").between(lo, hi)).select("service_date").distinct())
+    emptied = stored_days.join(fresh.select("service_date").distinct(), "service_date", "left_anti")
+    markers = emptied.select(F.lit(None).cast("string").alias("company_ein"), "service_date",
+                             F.lit(0).cast("long").alias("claims"),
+                             F.lit(None).cast(MONEY).alias("total_amount"))
+    # The stored days are read before their partitions are replaced, so the
+    # replacement is materialised in the checkpoint folder first.
+    replacement = fresh.unionByName(markers).checkpoint()
+    (cluster_for_partitions(replacement, ["service_date"]).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("service_date").parquet(table_path))
+    return read_daily_table(spark, table_path).filter(F.col("service_date").between(lo, hi))
 
 
 def write_claims_by_month(spark: SparkSession, root: str) -> DataFrame:

@@ -74,3 +74,20 @@ def test_range_sums_equal_self_join(spark):
     g = {(r["company_ein"], r["service_date"]): r["current_90d_cost"] for r in got.collect()}
     w = {(r["company_ein"], r["service_date"]): r["cur"] for r in want.collect()}
     assert g == w
+
+
+def test_backfill_replaces_only_range_days_and_empties_lost_days(spark, tmp_dir):
+    from coverwise.plans import claims as jobs
+    from coverwise.sources.sinks import write_parquet
+    before = claims(spark, [("1", 0, 10), ("1", 5, 20), ("1", 40, 30), ("2", 5, 1)])
+    table = f"{tmp_dir}/daily"
+    write_parquet(rolling.daily_totals(before), table, partition_by=["service_date"])
+    after = claims(spark, [("1", 5, 99), ("1", 40, 7)])  # day 0 and company 2 lost their claims
+    first, last = str(D0), str(D0 + dt.timedelta(days=10))
+    got = sorted(tuple(r) for r in jobs.backfill_daily_cost(spark, after, table, first, last).collect())
+    assert [(r[0], (r[1] - D0).days, r[2]) for r in got] == [("1", 5, 1)]
+    everything = sorted((r["company_ein"], (r["service_date"] - D0).days, float(r["total_amount"]))
+                        for r in jobs.read_daily_table(spark, table).collect())
+    assert everything == [("1", 5, 99.0), ("1", 40, 30.0)]
+    again = jobs.backfill_daily_cost(spark, after, table, first, last)
+    assert sorted(tuple(r) for r in again.collect()) == got
