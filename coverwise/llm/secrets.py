@@ -7,8 +7,9 @@ import re
 import zlib
 from dataclasses import dataclass
 
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Kinds of secrets in the order in which equal starts are listed: pattern, the
@@ -179,6 +180,28 @@ def scan_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
         run, f"id {docs.schema[id_col].dataType.simpleString()}, plain_spans string, spans string, unopened long")
 
 
+def mask_text(text: str | None) -> str | None:
+    """``text`` with every secret replaced by its kind in brackets; spans that overlap count as one."""
+    if text is None:
+        return None
+    parts, at = [], 0
+    for start, rank, end in scan_text(text)[1]:
+        if start >= at:
+            parts += [text[at:start], f"[{[*KINDS][rank]}]"]
+        at = max(at, end)
+    return "".join([*parts, text[at:]])
+
+
+def mask_secrets(text: Column) -> Column:
+    """Each text with its secrets masked; texts without secrets, null included, stay as they are."""
+
+    @F.pandas_udf("string")
+    def masked(texts: pd.Series) -> pd.Series:
+        return texts.map(mask_text)
+
+    return masked(text)
+
+
 def document_secrets(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Counts, digest and spans of the secrets in every document."""
     found = scan_secrets(spark.read.parquet(f"{sf_dir}/documents.parquet"))
