@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -41,26 +40,27 @@ def build_session(master: str | None = None, app_name: str = "coverwise",
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Return the shared checkpoint folder, creating a local one only if unset.
+    """Return the shared checkpoint folder that ``spark.checkpoint.dir`` names.
 
-    On a cluster ``spark.checkpoint.dir`` names a folder every executor can
-    reach; jobs keep their stored tables and stream checkpoints below it.  A
-    local folder is made only when nothing is configured (tests, laptops).
+    Jobs keep their stored tables and stream checkpoints below it, so every
+    executor must reach it.  Only a session with a local master may go without
+    the setting: it gets a temporary folder.
     """
     sc = spark.sparkContext
-    configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get(
-        "spark.checkpoint.dir", None)
-    if configured:
-        if sc.getCheckpointDir() is None:
-            sc.setCheckpointDir(configured)
-        return configured.rstrip("/")
-    current = sc.getCheckpointDir()
-    if current:
-        return current.rstrip("/")
-    local = tempfile.mkdtemp(prefix="coverwise-ckpt-")
-    sc.setCheckpointDir(local)
-    spark.conf.set("spark.checkpoint.dir", local)
-    return local
+    configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+    if not configured:
+        if not is_local(sc.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+        configured = tempfile.mkdtemp(prefix="coverwise-ckpt-")
+        spark.conf.set("spark.checkpoint.dir", configured)
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(configured)
+    return configured.rstrip("/")
+
+
+def is_local(master: str) -> bool:
+    """Whether driver and executors are one process on this machine."""
+    return master == "local" or master.startswith("local[")
 
 
 def work_dir(spark: SparkSession, job: str) -> str:
@@ -69,9 +69,7 @@ def work_dir(spark: SparkSession, job: str) -> str:
     ``coverwise.work.dir`` overrides the parent folder; each call gets a new
     sub-folder so runs never overwrite each other.
     """
-    base = spark.conf.get("coverwise.work.dir", None) or (
-        ensure_checkpoint_dir(spark) + "/coverwise-work")
-    path = f"{base.rstrip('/')}/{job}/{uuid.uuid4().hex[:12]}"
-    if path.startswith("/") or path.startswith("file:"):
-        os.makedirs(path.removeprefix("file:"), exist_ok=True)
-    return path
+    base = spark.conf.get("coverwise.work.dir", None) or ensure_checkpoint_dir(spark) + "/coverwise-work"
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{base.rstrip('/')}/{job}/{uuid.uuid4().hex[:12]}")
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(folder)
+    return folder.toString()
