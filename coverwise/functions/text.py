@@ -82,6 +82,16 @@ def carrier_norm(x) -> Column:
     return capitalize_words(x)
 
 
+def _upper_letter(letter: Column) -> Column:
+    """One letter in upper case; a letter whose upper case takes several letters stays."""
+    return F.when(F.length(F.upper(letter)) == 1, F.upper(letter)).otherwise(letter)
+
+
+def _lower_letters(word: Column) -> Column:
+    """Each letter in lower case on its own, so the word's length never changes."""
+    return F.array_join(F.transform(F.regexp_extract_all(word, F.lit("(?s)(.)"), 1), lambda x: F.substring(F.lower(x), 1, 1)), "")
+
+
 def title_case(x) -> Column:
     """Collapse white space, then capitalise every maximal run of letters.
 
@@ -89,11 +99,9 @@ def title_case(x) -> Column:
     input gives null; a name of only white space gives ''.
     """
     c = _c(x)
-    collapsed = F.lower(collapse_spaces(c))
-    runs = F.regexp_extract_all(collapsed, F.lit(r"(\p{L}+|\P{L}+)"), 1)
-    fixed = F.transform(runs, lambda r: F.when(
-        r.rlike(r"^\p{L}"),
-        F.concat(F.upper(F.substring(r, 1, 1)), F.substring(r, 2, _REST))).otherwise(r))
+    runs = F.regexp_extract_all(collapse_spaces(c), F.lit(r"(\p{L}+|\P{L}+)"), 1)
+    fixed = F.transform(runs, lambda r: F.when(r.rlike(r"^\p{L}"), F.concat(
+        _upper_letter(F.substring(r, 1, 1)), _lower_letters(F.substring(r, 2, _REST)))).otherwise(r))
     return F.when(c.isNull() | (c == ""), F.lit(None)).otherwise(F.array_join(fixed, ""))
 
 

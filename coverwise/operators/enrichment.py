@@ -2,8 +2,8 @@
 
 Dimension tables here are keyed by email domain.  They grow with the number
 of companies, not with roster volume, but nothing bounds them, so they are
-broadcast only after a row-count check (:func:`sized_broadcast`); beyond the
-limit Spark's own strategies (and adaptive skew splitting) take over.
+joined without hints: Spark broadcasts the ones that are small at run time and
+splits skewed keys of the others.
 """
 
 from __future__ import annotations
@@ -18,18 +18,6 @@ from pyspark.sql import types as T
 
 PROFILE_FIELDS = ["industry", "revenue", "headcount"]
 
-# Largest dimension (in rows) shipped whole to every executor: about 50-80 MB
-# of domain-keyed rows.
-BROADCAST_ROWS = 1_000_000
-
-
-def sized_broadcast(dim: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
-    """``broadcast(dim)`` when it has at most ``max_rows`` rows, else ``dim``."""
-    if dim.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(dim)
-    return dim
-
-
 def require_unique(dim: DataFrame, key: str, what: str) -> None:
     """Fail when a dimension repeats a key: a join would multiply rows."""
     dup = dim.groupBy(key).count().filter("count > 1").limit(1).collect()
@@ -46,7 +34,7 @@ def impute_from_lookup(df: DataFrame, lookup: DataFrame, key: str = "domain",
     """
     lk = lookup.select(F.col(key).alias("__lk"), F.col(target).alias("__lv"),
                        F.lit(True).alias("__listed"))
-    joined = df.join(sized_broadcast(lk), df[key] == lk["__lk"], "left")
+    joined = df.join(lk, df[key] == lk["__lk"], "left")
     missing = F.col(target).isNull() | (F.col(target) == "")
     fixed = F.when(missing & F.col("__listed").isNotNull(), F.col("__lv")).otherwise(F.col(target))
     return joined.withColumn(target, fixed).drop("__lk", "__lv", "__listed")
@@ -55,7 +43,7 @@ def impute_from_lookup(df: DataFrame, lookup: DataFrame, key: str = "domain",
 def attach_profiles(df: DataFrame, cache: DataFrame, template: dict, key: str = "domain") -> DataFrame:
     """Add profile columns: the cached row for the key, else the template."""
     c = cache.select(F.col(key).alias("__ck"), *[F.col(f).alias(f"__c_{f}") for f in PROFILE_FIELDS])
-    joined = df.join(sized_broadcast(c), df[key] == c["__ck"], "left")
+    joined = df.join(c, df[key] == c["__ck"], "left")
     for f in PROFILE_FIELDS:
         joined = joined.withColumn(f, F.when(F.col("__ck").isNotNull(), F.col(f"__c_{f}"))
                                    .otherwise(F.lit(template.get(f)).cast("string")))
@@ -77,12 +65,13 @@ def template_profiles(keys: DataFrame, template: dict, key: str = "domain") -> D
 
 
 def resolve_with_retry(keys: DataFrame, resolver: Callable[[str], dict], key: str = "domain",
-                       tries: int = 3, first_wait: float = 0.5, partitions: int | None = None) -> DataFrame:
+                       tries: int = 3, first_wait: float = 0.5, partitions: int = 256) -> DataFrame:
     """Call ``resolver(key) -> profile dict`` once per key, inside the tasks.
 
     A failing call is retried up to ``tries`` times in all, waiting
     ``first_wait`` seconds and doubling the wait each time; the last failure
-    fails the task and so the run.  Spark may rerun a task, so resolvers must
+    fails the task and so the run.  Keys are spread over ``partitions`` tasks, as
+    calls wait for the service.  Spark may rerun a task, so resolvers must
     be safe to call twice for the same key.
     """
     schema = T.StructType([T.StructField(key, T.StringType())] +
@@ -109,6 +98,5 @@ def resolve_with_retry(keys: DataFrame, resolver: Callable[[str], dict], key: st
                                         for f in PROFILE_FIELDS}})
             yield pd.DataFrame(rows, columns=[key] + PROFILE_FIELDS)
 
-    spread = keys.repartition(partitions, key) if partitions else keys
-    resolved = spread.select(key).mapInPandas(run, schema)
+    resolved = keys.select(key).repartition(partitions, key).mapInPandas(run, schema)
     return resolved.withColumn("cached_at", F.localtimestamp())

@@ -13,9 +13,9 @@ from coverwise.operators import rolling, versions
 from coverwise.operators.validation import broken_rules, split_by_rules
 from coverwise.plans.common import load
 from coverwise.plans.reports import stage_claims
-from coverwise.session import ensure_checkpoint_dir, work_dir
+from coverwise.session import work_dir
 from coverwise.sources import state
-from coverwise.sources.sinks import cluster_for_partitions, write_parquet
+from coverwise.sources.sinks import write_parquet
 from coverwise.sources.tables import CLAIMS, LOAD_MARKS
 
 MONEY = rolling.MONEY
@@ -70,13 +70,17 @@ def _positive_company_rows(spark: SparkSession, root: str) -> DataFrame:
 
 def claim_amount_outliers(spark: SparkSession, root: str, min_rows: int = 30,
                           sigmas: float = 3.0) -> DataFrame:
-    """Lines above their company's mean + 3 population standard deviations."""
+    """Lines above their company's mean + 3 population standard deviations.
+
+    A company whose amounts are all equal has no outliers.
+    """
     rows = _positive_company_rows(spark, root)
     stats = (rows.groupBy("company")
              .agg(F.count(F.lit(1)).alias("n"),
                   F.avg(F.col("amount").cast("double")).alias("company_mean"),
-                  F.stddev_pop(F.col("amount").cast("double")).alias("company_sd"))
-             .filter(F.col("n") >= min_rows).drop("n"))
+                  F.stddev_pop(F.col("amount").cast("double")).alias("company_sd"),
+                  (F.min("amount") < F.max("amount")).alias("varies"))
+             .filter((F.col("n") >= min_rows) & F.col("varies")).drop("n", "varies"))
     joined = rows.join(stats, "company")
     return (joined.filter(F.col("amount").cast("double")
                           > F.col("company_mean") + sigmas * F.col("company_sd"))
@@ -185,7 +189,9 @@ def claim_cost_anomalies(spark: SparkSession, root: str, history_days: int = 180
 
     For every company and claim day the baseline is the mean and standard
     deviation of the company's daily cost over the previous ``history_days``
-    days (days without claims count as zero cost).  A day is anomalous when
+    days, or since its first claim day if that is less (days without claims
+    count as zero cost).  A deviation counts as 1% of the mean at least, so a
+    steady history still shows a jump.  A day is anomalous when
     it has at least ``min_days`` of earlier claim days in the window and its
     cost lies more than ``z_threshold`` standard deviations above the mean.
     Works on the staged claims, pre-aggregated per company and day.
@@ -197,16 +203,18 @@ def claim_cost_anomalies(spark: SparkSession, root: str, history_days: int = 180
     x = F.col("total_amount").cast("double")
     stats = (daily.withColumn("__n", F.count(F.lit(1)).over(w))
              .withColumn("__s", F.sum(x).over(w))
-             .withColumn("__ss", F.sum(x * x).over(w)))
-    mean = F.coalesce(F.col("__s"), F.lit(0.0)) / history_days
-    var = F.coalesce(F.col("__ss"), F.lit(0.0)) / history_days - mean * mean
+             .withColumn("__ss", F.sum(x * x).over(w))
+             .withColumn("__first", F.min(F.unix_date("service_date")).over(w)))
+    days = F.least(F.lit(history_days), F.unix_date("service_date") - F.col("__first"))
+    mean = F.coalesce(F.col("__s") / days, F.lit(0.0))
+    var = F.coalesce(F.col("__ss") / days, F.lit(0.0)) - mean * mean
     sd = F.sqrt(F.greatest(var, F.lit(0.0)))
     out = stats.select(
         "company_ein", "service_date", F.col("total_amount").alias("daily_cost"),
         F.col("__n").alias("history_days_with_claims"),
         mean.alias("baseline_mean"), sd.alias("baseline_sd"))
-    z = F.when(F.col("baseline_sd") > 0,
-               (F.col("daily_cost").cast("double") - F.col("baseline_mean")) / F.col("baseline_sd"))
+    scale = F.greatest("baseline_sd", F.abs("baseline_mean") / 100)
+    z = F.when(scale > 0, (F.col("daily_cost").cast("double") - F.col("baseline_mean")) / scale)
     out = out.withColumn("z_score", z)
     return out.withColumn("is_anomaly", F.coalesce(
         (F.col("history_days_with_claims") >= min_days) & (F.col("z_score") > z_threshold),
@@ -297,14 +305,14 @@ def claim_amount_drift(spark: SparkSession, root: str, first: str = "2021-01-01"
 def claim_cost_per_employee(spark: SparkSession, root: str, first_year: int = 2021,
                             last_year: int = 2024) -> DataFrame:
     """Yearly claim cost per employee on the books by the year's end."""
-    from coverwise.plans.roster import clean_roster
+    from coverwise.plans.roster import employed_people
 
     staged = stage_claims(spark, root).withColumn("company", _company())
     costs = (staged.filter((F.col("company") != "") & F.col("service_date").isNotNull()
                            & F.year("service_date").between(first_year, last_year))
              .groupBy("company", F.year("service_date").alias("year"))
              .agg(F.sum("amount").cast(MONEY).alias("total_amount")))
-    clean = clean_roster(spark, root).withColumn("company", _company()).filter(
+    clean = employed_people(spark, root).withColumn("company", _company()).filter(
         (F.col("company") != "") & F.col("start_date").isNotNull())
     firsts = clean.groupBy("company", "employee_id").agg(F.min(F.year("start_date")).alias("y0"))
     firsts = firsts.filter(F.col("y0") <= last_year)
@@ -339,8 +347,7 @@ def upsert_claims(spark: SparkSession, root: str) -> DataFrame:
     if current is not None:
         current = current.drop("service_month")
     merged = with_service_month(merge_claims(current, load(spark, root, "claims")))
-    path = state.write_version(spark, store, merged, partition_by=["service_month"],
-                               spread_by="claim_id")
+    path = state.write_version(spark, store, merged, partition_by=["service_month"])
     schema = T.StructType(CLAIMS.fields + [T.StructField("service_month", T.DateType())])
     return spark.read.schema(schema).parquet(path).select(*CLAIM_COLUMNS)
 
@@ -396,47 +403,45 @@ DAILY_TABLE_SCHEMA = "company_ein string, claims bigint, total_amount decimal(28
 
 
 def read_daily_table(spark: SparkSession, table_path: str) -> DataFrame:
-    """Rows of a stored daily-cost table (partitioned by ``service_date``).
-
-    A day emptied by a backfill holds one marker row with ``claims = 0``;
-    readers skip it.
-    """
+    """Rows of a stored daily-cost table (partitioned by ``service_date``); none if nothing is stored."""
+    if not state.exists(spark, table_path):
+        return spark.createDataFrame([], DAILY_TABLE_SCHEMA).select("company_ein", "service_date", "claims", "total_amount")
     return (spark.read.schema(DAILY_TABLE_SCHEMA).parquet(table_path)
-            .filter(F.col("claims") > 0)
             .select("company_ein", "service_date", "claims", "total_amount"))
 
 
 def backfill_daily_cost(spark: SparkSession, claims: DataFrame, table_path: str,
                         first_day: str, last_day: str) -> DataFrame:
-    """Recompute daily cost for ``[first_day, last_day]`` and overwrite only
-    those day partitions of the stored table (partitioned by
-    ``service_date``).  The range filter reaches the claims scan.  A stored
-    day in the range that no longer has claims gets a ``claims = 0`` marker
-    row, so its old rows are replaced too.  Running the backfill twice leaves
-    the table unchanged.
+    """Recompute daily cost for ``[first_day, last_day]`` and replace only
+    those days of the stored table (partitioned by ``service_date``).
+
+    The range filter reaches the claims scan.  A stored day that has no claims
+    any more is overwritten with no rows.  Running the backfill twice leaves the
+    table unchanged; a missing table counts as empty.
     """
-    ensure_checkpoint_dir(spark)
     lo, hi = F.to_date(F.lit(first_day)), F.to_date(F.lit(last_day))
-    fresh = daily_cost_table(claims.filter(F.col("service_date").between(lo, hi)))
-    stored_days = (spark.read.schema(DAILY_TABLE_SCHEMA).parquet(table_path)
-                   .filter(F.col("service_date").between(lo, hi)).select("service_date").distinct())
-    emptied = stored_days.join(fresh.select("service_date").distinct(), "service_date", "left_anti")
-    markers = emptied.select(F.lit(None).cast("string").alias("company_ein"), "service_date",
-                             F.lit(0).cast("long").alias("claims"),
-                             F.lit(None).cast(MONEY).alias("total_amount"))
-    # The stored days are read before their partitions are replaced, so the
-    # replacement is materialised in the checkpoint folder first.
-    replacement = fresh.unionByName(markers).checkpoint()
-    (cluster_for_partitions(replacement, ["service_date"]).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("service_date").parquet(table_path))
-    return read_daily_table(spark, table_path).filter(F.col("service_date").between(lo, hi))
+    in_range = F.col("service_date").between(lo, hi)
+    write_parquet(daily_cost_table(claims.filter(in_range)), table_path, partition_by=["service_date"])
+    fresh = claims.filter(in_range).select("service_date").distinct()
+    emptied = read_daily_table(spark, table_path).filter(in_range).select("service_date").distinct().join(
+        fresh, "service_date", "left_anti")
+    for row in emptied.toLocalIterator():
+        nothing = spark.createDataFrame([], DAILY_TABLE_SCHEMA).drop("service_date")
+        nothing.write.mode("overwrite").parquet(f"{table_path}/service_date={row.service_date}")
+    return read_daily_table(spark, table_path).filter(in_range)
+
+
+def backfill_claim_days(spark: SparkSession, root: str, first_day: str = "2023-01-01", last_day: str = "2023-03-31") -> DataFrame:
+    """Daily claim cost of the first quarter of 2023, recomputed in a stored table."""
+    path = f"{work_dir(spark, 'backfill_claim_days')}/daily_claim_cost"
+    return backfill_daily_cost(spark, load(spark, root, "claims"), path, first_day, last_day)
 
 
 def write_claims_by_month(spark: SparkSession, root: str) -> DataFrame:
     """Write staged claims partitioned by service month; rows per partition written."""
     path = f"{work_dir(spark, 'write_claims_by_month')}/claims_by_month"
     staged = stage_claims(spark, root).withColumn("month", F.trunc("service_date", "month"))
-    write_parquet(staged, path, partition_by=["month"], spread_by="claim_id")
+    write_parquet(staged, path, partition_by=["month"])
     schema = T.StructType(CLAIMS.fields + [T.StructField("month", T.DateType())])
     back = spark.read.schema(schema).parquet(path)
     return back.groupBy("month").agg(F.count(F.lit(1)).alias("rows"))

@@ -161,3 +161,10 @@ APPROX_TOP_CLAIM_COMPANIES_EXACT_SQL = """
 SELECT company_ein, COUNT(*) AS approx_claims FROM claims WHERE company_ein IS NOT NULL
 GROUP BY company_ein ORDER BY approx_claims DESC, company_ein LIMIT 20
 """
+
+# Daily claim cost of the days that the backfill replaces.
+BACKFILL_CLAIM_DAYS_SQL = """
+SELECT company_ein, service_date, COUNT(*) AS claims, CAST(SUM(amount) AS DECIMAL(28,2)) AS total_amount
+FROM claims WHERE service_date BETWEEN DATE '2023-01-01' AND DATE '2023-03-31'
+GROUP BY company_ein, service_date
+"""

@@ -95,9 +95,9 @@ def claims_without_coverage(spark: SparkSession, root: str) -> DataFrame:
 
 def hires_without_medical(spark: SparkSession, root: str) -> DataFrame:
     """Clean roster rows whose employer had no medical plan on their start date."""
-    from coverwise.plans.roster import clean_roster
+    from coverwise.plans.roster import employed_people
 
-    hires = clean_roster(spark, root).filter(
+    hires = employed_people(spark, root).filter(
         F.col("start_date").isNotNull() & (F.coalesce(strip("company_ein"), F.lit("")) != ""))
     plans = load(spark, root, "plans").filter(
         (_plan_type_key() == "medical") & F.col("company_ein").isNotNull())

@@ -12,7 +12,7 @@ from coverwise.session import work_dir
 BENEFITS_NIGHTLY_RUN_SQL = f"""
 SELECT 'sql_gaps' AS output, COUNT(*) AS rows FROM ({reports.COVERAGE_GAPS_SQL})
 UNION ALL SELECT 'sql_spikes', COUNT(*) FROM ({reports.COST_SPIKES_SQL})
-UNION ALL SELECT 'sql_roster', COUNT(*) FROM ({roster_sql.ROSTER_MISMATCH_SQL})
+UNION ALL SELECT 'sql_roster', COUNT(*) FROM (SELECT DISTINCT company_ein FROM employees) FULL JOIN expected_headcount USING (company_ein)
 UNION ALL SELECT 'clean_data', COUNT(*) FROM ({roster_sql.CLEAN_EMPLOYEES_SQL})
 UNION ALL SELECT 'validation_errors', COUNT(*) FROM ({roster_sql.EMPLOYEE_VALIDATION_ERRORS_SQL})
 """

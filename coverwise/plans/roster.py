@@ -19,7 +19,7 @@ from coverwise.plans.common import load, template_profile
 from coverwise.session import work_dir
 from coverwise.sources import state
 from coverwise.sources.sinks import write_csv, write_parquet
-from coverwise.sources.tables import EMPLOYEES, ENRICHMENT_CACHE, LOAD_MARKS
+from coverwise.sources.tables import QUOTING, EMPLOYEES, ENRICHMENT_CACHE, LOAD_MARKS
 
 LEDGER_SCHEMA = "row_id bigint, field string, error_reason string"
 
@@ -52,6 +52,21 @@ def clean_roster(spark: SparkSession, root: str) -> DataFrame:
                          template_profile(spark, root))
 
 
+def employed_people(spark: SparkSession, root: str) -> DataFrame:
+    """Line, employee, employer and start date of the clean rows.
+
+    Jobs that need no more than this skip the title fill, notes and profiles,
+    and so read the roster once.
+    """
+    employer = enrichment.impute_from_lookup(roster.with_domain(kept_roster(spark, root)), load(spark, root, "company_lookup"))
+    return employer.select("line_no", F.col("person_id").alias("employee_id"), "company_ein", "start_date")
+
+
+def kept_roster(spark: SparkSession, root: str) -> DataFrame:
+    """Roster rows with coerced dates, repeats removed and a valid email."""
+    return roster.split_emails(roster.staged_roster(load(spark, root, "employees")))[0]
+
+
 def validation_ledger(frames: RosterFrames, clean: DataFrame) -> DataFrame:
     """Email rejections first, then clean rows missing a start date."""
     return roster.email_ledger(frames.rejected).unionByName(roster.start_date_ledger(clean))
@@ -195,7 +210,7 @@ def counted(df: DataFrame, observation) -> DataFrame:
 
 
 def read_ledger(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(LEDGER_SCHEMA).option("header", True).csv(path)
+    return spark.read.schema(LEDGER_SCHEMA).option("header", True).options(**QUOTING).csv(path)
 
 
 def _run(spark: SparkSession, root: str, job: str, **kw) -> CleanRun:
@@ -250,7 +265,7 @@ def roster_mismatch(spark: SparkSession, root: str) -> DataFrame:
 
 def roster_mismatch_staged(spark: SparkSession, root: str) -> DataFrame:
     """Roster grading over the clean roster (deduplicated, validated, repaired)."""
-    observed = distinct_counts(clean_roster(spark, root), "company_ein", "employee_id")
+    observed = distinct_counts(employed_people(spark, root), "company_ein", "employee_id")
     return grade_counts(observed, load(spark, root, "expected_headcount"))
 
 
@@ -314,7 +329,7 @@ def ein_domain_conflicts(spark: SparkSession, root: str) -> DataFrame:
     kept = _kept_with_domain(spark, root)
     lk = load(spark, root, "company_lookup").select(
         F.col("domain").alias("__d"), F.col("company_ein").alias("lookup_ein"))
-    joined = kept.join(enrichment.sized_broadcast(lk), kept["domain"] == lk["__d"], "inner")
+    joined = kept.join(lk, kept["domain"] == lk["__d"], "inner")
     a, b = strip("company_ein"), strip("lookup_ein")
     return (joined.filter(F.col("company_ein").isNotNull() & F.col("lookup_ein").isNotNull()
                           & (a != "") & (b != "") & (a != b))
@@ -337,7 +352,7 @@ def company_enriched(spark: SparkSession, root: str) -> DataFrame:
         F.col("company_ein").isNotNull() & (F.col("company_ein") != ""))
     with_profile = enrichment.attach_profiles(lookup, load(spark, root, "enrichment_cache"),
                                               template_profile(spark, root))
-    people = distinct_counts(clean_roster(spark, root), "company_ein", "employee_id", "employees")
+    people = distinct_counts(employed_people(spark, root), "company_ein", "employee_id", "employees")
     exp = load(spark, root, "expected_headcount")
     out = with_profile.join(people, "company_ein", "left").join(exp, "company_ein", "left")
     return out.select("domain", "company_ein", "industry", "revenue", "headcount",
@@ -347,7 +362,7 @@ def company_enriched(spark: SparkSession, root: str) -> DataFrame:
 
 def monthly_headcount(spark: SparkSession, root: str) -> DataFrame:
     """Hires per company and month and the running headcount (nobody leaves)."""
-    clean = clean_roster(spark, root).filter(F.col("start_date").isNotNull())
+    clean = employed_people(spark, root).filter(F.col("start_date").isNotNull())
     rows = clean.select(F.struct("company_ein").alias("g"), "company_ein", "employee_id",
                         F.trunc("start_date", "month").alias("month"))
     hires = rows.groupBy("g", "month").agg(F.first("company_ein").alias("company_ein"),

@@ -73,27 +73,6 @@ SELECT line_no, person_id AS employee_id,
 FROM ({IMPUTED_SQL})
 """
 
-_GRADE = """
-SELECT COALESCE(o.company_ein, x.company_ein) AS company_name,
-       COALESCE(x.expected, 0) AS expected, COALESCE(o.observed, 0) AS observed,
-       CASE WHEN COALESCE(x.expected, 0) = 0 THEN NULL
-            ELSE ROUND(CAST(ABS(COALESCE(o.observed, 0) - x.expected) * 100 AS DECIMAL(38,6))
-                       / x.expected, 2)::DOUBLE END AS pct_diff,
-       CASE WHEN COALESCE(x.expected, 0) = 0 THEN 'Unknown'
-            WHEN ABS(COALESCE(o.observed, 0) - x.expected) * 5 < x.expected THEN 'Low'
-            WHEN ABS(COALESCE(o.observed, 0) - x.expected) * 2 < x.expected THEN 'Medium'
-            WHEN ABS(COALESCE(o.observed, 0) - x.expected) <= x.expected THEN 'High'
-            ELSE 'Critical' END AS severity
-FROM ({observed}) o FULL OUTER JOIN expected_headcount x ON o.company_ein = x.company_ein
-"""
-
-ROSTER_MISMATCH_SQL = _GRADE.format(observed="""
-    SELECT company_ein, COUNT(DISTINCT person_id) AS observed FROM employees GROUP BY company_ein""")
-
-ROSTER_MISMATCH_STAGED_SQL = _GRADE.format(observed=f"""
-    SELECT company_ein, COUNT(DISTINCT employee_id) AS observed
-    FROM ({CLEAN_EMPLOYEES_SQL}) GROUP BY company_ein""")
-
 INCREMENTAL_EMPLOYEES_SQL = f"""
 WITH e AS (
   SELECT person_id, full_name, title, email, company_ein,

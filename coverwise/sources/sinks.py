@@ -31,28 +31,22 @@ def write_csv(df: DataFrame, path: str, order_by: list[Column] | None = None,
         .csv(path))
 
 
-def cluster_for_partitions(df: DataFrame, partition_by: list[str], spread_by: str | None = None,
-                           files_per_partition: int = 8) -> DataFrame:
-    """Shuffle rows so each output partition is written by a few tasks.
+def cluster_for_partitions(df: DataFrame, partition_by: list[str]) -> DataFrame:
+    """Shuffle rows so each output partition is written by as few tasks as its size allows.
 
-    Without this every task writes a file into every partition it holds
-    (tasks x partitions small files).  Rows are hashed on the partition
-    columns plus a bucket of ``spread_by`` (when given), so a large partition
-    is still split over ``files_per_partition`` tasks.
+    Without this every task writes a file into every partition it holds.  The
+    hint lets adaptive execution split a large partition over many tasks.
     """
-    keys = [F.col(c) for c in partition_by]
-    if spread_by:
-        keys.append(F.pmod(F.xxhash64(spread_by), F.lit(files_per_partition)))
-    return df.repartition(*keys)
+    return df.hint("rebalance", *partition_by)
 
 
 def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None,
-                  mode: str = "overwrite", spread_by: str | None = None) -> None:
+                  mode: str = "overwrite") -> None:
     """Write Parquet; with ``partition_by`` only the partitions present are
     replaced, and rows are first clustered by partition (see
     :func:`cluster_for_partitions`)."""
     if partition_by:
-        df = cluster_for_partitions(df, partition_by, spread_by)
+        df = cluster_for_partitions(df, partition_by)
     writer = df.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by).option("partitionOverwriteMode", "dynamic")

@@ -56,7 +56,7 @@ def read_latest_or_empty(spark: SparkSession, root: str, schema: T.StructType) -
 
 
 def write_version(spark: SparkSession, root: str, df: DataFrame,
-                  partition_by: list[str] | None = None, spread_by: str | None = None) -> str:
+                  partition_by: list[str] | None = None) -> str:
     """Write ``df`` as the next version and return its path."""
     from coverwise.sources.sinks import cluster_for_partitions
 
@@ -64,7 +64,7 @@ def write_version(spark: SparkSession, root: str, df: DataFrame,
     nxt = (numbers[-1] + 1) if numbers else 1
     path = f"{root.rstrip('/')}/v{nxt:08d}"
     if partition_by:
-        df = cluster_for_partitions(df, partition_by, spread_by)
+        df = cluster_for_partitions(df, partition_by)
     writer = df.write.mode("error")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -77,6 +77,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    fs, hpath, _ = _fs(spark, path)
+    return fs.getFileStatus(hpath).isDirectory()
+
+
 def _segments(spark: SparkSession, root: str) -> list[str]:
     fs, hpath, jvm = _fs(spark, root)
     if not fs.exists(hpath):

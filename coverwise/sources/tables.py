@@ -7,7 +7,7 @@ and push filters into the Parquet scan.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -95,6 +95,27 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
 
 
+# How exports quote: a quote inside a value is doubled, and quoted values may
+# hold line breaks, so one file is read by one task.
+QUOTING = {"escape": '"', "multiLine": True}
+
+
+def typed(field: T.StructField, strict: bool) -> Column:
+    """The text column of ``field`` in its declared type.
+
+    A value that does not parse fails the query when ``strict``, else it is
+    null.  Dates must be written in full, as ``yyyy-MM-dd``.
+    """
+    text = F.col(f"`{field.name}`")
+    if isinstance(field.dataType, T.StringType):
+        return text
+    value = text.cast(field.dataType) if strict else text.try_cast(field.dataType)
+    if not isinstance(field.dataType, T.DateType):
+        return value
+    bad = F.raise_error(F.concat(F.lit(f"{field.name} is no yyyy-MM-dd date: "), text)) if strict else F.lit(None)
+    return F.when(text.isNull() | text.rlike(r"^\s*\d{4}-\d{2}-\d{2}\s*$"), value).otherwise(bad.cast("date"))
+
+
 def read_csv_typed(spark: SparkSession, path: str, schema: T.StructType,
                    sep: str = ",", strict: bool = True) -> DataFrame:
     """Read a CSV with a header, binding columns by trimmed name.
@@ -107,20 +128,13 @@ def read_csv_typed(spark: SparkSession, path: str, schema: T.StructType,
     raw = (spark.read.option("header", True).option("sep", sep)
            .option("ignoreLeadingWhiteSpace", False)
            .option("ignoreTrailingWhiteSpace", False)
-           .csv(path))
+           .options(**QUOTING).csv(path))
     raw = raw.toDF(*[c.strip() for c in raw.columns])
     present = set(raw.columns)
     cols = []
     for field in schema.fields:
         if field.name in present:
-            src = F.col(f"`{field.name}`")
-            if isinstance(field.dataType, T.StringType):
-                cols.append(src.alias(field.name))
-            elif strict:
-                cols.append(src.cast(field.dataType).alias(field.name))
-            else:
-                cols.append(F.expr(f"try_cast(`{field.name}` AS {field.dataType.simpleString()})")
-                            .alias(field.name))
+            cols.append(typed(field, strict).alias(field.name))
         else:
             cols.append(F.lit(None).cast(field.dataType).alias(field.name))
     declared = {f.name for f in schema.fields}
@@ -149,7 +163,7 @@ def read_csv_ordered(spark: SparkSession, path: str, schema: T.StructType, order
     tokens = NULL_TOKENS if null_tokens is None else null_tokens
     raw = (spark.read.option("header", True).option("sep", sep)
            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-           .csv(path))
+           .options(**QUOTING).csv(path))
     raw = raw.toDF(*[c.strip() for c in raw.columns])
     present = set(raw.columns)
     cols = []
@@ -159,10 +173,7 @@ def read_csv_ordered(spark: SparkSession, path: str, schema: T.StructType, order
         if field.name not in present:
             cols.append(F.lit(None).cast(field.dataType).alias(field.name))
             continue
-        src = F.col(f"`{field.name}`")
-        value = src if isinstance(field.dataType, T.StringType) else F.expr(
-            f"try_cast(`{field.name}` AS {field.dataType.simpleString()})")
-        cols.append(F.when(~src.isin(tokens), value).alias(field.name))
+        cols.append(F.when(~F.col(f"`{field.name}`").isin(tokens), typed(field, strict=False)).alias(field.name))
     rows = raw.select(*cols, F.col("_metadata.file_path").alias("__file"),
                       F.col("_metadata.file_block_start").alias("__block"),
                       F.monotonically_increasing_id().alias("__id"))
@@ -170,7 +181,7 @@ def read_csv_ordered(spark: SparkSession, path: str, schema: T.StructType, order
                                                    F.min("__id").alias("__first"))
     before = Window.orderBy("__file", "__block").rowsBetween(Window.unboundedPreceding, -1)
     splits = splits.withColumn("__offset", F.coalesce(F.sum("__n").over(before), F.lit(0)))
-    joined = rows.join(F.broadcast(splits.drop("__n")), ["__file", "__block"])
+    joined = rows.join(splits.drop("__n"), ["__file", "__block"])
     number = (F.col("__offset") + F.col("__id") - F.col("__first") + 1).cast("long")
     return joined.withColumn(order_col, number).drop("__file", "__block", "__id", "__first", "__offset")
 
@@ -178,7 +189,7 @@ def read_csv_ordered(spark: SparkSession, path: str, schema: T.StructType, order
 def read_csv_inferred(spark: SparkSession, path: str, sep: str = ",") -> DataFrame:
     """Read a CSV letting Spark infer the column types."""
     return (spark.read.option("header", True).option("sep", sep)
-            .option("inferSchema", True).csv(path))
+            .option("inferSchema", True).options(**QUOTING).csv(path))
 
 
 def read_json_lookup(spark: SparkSession, path: str, key: str = "domain",

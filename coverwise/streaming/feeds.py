@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -14,7 +12,7 @@ from coverwise.plans.claims import CLAIM_COLUMNS
 from coverwise.plans.roster import EMPLOYEE_COLUMNS, merge_employees
 from coverwise.session import work_dir
 from coverwise.sources import state
-from coverwise.sources.tables import CLAIMS, EMPLOYEES
+from coverwise.sources.tables import CLAIMS, EMPLOYEES, table_path
 
 DAILY_SCHEMA = T.StructType([
     T.StructField("company_ein", T.StringType()),
@@ -44,13 +42,16 @@ GROUP BY company_ein, service_date
 """
 
 
-def file_stream(spark: SparkSession, folder: str, schema: T.StructType, glob: str | None = None,
-                files_per_batch: int = 1) -> DataFrame:
-    """Stream the Parquet files of ``folder`` (optionally matching ``glob``)."""
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
-    return reader.parquet(folder)
+def file_stream(spark: SparkSession, path: str, schema: T.StructType, batch_bytes: int = 1 << 32) -> DataFrame:
+    """Stream the Parquet files of a table, ``batch_bytes`` of them at a time.
+
+    ``path`` is a folder of files or a single file.
+    """
+    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes)
+    if state.is_folder(spark, path):
+        return reader.parquet(path)
+    folder, _, name = path.rstrip("/").rpartition("/")
+    return reader.option("pathGlobFilter", name).parquet(folder)
 
 
 def _run(query) -> None:
@@ -76,27 +77,37 @@ def _overwrite_batch(df: DataFrame, path: str, batch_id: int, by_month: str | No
 
 # ---------------------------------------------------------------- claims
 
-def ingest_claims(stream: DataFrame, sink: str, checkpoint: str, delay: str = "1 day") -> None:
-    """Append distinct claim rows to a Parquet table.
+def ingest_claims(spark: SparkSession, stream: DataFrame, store: str, checkpoint: str) -> None:
+    """Add claim rows that are not stored yet to a Parquet table, in any order of arrival.
 
-    Copies of a delivery share ``ingested_at``, so duplicates are dropped on
-    all columns under a watermark on ``ingested_at``: state only holds the
-    last ``delay`` of arrivals.  The file sink commits each batch once.
+    Copies of a delivery share ``claim_id`` and ``ingested_at``.  Rows are
+    stored by month of arrival and batch, so a batch is only compared with the
+    months it touches, however late a copy comes, and a batch that is run again
+    replaces its own rows.
     """
-    timed = stream.withColumn("__arrival", F.col("ingested_at").cast("timestamp"))
-    deduped = (timed.withWatermark("__arrival", delay)
-               .dropDuplicates(CLAIM_COLUMNS + ["__arrival"]).drop("__arrival"))
-    q = (deduped.writeStream.format("parquet").option("checkpointLocation", checkpoint)
-         .outputMode("append").trigger(availableNow=True).start(sink))
-    _run(q)
+    keys = ["claim_id", "ingested_at"]
+    stored_schema = T.StructType(CLAIMS.fields + [T.StructField("month", T.DateType()), T.StructField("batch", T.LongType())])
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        fresh = batch.dropDuplicates(keys)
+        if state.exists(spark, store):
+            months = batch.agg(F.min(F.trunc("ingested_at", "month")).alias("first"), F.max(F.trunc("ingested_at", "month")).alias("last")).first()
+            stored = (spark.read.schema(stored_schema).parquet(store)
+                      .where((F.col("batch") != batch_id) & F.col("month").between(months["first"], months["last"])))
+            fresh = fresh.join(stored.select(*keys), keys, "left_anti").select(*CLAIM_COLUMNS)
+        _overwrite_batch(fresh, store, batch_id, by_month="ingested_at")
+
+    _run(stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+         .trigger(availableNow=True).start())
 
 
 def stream_claims_ingest(spark: SparkSession, root: str) -> DataFrame:
     """Restartable staged claims table fed by the claims stream."""
     base = work_dir(spark, "stream_claims_ingest")
-    ingest_claims(file_stream(spark, root, CLAIMS, "claims.parquet"), f"{base}/staged",
-                  f"{base}/checkpoint")
-    return spark.read.schema(CLAIMS).parquet(f"{base}/staged")
+    ingest_claims(spark, file_stream(spark, table_path(root, "claims"), CLAIMS), f"{base}/staged", f"{base}/checkpoint")
+    if not state.exists(spark, f"{base}/staged"):
+        return spark.createDataFrame([], CLAIMS)
+    return spark.read.schema(CLAIMS).parquet(f"{base}/staged").select(*CLAIM_COLUMNS)
 
 
 def counted_claims(stream: DataFrame, max_lag_days: int = 30) -> DataFrame:
@@ -126,8 +137,8 @@ def daily_from_partials(spark: SparkSession, store: str, first_day=None, last_da
     parts = spark.read.schema(schema).parquet(store)
     if first_day is not None:
         parts = parts.filter(
-            (F.col("month") >= F.trunc(F.lit(first_day), "month")) & (F.col("month") <= F.lit(last_day))
-            & F.col("service_date").between(F.lit(first_day), F.lit(last_day)))
+            (F.col("month") >= F.trunc(first_day, "month")) & (F.col("month") <= last_day)
+            & F.col("service_date").between(first_day, last_day))
     return parts.groupBy("company_ein", "service_date").agg(
         F.sum("claims").cast("long").alias("claims"),
         F.sum("total_amount").cast(rolling.MONEY).alias("total_amount"))
@@ -136,7 +147,7 @@ def daily_from_partials(spark: SparkSession, store: str, first_day=None, last_da
 def stream_daily_claim_cost(spark: SparkSession, root: str) -> DataFrame:
     """Streaming daily cost per company, claims more than 30 days late dropped."""
     base = work_dir(spark, "stream_daily_claim_cost")
-    stream = counted_claims(file_stream(spark, root, CLAIMS, "claims.parquet"))
+    stream = counted_claims(file_stream(spark, table_path(root, "claims"), CLAIMS))
     daily_partials(stream, f"{base}/partials", f"{base}/checkpoint")
     return daily_from_partials(spark, f"{base}/partials")
 
@@ -161,11 +172,10 @@ def maintain_spike_alerts(spark: SparkSession, stream: DataFrame, base: str) ->
                  .agg(F.min("service_date").alias("__lo"), F.max("service_date").alias("__hi")))
         # Two dates bound the days this batch can change; month partitions
         # outside them are skipped.
-        bounds = spans.agg(F.min("__lo").alias("lo"), F.max("__hi").alias("hi")).first()
-        if bounds is None or bounds["lo"] is None:
+        bounds = spans.agg((F.min(F.unix_date("__lo")) - reach).alias("lo"), (F.max(F.unix_date("__hi")) + reach).alias("hi")).first()
+        if bounds["lo"] is None:
             return
-        lo = bounds["lo"] - dt.timedelta(days=reach)
-        hi = bounds["hi"] + dt.timedelta(days=reach)
+        lo, hi = F.date_from_unix_date(F.lit(bounds["lo"])), F.date_from_unix_date(F.lit(bounds["hi"]))
         daily = daily_from_partials(spark, partials, lo, hi)
         near = daily.join(spans, daily["company_ein"].eqNullSafe(spans["__c"])
                           & daily["service_date"].between(F.date_sub("__lo", reach),
@@ -192,7 +202,7 @@ def maintain_spike_alerts(spark: SparkSession, stream: DataFrame, base: str) ->
 def stream_cost_spike_alerts(spark: SparkSession, root: str) -> DataFrame:
     """The spike alert table after the claims stream has been applied."""
     base = work_dir(spark, "stream_cost_spike_alerts")
-    maintain_spike_alerts(spark, file_stream(spark, root, CLAIMS, "claims.parquet"), base)
+    maintain_spike_alerts(spark, file_stream(spark, table_path(root, "claims"), CLAIMS), base)
     return state.read_latest_or_empty(spark, f"{base}/alerts", SPIKE_SCHEMA)
 
 
@@ -214,7 +224,7 @@ def apply_employee_upserts(spark: SparkSession, stream: DataFrame, base: str) ->
 def stream_employee_upserts(spark: SparkSession, root: str) -> DataFrame:
     """The current employee table after the roster stream has been applied."""
     base = work_dir(spark, "stream_employee_upserts")
-    apply_employee_upserts(spark, file_stream(spark, root, EMPLOYEES, "employees.parquet"), base)
+    apply_employee_upserts(spark, file_stream(spark, table_path(root, "employees"), EMPLOYEES), base)
     return state.read_latest_or_empty(spark, f"{base}/current", EMPLOYEES).select(*EMPLOYEE_COLUMNS)
 
 
@@ -245,7 +255,7 @@ def validate_roster_stream(spark: SparkSession, stream: DataFrame, base: str) ->
 def stream_employee_validation(spark: SparkSession, root: str) -> DataFrame:
     """Validation outcome per distinct roster line after the stream ran."""
     base = work_dir(spark, "stream_employee_validation")
-    validate_roster_stream(spark, file_stream(spark, root, EMPLOYEES, "employees.parquet"), base)
+    validate_roster_stream(spark, file_stream(spark, table_path(root, "employees"), EMPLOYEES), base)
     cols = ["line_no", "person_id", "valid", "error_reason"]
     out = spark.createDataFrame([], ROUTED_SCHEMA).select(*cols)
     for path in (f"{base}/staged", f"{base}/quarantine"):

@@ -60,14 +60,14 @@ def test_inferred_csv(spark, tmp_dir):
 
 def test_json_lookup_and_record(spark, tmp_dir):
     lk = os.path.join(tmp_dir, "lookup.json")
-    write_text(lk, [json.dumps({"acme.example": "11-1111111", "beta.example": "22-2222222"})])
+    write_text(lk, [json.dumps({"oakmill.example": "71-4028813", "tidewell.example": "38-9005216"})])
     got = {r["domain"]: r["company_ein"] for r in tables.read_json_lookup(spark, lk).collect()}
-    assert got == {"acme.example": "11-1111111", "beta.example": "22-2222222"}
+    assert got == {"oakmill.example": "71-4028813", "tidewell.example": "38-9005216"}
     rec = os.path.join(tmp_dir, "profile.json")
     write_text(rec, [json.dumps({"endpoint": "/p", "sample_response": {
-        "industry": "Technology", "revenue": "100M", "headcount": "500"}}, indent=2)])
+        "industry": "Forestry", "revenue": "42M", "headcount": "187"}}, indent=2)])
     row = tables.read_json_record(spark, rec).first()
-    assert (row["industry"], row["revenue"], row["headcount"]) == ("Technology", "100M", "500")
+    assert (row["industry"], row["revenue"], row["headcount"]) == ("Forestry", "42M", "187")
 
 
 def test_csv_sink_keeps_spaces_and_order(spark, tmp_dir):
@@ -107,3 +107,32 @@ def test_gap_report_fails_on_a_bad_date(spark, tmp_dir):
                       "1,Medical,A,2022-01-01,2022-01-31", "1,Medical,B,2022-02-30,2022-03-31"])
     with pytest.raises(Exception):
         reports.coverage_gaps_from_csv(spark, path).collect()
+
+
+def test_quoted_values_survive_a_round_trip(spark, tmp_dir):
+    values = ['A "B", Inc', "two\nlines", "back\\slash", '"', "a,b", " x "]
+    out = os.path.join(tmp_dir, "quoted")
+    sinks.write_csv(spark.createDataFrame([(i, v, dt.date(2022, 1, 5)) for i, v in enumerate(values)], SCHEMA), out)
+    ordered = tables.read_csv_ordered(spark, out, T.StructType(SCHEMA.fields + [T.StructField("line_no", T.LongType())]))
+    for back in (tables.read_csv_typed(spark, out, SCHEMA), ordered):
+        assert {r.person_id: (r.full_name, r.start) for r in back.collect()} == {i: (v, dt.date(2022, 1, 5)) for i, v in enumerate(values)}
+
+
+def test_partial_dates_are_no_dates(spark, tmp_dir):
+    path = os.path.join(tmp_dir, "part.csv")
+    write_text(path, ["person_id,full_name,start", "1,Ann,2022-03"])
+    with pytest.raises(Exception, match="no yyyy-MM-dd date"):
+        tables.read_csv_typed(spark, path, SCHEMA).collect()
+    assert tables.read_csv_typed(spark, path, SCHEMA, strict=False).first()["start"] is None
+
+
+def test_a_large_partition_is_written_by_several_tasks(spark, tmp_dir):
+    size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(size)
+    spark.conf.set(size, "64k")
+    try:
+        rows = spark.range(0, 100_000, 1, 8).selectExpr("id", "uuid() AS v", "1 AS month")
+        sinks.write_parquet(rows, f"{tmp_dir}/months", partition_by=["month"])
+    finally:
+        spark.conf.set(size, before)
+    assert len([f for f in os.listdir(f"{tmp_dir}/months/month=1") if f.endswith(".parquet")]) > 3
