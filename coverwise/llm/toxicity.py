@@ -108,8 +108,8 @@ def _fit(rows: np.ndarray, labels: np.ndarray, changes: np.ndarray, fairness: fl
     importance = np.where(labels == 1, 0.5 / max(labels.sum(), 1), 0.5 / max((labels == 0).sum(), 1))
     weights, first, second = (np.zeros(rows.shape[1] + 1) for _ in range(3))
     for step in range(1, STEPS + 1):
-        error = importance * (1 / (1 + np.exp(-np.clip(rows @ weights[:-1] + weights[-1], -500, 500))) - labels)
-        slope = np.append(error @ rows + DECAY * weights[:-1], error.sum())
+        error = importance * (1 / (1 + np.exp(-np.clip(rows @ weights[:-1].astype(rows.dtype) + weights[-1], -500, 500))) - labels)
+        slope = np.append(error.astype(rows.dtype) @ rows + DECAY * weights[:-1], error.sum())
         if len(changes):
             slope[:-1] += 2 * fairness / len(changes) * ((changes @ weights[:-1]) @ changes)
         first, second = 0.9 * first + 0.1 * slope, 0.99 * second + 0.01 * slope ** 2
