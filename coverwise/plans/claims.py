@@ -339,19 +339,22 @@ def with_service_month(df: DataFrame) -> DataFrame:
     return df.withColumn("service_month", F.trunc("service_date", "month"))
 
 
-def upsert_claims(spark: SparkSession, root: str) -> DataFrame:
-    """Merge the claims feed into a stored current table partitioned by service month."""
-    store = f"{work_dir(spark, 'upsert_claims')}/current"
+def run_upsert_claims(spark: SparkSession, claims: DataFrame, state_root: str) -> DataFrame:
+    """Merge claim rows into the current table stored below ``state_root``,
+    partitioned by service month; return that table."""
+    store = f"{state_root}/current"
     schema = T.StructType(CLAIMS.fields + [T.StructField("service_month", T.DateType())])
     current = state.read_latest(spark, store, schema)
-    if current is not None:
-        current = current.drop("service_month")
-    merged = with_service_month(merge_claims(current, load(spark, root, "claims")))
-    path = state.write_version(spark, store, merged, partition_by=["service_month"])
-    schema = T.StructType(CLAIMS.fields + [T.StructField("service_month", T.DateType())])
+    merged = merge_claims(None if current is None else current.drop("service_month"), claims)
+    path = state.write_version(spark, store, with_service_month(merged), partition_by=["service_month"])
     return spark.read.schema(schema).parquet(path).select(*CLAIM_COLUMNS)
 
 
+def upsert_claims(spark: SparkSession, root: str) -> DataFrame:
+    """Merge the claims feed into a stored current table partitioned by service month."""
+    return run_upsert_claims(spark, load(spark, root, "claims"), work_dir(spark, "upsert_claims"))
+
+
 def claims_mark(marks: DataFrame) -> str | None:
     """The stored claims mark as text, or None."""
     rows = marks.filter(F.col("source") == "claims").select("last_ts").take(2)

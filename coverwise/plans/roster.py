@@ -403,12 +403,16 @@ def merge_employees(current: DataFrame | None, batch: DataFrame) -> DataFrame:
                                  ["updated_at", "line_no"])
 
 
+def run_upsert_employees(spark: SparkSession, employees: DataFrame, state_root: str) -> DataFrame:
+    """Merge roster rows into the current table stored below ``state_root``; return that table."""
+    store = f"{state_root}/current"
+    merged = merge_employees(state.read_latest(spark, store, EMPLOYEES), employees)
+    return spark.read.schema(EMPLOYEES).parquet(state.write_version(spark, store, merged))
+
+
 def upsert_employees(spark: SparkSession, root: str) -> DataFrame:
     """Merge the roster feed into a stored current table, one row per person."""
-    store = f"{work_dir(spark, 'upsert_employees')}/current"
-    current = state.read_latest(spark, store, EMPLOYEES)
-    merged = merge_employees(current, load(spark, root, "employees"))
-    return spark.read.schema(EMPLOYEES).parquet(state.write_version(spark, store, merged))
+    return run_upsert_employees(spark, load(spark, root, "employees"), work_dir(spark, "upsert_employees"))
 
 
 def merge_versions(stored: DataFrame | None, batch: DataFrame) -> DataFrame:
@@ -447,15 +451,18 @@ def merge_history(stored_history: DataFrame | None, stored_versions: DataFrame |
     return versions, untouched.select(*HISTORY_COLUMNS).unionByName(history_of(touched))
 
 
+def run_employee_history(spark: SparkSession, employees: DataFrame, state_root: str) -> DataFrame:
+    """Add roster rows to the person history stored below ``state_root``; return the history."""
+    stored_history = state.read_latest(spark, f"{state_root}/history", HISTORY_SCHEMA)
+    stored_versions = state.read_latest(spark, f"{state_root}/versions", EMPLOYEES)
+    versions, history = merge_history(stored_history, stored_versions, employees)
+    state.write_version(spark, f"{state_root}/versions", versions)
+    return spark.read.schema(HISTORY_SCHEMA).parquet(state.write_version(spark, f"{state_root}/history", history))
+
+
 def employee_history(spark: SparkSession, root: str) -> DataFrame:
     """Versioned history of each person with validity ranges."""
-    base = work_dir(spark, "employee_history")
-    stored_h = state.read_latest(spark, f"{base}/history", HISTORY_SCHEMA)
-    stored_v = state.read_latest(spark, f"{base}/versions", EMPLOYEES)
-    versions, history = merge_history(stored_h, stored_v, load(spark, root, "employees"))
-    state.write_version(spark, f"{base}/versions", versions)
-    return spark.read.schema(HISTORY_SCHEMA).parquet(
-        state.write_version(spark, f"{base}/history", history))
+    return run_employee_history(spark, load(spark, root, "employees"), work_dir(spark, "employee_history"))
 
 
 def company_identity_groups(spark: SparkSession, root: str) -> DataFrame:

@@ -214,3 +214,30 @@ def test_template_change_keeps_stored_profiles(spark, small_root, tmp_dir):
               roster.refreshed_cache(spark, changed_root, kept, state_root).collect()}
     assert second == first
     assert "Changed" not in set(second.values())
+
+
+def test_two_merges_equal_one(spark, small_root, tmp_dir):
+    """Batches merged one after the other into one folder give what one merge of all rows gives."""
+    from coverwise.plans import claims as claim_jobs
+    from coverwise.plans import roster as roster_jobs
+
+    for job, table, key in ((claim_jobs.run_upsert_claims, "claims", "claim_id"), (roster_jobs.run_upsert_employees, "employees", "line_no"),
+                            (roster_jobs.run_employee_history, "employees", "line_no")):
+        rows = spark.read.parquet(f"{small_root}/{table}.parquet")
+        late = f"xxhash64({key}) % 3 = 0"
+        name = f"{tmp_dir}/{job.__name__}"
+        job(spark, rows.where(f"NOT ({late})"), f"{name}-parts")
+        got, want = job(spark, rows.where(late), f"{name}-parts"), job(spark, rows, f"{name}-whole")
+        assert got.count() == want.count() > 0, job.__name__
+        assert got.exceptAll(want).count() == 0, job.__name__
+
+
+def test_validated_and_quarantined_lines_are_all_lines(spark, small_root, tmp_dir):
+    from coverwise.plans import claims as claim_jobs
+    from coverwise.plans import reports as report_jobs
+
+    staged = report_jobs.stage_claims(spark, small_root)
+    passing, quarantined = claim_jobs.write_validated_claims(staged, tmp_dir)
+    keys = ["claim_id", "ingested_at"]
+    lines = spark.read.parquet(passing).select(*keys).unionByName(spark.read.parquet(quarantined).select(*keys).distinct())
+    assert lines.count() == staged.count() and lines.exceptAll(staged.select(*keys)).count() == 0
