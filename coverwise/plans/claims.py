@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 
 from coverwise.functions.text import CLAIM_TYPES, in_vocabulary, normalized_type, strip
 from coverwise.operators import rolling, versions
-from coverwise.operators.validation import broken_rules, split_by_rules
+from coverwise.operators.validation import split_by_rules
 from coverwise.plans.common import load
 from coverwise.plans.reports import stage_claims
 from coverwise.session import work_dir
@@ -47,9 +47,10 @@ def claim_rules() -> dict:
 
 
 def validate_claims(spark: SparkSession, root: str) -> DataFrame:
-    """One row per staged claim line and broken rule."""
-    return broken_rules(stage_claims(spark, root), claim_rules()).select(
-        "claim_id", "ingested_at", "rule")
+    """Write the staged claim lines that pass and those in quarantine; one row per
+    quarantined line and broken rule."""
+    _, quarantine = write_validated_claims(stage_claims(spark, root), work_dir(spark, "validate_claims"))
+    return spark.read.parquet(quarantine).select("claim_id", "ingested_at", "rule")
 
 
 def write_validated_claims(staged: DataFrame, out_dir: str) -> tuple[str, str]:

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 
 from coverwise.functions.text import PLAN_TYPES, carrier_norm, in_vocabulary, strip
 from coverwise.operators import intervals
-from coverwise.operators.validation import broken_rules, split_by_rules
+from coverwise.operators.validation import split_by_rules
 from coverwise.plans.common import load
 from coverwise.plans.reports import stage_claims, stage_plans
+from coverwise.session import work_dir
 from coverwise.sources.sinks import write_parquet
 
 # Calendar of the four claim years used by the coverage summary.
@@ -33,8 +34,10 @@ def plan_rules() -> dict:
 
 
 def validate_plan_intervals(spark: SparkSession, root: str) -> DataFrame:
-    """One row per staged plan and broken rule, with the plan as stored."""
-    return broken_rules(stage_plans(spark, root), plan_rules())
+    """Write the staged plans that pass and those in quarantine; one row per
+    quarantined plan and broken rule, with the plan as stored."""
+    _, quarantine = write_validated_plans(stage_plans(spark, root), work_dir(spark, "validate_plan_intervals"))
+    return spark.read.parquet(quarantine)
 
 
 def write_validated_plans(staged: DataFrame, out_dir: str) -> tuple[str, str]:
