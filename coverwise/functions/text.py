@@ -18,6 +18,9 @@ WHITESPACE_CLASS = (r"[\t\n\x0B\f\r\x1C-\x1F \x85\xA0\u1680\u2000-\u200A"
 # a '.' that is neither the first nor the last character before any next '@'.
 EMAIL_PATTERN = r"^[^@]+@[^@]+\.[^@]+"
 
+# Stricter rule: the whole email holds one '@' only.
+ONE_AT_PATTERN = r"^[^@]+@[^@]+\.[^@]+\z"
+
 # Benefit vocabularies, compared stripped and ignoring case.
 CLAIM_TYPES = ("Medical", "Pharmacy", "Dental", "Vision", "Behavioral")
 PLAN_TYPES = ("Medical", "Dental", "Vision", "Life", "Disability")
@@ -45,9 +48,9 @@ def stripped_or_null(x) -> Column:
     return F.when(s != "", s)
 
 
-def email_valid(x) -> Column:
-    """True when the stripped email passes :data:`EMAIL_PATTERN`; never null."""
-    return F.coalesce(strip(x).rlike(EMAIL_PATTERN), F.lit(False))
+def email_valid(x, pattern: str = EMAIL_PATTERN) -> Column:
+    """True when ``pattern`` is found in the stripped email, ignoring case; never null."""
+    return F.coalesce(strip(x).rlike(f"(?i){pattern}"), F.lit(False))
 
 
 def email_domain(x) -> Column:

@@ -72,16 +72,17 @@ def resolve_with_retry(keys: DataFrame, resolver: Callable[[str], dict], key: st
     ``first_wait`` seconds and doubling the wait each time; the last failure
     fails the task and so the run.  Keys are spread over ``partitions`` tasks, as
     calls wait for the service.  Spark may rerun a task, so resolvers must
-    be safe to call twice for the same key.
+    be safe to call twice for the same key.  Column ``tries`` counts the calls.
     """
     schema = T.StructType([T.StructField(key, T.StringType())] +
-                          [T.StructField(f, T.StringType()) for f in PROFILE_FIELDS])
+                          [T.StructField(f, T.StringType()) for f in PROFILE_FIELDS] +
+                          [T.StructField("tries", T.IntegerType())])
 
-    def call(k: str) -> dict:
+    def call(k: str) -> tuple[dict, int]:
         wait = first_wait
         for attempt in range(1, tries + 1):
             try:
-                return resolver(k)
+                return resolver(k) or {}, attempt
             except Exception:
                 if attempt == tries:
                     raise
@@ -93,10 +94,10 @@ def resolve_with_retry(keys: DataFrame, resolver: Callable[[str], dict], key: st
         for pdf in batches:
             rows = []
             for k in pdf[key]:
-                prof = call(k) or {}
-                rows.append({key: k, **{f: (None if prof.get(f) is None else str(prof.get(f)))
+                prof, calls = call(k)
+                rows.append({key: k, "tries": calls, **{f: (None if prof.get(f) is None else str(prof.get(f)))
                                         for f in PROFILE_FIELDS}})
-            yield pd.DataFrame(rows, columns=[key] + PROFILE_FIELDS)
+            yield pd.DataFrame(rows, columns=schema.names)
 
     resolved = keys.select(key).repartition(partitions, key).mapInPandas(run, schema)
     return resolved.withColumn("cached_at", F.localtimestamp())

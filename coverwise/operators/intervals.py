@@ -84,14 +84,17 @@ def coverage_gaps(plans: DataFrame, group_cols=("company_ein", "plan_type"),
 
 
 def merge_intervals(intervals: DataFrame, group_cols=("company_ein", "plan_type"),
-                    boundary: str = "previous") -> DataFrame:
+                    boundary: str = "previous", max_step: int = 1) -> DataFrame:
     """Stitch overlapping or touching intervals into islands per group.
 
+    An interval joins the island before it when it starts at most ``max_step``
+    days after that island's end; 1 allows no uncovered day between them.
+
     Input rows need non-null ``start_date`` and ``end_date``.  With
     ``boundary="previous"`` a row opens a new island when its start is more
-    than one day after the end of the row just before it (start, end order);
-    with ``"running_max"`` when it is more than one day after the greatest
-    end of all earlier rows, which gives the maximal covered runs.
+    than ``max_step`` days after the end of the row just before it (start, end
+    order); with ``"running_max"`` when it is that long after the greatest end
+    of all earlier rows, which gives the maximal covered runs.
     """
     groups = list(group_cols)
     chunk = interval_chunk(F.col("start_date"), F.col("end_date"))
@@ -107,7 +110,7 @@ def merge_intervals(intervals: DataFrame, group_cols=("company_ein", "plan_type"
     else:
         raise ValueError(f"unknown boundary {boundary!r}")
     flagged = scanned.withColumn(
-        "__new", F.when(before.isNull() | (F.datediff("start_date", before) > 1), 1).otherwise(0))
+        "__new", F.when(before.isNull() | (F.datediff("start_date", before) > max_step), 1).otherwise(0))
     numbered = exclusive_prefix(flagged, groups, order, chunk,
                                 {"__island": (F.col("__new").cast("long"), "sum")})
     numbered = numbered.withColumn("__island", F.coalesce("__island", F.lit(0)) + F.col("__new"))
@@ -179,6 +182,24 @@ def uncovered(points: DataFrame, point_keys: list[Column], day: Column,
     return out.drop("__day", "__pyear", *[f"__p{i}" for i in range(n)])
 
 
+def latest_cover(days: DataFrame, plans: DataFrame, keys: list[str], cap_year: int = 2200) -> DataFrame:
+    """``days`` that an interval of the same ``keys`` covers, with that interval's ``carrier``.
+
+    Of several covering intervals the one with the latest start counts, then
+    the latest end (open ends are latest), then the first carrier, null last.
+    ``days`` holds one row per key and ``day``.  Intervals are bucketed by year,
+    so a day meets only those alive in its own year.
+    """
+    last = F.coalesce("end_date", F.to_date(F.lit(OPEN_END)))
+    spans = (plans.where(F.col("start_date") <= last).groupBy(*keys, "start_date", "end_date")
+             .agg(F.min("carrier").alias("carrier"))
+             .withColumn("year", _year_buckets(F.col("start_date"), F.col("end_date"), cap_year)))
+    probes = days.withColumn("year", F.least(F.year("day"), F.lit(cap_year)))
+    pairs = probes.join(spans, [*keys, "year"]).where((F.col("start_date") <= F.col("day")) & (F.col("day") <= last))
+    order = F.struct("start_date", F.col("end_date").isNull(), "end_date")
+    return pairs.groupBy(*days.columns).agg(F.max_by("carrier", order).alias("carrier"))
+
+
 def overlapping_pairs(plans: DataFrame, carrier: Column) -> DataFrame:
     """Unordered pairs of rows with equal ``company_ein`` and ``plan_type``,
     different non-null ``carrier`` values and at least one shared day.
@@ -226,5 +247,5 @@ def consecutive_changes(plans: DataFrame, carrier: Column,
             .select(*groups, prev.alias("from_carrier"), F.col("__carrier").alias("to_carrier")))
 
 
-__all__ = ["coverage_gaps", "merge_intervals", "covered_days", "uncovered",
+__all__ = ["coverage_gaps", "merge_intervals", "covered_days", "uncovered", "latest_cover",
            "overlapping_pairs", "consecutive_changes", "GAP_COLUMNS"]

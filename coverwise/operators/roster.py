@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coverwise.functions.text import (bad_email_reason, coerce_iso_date, email_domain,
+from coverwise.functions.text import (EMAIL_PATTERN, bad_email_reason, coerce_iso_date, email_domain,
                                       email_valid, with_notes_map)
 from coverwise.operators.cleaning import drop_repeats_keep_first, forward_fill
 from coverwise.operators.enrichment import attach_profiles, impute_from_lookup
@@ -38,9 +38,9 @@ def staged_roster(employees: DataFrame) -> DataFrame:
     return drop_repeats_keep_first(coerce_start_dates(employees), "line_no")
 
 
-def split_emails(staged: DataFrame) -> tuple[DataFrame, DataFrame]:
+def split_emails(staged: DataFrame, pattern: str = EMAIL_PATTERN) -> tuple[DataFrame, DataFrame]:
     """Step 3: ``(kept, rejected)`` by the email rule."""
-    ok = email_valid("email")
+    ok = email_valid("email", pattern)
     return staged.filter(ok), staged.filter(~ok)
 
 

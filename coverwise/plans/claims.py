@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -183,6 +183,46 @@ def top_cost_companies(spark: SparkSession, root: str, k: int = 10, buckets: int
                          "total_amount")
 
 
+def expected_claim_cost(spark: SparkSession, root: str, first_month: str = "2021-01", last_month: str = "2024-12") -> DataFrame:
+    """What each service month will finally cost, from how earlier months grew after they ended.
+
+    ``known_amount`` counts the latest version of each claim that arrived by the
+    end of ``last_month``.  ``growth`` multiplies the average growth of earlier
+    months over each later month of waiting; ``expected_amount`` is their product.
+    """
+    def number(day: Column) -> Column:
+        return (F.year(day) - int(first_month[:4])) * 12 + F.month(day) - int(first_month[5:])
+
+    first = F.to_date(F.lit(f"{first_month}-01"))
+    last = (int(last_month[:4]) - int(first_month[:4])) * 12 + int(last_month[5:]) - int(first_month[5:])
+    # The last version of a claim in each month it arrived; it counts until the claim's next one.
+    versions_ = (load(spark, root, "claims").groupBy("claim_id", number(F.col("ingested_at")).alias("arrived"))
+                 .agg(F.max_by("service_date", "ingested_at").alias("service_date"), F.max_by("amount", "ingested_at").alias("amount"))
+                 .where(F.col("arrived") <= last)
+                 .withColumn("replaced", F.lead("arrived").over(Window.partitionBy("claim_id").orderBy("arrived"))))
+    changes = (versions_.withColumn("month", number(F.col("service_date"))).where(F.col("month").between(0, last))
+               .select("month", F.inline(F.array(F.struct(F.col("arrived").alias("at"), "amount"),
+                                                 F.struct(F.col("replaced").alias("at"), (-F.col("amount")).alias("amount")))))
+               .where("at IS NOT NULL").groupBy("month", F.greatest(F.col("at") - F.col("month"), F.lit(0)).alias("age"))
+               .agg(F.sum("amount").alias("change")))
+    # From here on there is one row per service month and month of waiting.
+    ages = spark.range(last + 1).select(F.col("id").cast("int").alias("month")).withColumn(
+        "age", F.explode(F.sequence(F.lit(0), last - F.col("month"))))
+    waiting = Window.partitionBy("month").orderBy("age")
+    known = ages.join(changes, ["month", "age"], "left").select(
+        "month", "age", F.coalesce(F.sum("change").over(waiting), F.lit(0)).cast(MONEY).alias("known"))
+    steps = known.withColumn("later", F.lead("known").over(waiting))
+    before, after = F.sum(F.when(F.col("later").isNotNull(), F.col("known"))), F.sum("later")
+    factors = steps.groupBy("age").agg(
+        F.when(before > 0, after.cast("double") / before.cast("double")).otherwise(1.0).alias("factor"))
+    growth = factors.where(F.col("age") < last).select("age", F.product("factor").over(
+        Window.orderBy(F.desc("age"))).alias("growth"))
+    now = known.where(F.col("age") == last - F.col("month")).join(growth, "age", "left")
+    known_amount, grown = F.col("known"), F.coalesce("growth", F.lit(1.0))
+    return now.select(F.add_months(first, F.col("month")).alias("service_month"), known_amount.alias("known_amount"),
+                      grown.alias("growth"), (known_amount.cast("double") * grown).alias("expected_amount"))
+
+
 def claim_cost_anomalies(spark: SparkSession, root: str, history_days: int = 180,
                          min_days: int = 20, z_threshold: float = 4.0) -> DataFrame:
     """Unusual company cost days against a baseline learned from each company's

@@ -3,10 +3,10 @@ coverage tests of claims and hires."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coverwise.functions.text import PLAN_TYPES, carrier_norm, in_vocabulary, strip
+from coverwise.functions.text import PLAN_TYPES, carrier_norm, in_vocabulary, normalized_type, strip
 from coverwise.operators import intervals
 from coverwise.operators.validation import split_by_rules
 from coverwise.plans.common import load
@@ -83,19 +83,67 @@ def _plan_type_key(c: str = "plan_type"):
     return F.lower(strip(c))
 
 
-def claims_without_coverage(spark: SparkSession, root: str) -> DataFrame:
-    """Staged claim lines served on a day their company held no matching plan."""
-    claims = stage_claims(spark, root).filter(
+def _coverable_claims(spark: SparkSession, root: str) -> DataFrame:
+    """Staged claim lines with an employer, a service day and a type."""
+    return stage_claims(spark, root).filter(
         F.col("company_ein").isNotNull() & F.col("service_date").isNotNull()
         & F.col("claim_type").isNotNull())
+
+
+def _needed_plan_type() -> Column:
+    """The plan type, in lower case, that pays for a claim line."""
     ctype = F.lower(strip("claim_type"))
-    needed = F.when(ctype.isin(list(MEDICAL_CLAIM_TYPES)), F.lit("medical")).otherwise(ctype)
+    return F.when(ctype.isin(list(MEDICAL_CLAIM_TYPES)), F.lit("medical")).otherwise(ctype)
+
+
+def claims_without_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Staged claim lines served on a day their company held no matching plan."""
+    claims, needed = _coverable_claims(spark, root), _needed_plan_type()
     plans = load(spark, root, "plans").filter(F.col("company_ein").isNotNull())
     out = intervals.uncovered(claims, [strip("company_ein"), needed], F.col("service_date"),
                               plans, [strip("company_ein"), _plan_type_key()])
     return out.select("claim_id", "ingested_at", "company_ein", "service_date", "claim_type")
 
 
+def claims_by_plan_carrier(spark: SparkSession, root: str) -> DataFrame:
+    """Claims and cost per employer and the carrier whose plan covered the service day.
+
+    Claims are added up per employer, plan type and day before they meet the
+    plans, so the join does not grow with an employer's claims.
+    """
+    days = (_coverable_claims(spark, root)
+            .groupBy(strip("company_ein").alias("ein"), _needed_plan_type().alias("type"), F.col("service_date").alias("day"))
+            .agg(F.count("*").alias("claims"), F.sum("amount").alias("amount")))
+    plans = load(spark, root, "plans").select(
+        strip("company_ein").alias("ein"), _plan_type_key().alias("type"), "start_date", "end_date",
+        carrier_norm("carrier_name").alias("carrier"))
+    covered = intervals.latest_cover(days, plans, ["ein", "type"])
+    return covered.groupBy(F.col("ein").alias("company_ein"), "carrier").agg(
+        F.sum("claims").alias("claims"), F.sum("amount").cast("decimal(28,2)").alias("total_amount"))
+
+
+def coverage_ending_soon(spark: SparkSession, root: str, as_of: str = "2024-12-31", days: int = 90) -> DataFrame:
+    """Employers whose coverage of a plan type ends within ``days`` days after ``as_of``.
+
+    Breaks of up to seven days do not end a run of coverage.  ``next_start`` tells
+    when coverage resumes, null if no plan follows.
+    """
+    today, ein = F.to_date(F.lit(as_of)), strip("company_ein")
+    plans = (load(spark, root, "plans").where((ein != "") & F.col("start_date").isNotNull())
+             .select(ein.alias("company_ein"), normalized_type("plan_type").alias("plan_type"), "start_date",
+                     F.coalesce("end_date", F.to_date(F.lit(intervals.OPEN_END))).alias("end_date"),
+                     carrier_norm("carrier_name").alias("carrier"))
+             .where("start_date <= end_date"))
+    group = ["company_ein", "plan_type"]
+    runs = intervals.merge_intervals(plans.drop("carrier"), group, boundary="running_max", max_step=7)
+    begun = F.col("start_date") <= today
+    ending = (runs.groupBy(*group).agg(F.max(F.when(begun, F.col("end_date"))).alias("last_day"),
+                                       F.min(F.when(~begun, F.col("start_date"))).alias("next_start"))
+              .where(F.col("last_day").between(today, F.date_add(today, days))))
+    carriers = plans.groupBy(*group, F.col("end_date").alias("last_day")).agg(F.min("carrier").alias("carrier"))
+    return ending.join(carriers, [*group, "last_day"]).select(*group, "last_day", "carrier", "next_start")
+
+
 def hires_without_medical(spark: SparkSession, root: str) -> DataFrame:
     """Clean roster rows whose employer had no medical plan on their start date."""
     from coverwise.plans.roster import employed_people

@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from coverwise.plans import reports, roster_sql
 from coverwise.plans.roster import roster_mismatch, run_clean_employees
 from coverwise.session import work_dir
+from coverwise.sources.sinks import write_parquet
+from coverwise.sources.tables import NULL_TOKENS, SCHEMAS, read_csv_typed, read_json_lookup, table_path, without_tokens
 
 # Row counts of the five outputs, from the statements of each output.
 BENEFITS_NIGHTLY_RUN_SQL = f"""
@@ -20,8 +22,8 @@ UNION ALL SELECT 'validation_errors', COUNT(*) FROM ({roster_sql.EMPLOYEE_VALIDA
 OUTPUTS = ["sql_gaps", "sql_spikes", "sql_roster", "clean_data", "validation_errors"]
 
 
-def run_nightly(spark: SparkSession, root: str, out_dir: str, state_root: str,
-                resolver=None) -> dict[str, int]:
+def run_nightly(spark: SparkSession, root: str | dict[str, str], out_dir: str, state_root: str,
+                resolver=None, null_tokens: list[str] | None = None) -> dict[str, int]:
     """Build and write all five outputs, then update stored state.
 
     The reports read the raw tables.  Each output's row count is observed
@@ -29,7 +31,8 @@ def run_nightly(spark: SparkSession, root: str, out_dir: str, state_root: str,
     raises and fails the whole run.  New profiles are written as a pending
     cache segment that the clean roster joins to, and join the stored cache,
     followed by the employees load mark, only after all five outputs are
-    written; a rerun after a stop gives the same outputs and state.
+    written; a rerun after a stop gives the same outputs and state.  The roster
+    cleaning takes texts in ``null_tokens`` as missing.
     """
     obs = {name: Observation(name) for name in OUTPUTS}
     reports.write_report(reports.coverage_gaps(spark, root), f"{out_dir}/sql_gaps",
@@ -41,10 +44,38 @@ def run_nightly(spark: SparkSession, root: str, out_dir: str, state_root: str,
     run_clean_employees(spark, root, out_dir, state_root, resolver=resolver,
                         observe={"clean_data": obs["clean_data"],
                                  "validation_errors": obs["validation_errors"]},
-                        state_after_outputs=True)
+                        state_after_outputs=True, null_tokens=null_tokens)
     return {name: int(obs[name].get.get("rows", 0)) for name in OUTPUTS}
 
 
+def stage_delivery(spark: SparkSession, files: str, staged: str) -> None:
+    """Write the tables delivered as CSV and JSON files in ``files`` as typed Parquet in ``staged``.
+
+    An empty field is null.  A missing file, or a number or date that does not
+    parse, fails the run.
+    """
+    for name in ("employees", "plans", "claims"):
+        rows = read_csv_typed(spark, f"{files}/{name}.csv", SCHEMAS[name]).select(*SCHEMAS[name].names)
+        write_parquet(without_tokens(rows, [""]), table_path(staged, name))
+    write_parquet(read_json_lookup(spark, f"{files}/company_lookup.json"), table_path(staged, "company_lookup"))
+    template = spark.read.schema(SCHEMAS["enrichment_template"]).option("multiLine", True).json(f"{files}/enrichment_template.json")
+    write_parquet(template, table_path(staged, "enrichment_template"))
+
+
+def run_from_files(spark: SparkSession, files: str, root: str, out_dir: str, state_root: str, resolver=None) -> dict[str, int]:
+    """The nightly run over delivered files; tables that are not delivered come from ``root``.
+
+    ``files`` holds ``employees.csv``, ``plans.csv``, ``claims.csv``,
+    ``company_lookup.json`` and ``enrichment_template.json``.  They are parsed once,
+    and the reports and the roster cleaning read the typed copies.
+    """
+    staged = work_dir(spark, "delivery")
+    stage_delivery(spark, files, staged)
+    delivered = ("employees", "plans", "claims", "company_lookup", "enrichment_template")
+    folders = {name: staged if name in delivered else root for name in SCHEMAS}
+    return run_nightly(spark, folders, out_dir, state_root, resolver, NULL_TOKENS)
+
+
 def benefits_nightly_run(spark: SparkSession, root: str) -> DataFrame:
     """Run the nightly job and report the rows written per output."""
     base = work_dir(spark, "benefits_nightly_run")

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from coverwise.functions.text import email_domain, strip, title_case, with_notes_map
+from coverwise.functions.text import EMAIL_PATTERN, ONE_AT_PATTERN, email_domain, email_valid, strip, title_case, with_notes_map
 from coverwise.operators import enrichment, roster
 from coverwise.operators import versions as versions_mod
 from coverwise.operators.cleaning import drop_repeats_keep_first
@@ -19,7 +19,7 @@ from coverwise.plans.common import load, template_profile
 from coverwise.session import work_dir
 from coverwise.sources import state
 from coverwise.sources.sinks import write_csv, write_parquet
-from coverwise.sources.tables import QUOTING, EMPLOYEES, ENRICHMENT_CACHE, LOAD_MARKS
+from coverwise.sources.tables import QUOTING, EMPLOYEES, ENRICHMENT_CACHE, LOAD_MARKS, without_tokens
 
 LEDGER_SCHEMA = "row_id bigint, field string, error_reason string"
 
@@ -34,9 +34,10 @@ class RosterFrames:
     repaired: DataFrame    # steps 4-5
 
 
-def roster_frames(spark: SparkSession, root: str, fill_partition: list[str] | None = None) -> RosterFrames:
-    staged = roster.staged_roster(load(spark, root, "employees"))
-    kept, rejected = roster.split_emails(staged)
+def roster_frames(spark: SparkSession, root: str | dict[str, str], fill_partition: list[str] | None = None,
+                  email_pattern: str = EMAIL_PATTERN, null_tokens: list[str] | None = None) -> RosterFrames:
+    staged = roster.staged_roster(without_tokens(load(spark, root, "employees"), null_tokens or []))
+    kept, rejected = roster.split_emails(staged, email_pattern)
     repaired = roster.repair(kept, load(spark, root, "company_lookup"), fill_partition)
     return RosterFrames(staged, kept, rejected, repaired)
 
@@ -76,9 +77,11 @@ def validation_ledger(frames: RosterFrames, clean: DataFrame) -> DataFrame:
 
 @dataclass
 class CacheRefresh:
-    """The profile cache as the cleaning joins see it, and how to store it."""
+    """The profile cache as the cleaning joins see it, the folder of the profiles
+    added to it, and how to store them."""
 
     profiles: DataFrame
+    added: str
     cache_root: str
     segment: str
     pending: bool
@@ -89,7 +92,8 @@ class CacheRefresh:
 
 
 def refresh_cache(spark: SparkSession, root: str, kept: DataFrame, state_root: str,
-                  resolver=None, defer: bool = False, template: dict | None = None) -> CacheRefresh:
+                  resolver=None, defer: bool = False, template: dict | None = None,
+                  first_wait: float = 0.5) -> CacheRefresh:
     """Resolve profiles for unseen kept domains and append them to the cache.
 
     The stored cache is ``<root>/enrichment_cache.parquet`` plus the segments
@@ -109,11 +113,11 @@ def refresh_cache(spark: SparkSession, root: str, kept: DataFrame, state_root: s
         profile = template if template is not None else template_profile(spark, root)
         fresh = enrichment.template_profiles(unseen, profile)
     else:
-        fresh = enrichment.resolve_with_retry(unseen, resolver)
+        fresh = enrichment.resolve_with_retry(unseen, resolver, first_wait=first_wait)
     segment = uuid.uuid4().hex[:12]
-    path = state.append_segment(spark, cache_root, fresh.select(*base.columns), segment, pending=defer)
+    path = state.append_segment(spark, cache_root, fresh, segment, pending=defer)
     profiles = stored.unionByName(spark.read.schema(ENRICHMENT_CACHE).parquet(path))
-    return CacheRefresh(profiles, cache_root, segment, defer)
+    return CacheRefresh(profiles, path, cache_root, segment, defer)
 
 
 def refreshed_cache(spark: SparkSession, root: str, kept: DataFrame, state_root: str,
@@ -123,6 +127,19 @@ def refreshed_cache(spark: SparkSession, root: str, kept: DataFrame, state_root:
     return refresh.profiles
 
 
+def resolve_company_profiles(spark: SparkSession, root: str, state_root: str, resolver, first_wait: float = 0.5) -> DataFrame:
+    """Profiles of the valid email domains not stored yet, fetched by ``resolver``.
+
+    ``resolver`` takes a domain and returns its profile as a dict.  A call that
+    raises is repeated after ``first_wait`` seconds, then after twice as long; the
+    third failure fails the run.  The profiles join the cache under ``state_root``,
+    so a later run does not fetch them again.  ``tries`` counts the calls.
+    """
+    added = refresh_cache(spark, root, kept_roster(spark, root), state_root, resolver, first_wait=first_wait).added
+    columns = "domain string, tries int, industry string, revenue string, headcount string"
+    return spark.read.schema(columns).parquet(added)
+
+
 def stored_marks(spark: SparkSession, root: str, state_root: str) -> DataFrame:
     marks = state.read_latest(spark, f"{state_root}/load_marks", LOAD_MARKS)
     return marks if marks is not None else load(spark, root, "load_marks")
@@ -160,9 +177,10 @@ class CleanRun:
     cache: DataFrame
 
 
-def run_clean_employees(spark: SparkSession, root: str, out_dir: str, state_root: str,
+def run_clean_employees(spark: SparkSession, root: str | dict[str, str], out_dir: str, state_root: str,
                         resolver=None, monotonic_mark: bool = False,
-                        observe: dict | None = None, state_after_outputs: bool = False) -> CleanRun:
+                        observe: dict | None = None, state_after_outputs: bool = False,
+                        email_pattern: str = EMAIL_PATTERN, null_tokens: list[str] | None = None) -> CleanRun:
     """The roster cleaning job with all its outputs and state updates.
 
     Writes ``clean_data`` (Parquet, ``notes_parsed`` as a map) and
@@ -173,13 +191,14 @@ def run_clean_employees(spark: SparkSession, root: str, out_dir: str, state_root
     same outputs and state as one clean run.  ``observe`` (name -> Observation)
     collects the row counts of ``clean_data`` and ``validation_errors`` while
     they are written.  With ``state_after_outputs`` the new profiles join the
-    stored cache only once both outputs are written.
+    stored cache only once both outputs are written.  ``email_pattern`` is the
+    rule for emails; texts in ``null_tokens`` count as missing.
     """
     observe = observe or {}
     # A repeated domain in a dimension would multiply roster rows in the joins.
     enrichment.require_unique(load(spark, root, "company_lookup"), "domain", "company_lookup")
     enrichment.require_unique(load(spark, root, "enrichment_cache"), "domain", "enrichment_cache")
-    frames = roster_frames(spark, root)
+    frames = roster_frames(spark, root, email_pattern=email_pattern, null_tokens=null_tokens)
     frames.staged.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         template = template_profile(spark, root)
@@ -311,6 +330,16 @@ def note_key_frequency(spark: SparkSession, root: str) -> DataFrame:
                                          F.count_distinct("note_value").alias("distinct_values"))
 
 
+def email_rule_impact(spark: SparkSession, root: str, pattern: str = ONE_AT_PATTERN) -> DataFrame:
+    """Roster lines whose email the rule ``pattern`` judges otherwise than the current one.
+
+    Pass the same pattern to :func:`run_clean_employees` to clean by the new rule.
+    """
+    lines = _distinct_lines(spark, root).select(
+        "line_no", "person_id", "email", email_valid("email").alias("valid_now"), email_valid("email", pattern).alias("valid_then"))
+    return lines.where("valid_now != valid_then")
+
+
 def email_domain_counts(spark: SparkSession, root: str) -> DataFrame:
     """Roster lines and people per email domain (any email holding an '@')."""
     lines = _distinct_lines(spark, root).filter(F.col("email").contains("@"))
@@ -348,11 +377,16 @@ def unresolved_domains(spark: SparkSession, root: str) -> DataFrame:
 
 def company_enriched(spark: SparkSession, root: str) -> DataFrame:
     """One record per lookup entry: employer, profile and clean headcount."""
+    return enriched_companies(spark, root, employed_people(spark, root))
+
+
+def enriched_companies(spark: SparkSession, root: str, clean: DataFrame) -> DataFrame:
+    """Lookup entries with their profile and the headcount of the ``clean`` roster."""
     lookup = load(spark, root, "company_lookup").filter(
         F.col("company_ein").isNotNull() & (F.col("company_ein") != ""))
     with_profile = enrichment.attach_profiles(lookup, load(spark, root, "enrichment_cache"),
                                               template_profile(spark, root))
-    people = distinct_counts(employed_people(spark, root), "company_ein", "employee_id", "employees")
+    people = distinct_counts(clean, "company_ein", "employee_id", "employees")
     exp = load(spark, root, "expected_headcount")
     out = with_profile.join(people, "company_ein", "left").join(exp, "company_ein", "left")
     return out.select("domain", "company_ein", "industry", "revenue", "headcount",

@@ -90,9 +90,13 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read one raw Parquet table with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
+def read_table(spark: SparkSession, root: str | dict[str, str], name: str) -> DataFrame:
+    """Read one raw Parquet table with its declared schema.
+
+    ``root`` is the folder of all tables, or names the folder of each.
+    """
+    folder = root if isinstance(root, str) else root[name]
+    return spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
 
 
 # How exports quote: a quote inside a value is doubled, and quoted values may
@@ -142,8 +146,9 @@ def read_csv_typed(spark: SparkSession, path: str, schema: T.StructType,
     return raw.select(*cols, *extra)
 
 
-# Text tokens read as missing values when loading raw CSV exports.
-NULL_TOKENS = ["", "NA", "N/A", "NULL", "null", "NaN", "nan", "None"]
+# Texts that mean a missing value in roster exports.
+NULL_TOKENS = ["", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN", "<NA>", "N/A", "NA",
+               "NULL", "NaN", "None", "n/a", "nan", "null"]
 
 
 def read_csv_ordered(spark: SparkSession, path: str, schema: T.StructType, order_col: str = "line_no",
@@ -186,6 +191,12 @@ def read_csv_ordered(spark: SparkSession, path: str, schema: T.StructType, order
     return joined.withColumn(order_col, number).drop("__file", "__block", "__id", "__first", "__offset")
 
 
+def without_tokens(df: DataFrame, tokens: list[str]) -> DataFrame:
+    """``df`` with text values that equal one of ``tokens`` as null."""
+    texts = {f.name for f in df.schema if isinstance(f.dataType, T.StringType)} if tokens else set()
+    return df.select(*(F.when(~F.col(c).isin(tokens), F.col(c)).alias(c) if c in texts else F.col(c) for c in df.columns))
+
+
 def read_csv_inferred(spark: SparkSession, path: str, sep: str = ",") -> DataFrame:
     """Read a CSV letting Spark infer the column types."""
     return (spark.read.option("header", True).option("sep", sep)
