@@ -168,3 +168,22 @@ SELECT company_ein, service_date, COUNT(*) AS claims, CAST(SUM(amount) AS DECIMA
 FROM claims WHERE service_date BETWEEN DATE '2023-01-01' AND DATE '2023-03-31'
 GROUP BY company_ein, service_date
 """
+
+# Months are numbered from 2021-01 (0) to 2024-12 (47); known(m, k) looks at what had arrived k months after m.
+EXPECTED_CLAIM_COST_SQL = """
+WITH c AS (
+  SELECT DISTINCT claim_id, ingested_at, amount, datediff('month', DATE '2021-01-01', service_date) AS m,
+         datediff('month', DATE '2021-01-01', ingested_at::DATE) AS a FROM claims
+), latest AS (
+  SELECT cutoff, m, amount, row_number() OVER (PARTITION BY cutoff, claim_id ORDER BY ingested_at DESC) AS r
+  FROM c JOIN range(48) t(cutoff) ON a <= cutoff
+), sums AS (SELECT cutoff, m, sum(amount) AS s FROM latest WHERE r = 1 GROUP BY 1, 2),
+known AS (
+  SELECT a.m, k, coalesce(s, 0) AS s
+  FROM (SELECT m, k FROM range(48) x(m), range(48) y(k) WHERE m + k < 48) a LEFT JOIN sums ON sums.m = a.m AND cutoff = a.m + k
+), factors AS (
+  SELECT a.k, CASE WHEN sum(a.s) > 0 THEN sum(b.s)::DOUBLE / sum(a.s)::DOUBLE ELSE 1 END AS f
+  FROM known a JOIN known b ON a.m = b.m AND b.k = a.k + 1 GROUP BY 1
+), grown AS (SELECT m, s, coalesce((SELECT product(f) FROM factors WHERE factors.k >= 47 - known.m), 1) AS growth FROM known WHERE k = 47 - m)
+SELECT (DATE '2021-01-01' + to_months(m::INTEGER))::DATE AS service_month, s AS known_amount, growth, s::DOUBLE * growth AS expected_amount FROM grown
+"""

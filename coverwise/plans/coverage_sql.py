@@ -110,3 +110,41 @@ c AS (SELECT company_ein, plan_type, carrier, COUNT(*) AS covered FROM d GROUP B
 SELECT g.company_ein, g.plan_type, g.carrier, COALESCE(c.covered, 0) AS covered_days
 FROM g LEFT JOIN c ON c.company_ein = g.company_ein AND c.plan_type = g.plan_type AND c.carrier = g.carrier
 """
+
+# The covering plan with the latest start, then the latest end, then the first carrier, of each claim.
+CLAIMS_BY_PLAN_CARRIER_SQL = f"""
+WITH c AS (
+  SELECT row_number() OVER () AS id, {strip_sql('company_ein')} AS ein, service_date AS day, amount,
+         CASE WHEN lower({strip_sql('claim_type')}) IN ('pharmacy', 'behavioral') THEN 'medical'
+              ELSE lower({strip_sql('claim_type')}) END AS type
+  FROM (SELECT DISTINCT * FROM claims)
+  WHERE company_ein IS NOT NULL AND service_date IS NOT NULL AND claim_type IS NOT NULL
+), p AS (
+  SELECT {strip_sql('company_ein')} AS ein, lower({strip_sql('plan_type')}) AS type, start_date, end_date,
+         {_norm_sql('carrier_name')} AS carrier FROM plans
+), ranked AS (
+  SELECT c.*, p.carrier, row_number() OVER (PARTITION BY id ORDER BY start_date DESC, end_date DESC NULLS FIRST, carrier NULLS LAST) AS r
+  FROM c JOIN p ON p.ein = c.ein AND p.type = c.type AND start_date <= day AND (end_date IS NULL OR day <= end_date)
+)
+SELECT ein AS company_ein, carrier, count(*) AS claims, sum(amount) AS total_amount FROM ranked WHERE r = 1 GROUP BY 1, 2
+"""
+
+# Runs of coverage that hold 2024-12-31 and end by 2025-03-31; breaks of up to seven days do not end a run.
+COVERAGE_ENDING_SOON_SQL = f"""
+WITH p AS (
+  SELECT {strip_sql('company_ein')} AS ein, upper(substr({strip_sql('plan_type')}, 1, 1)) || lower(substr({strip_sql('plan_type')}, 2)) AS type,
+         start_date AS s, coalesce(end_date, DATE '9999-12-31') AS e, {_norm_sql('carrier_name')} AS carrier
+  FROM plans WHERE {strip_sql('company_ein')} <> '' AND start_date IS NOT NULL
+), ordered AS (
+  SELECT *, max(e) OVER (PARTITION BY ein, type ORDER BY s, e ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS reach
+  FROM p WHERE s <= e
+), numbered AS (
+  SELECT *, sum(CASE WHEN s - reach <= 7 THEN 0 ELSE 1 END) OVER (PARTITION BY ein, type ORDER BY s, e ROWS UNBOUNDED PRECEDING) AS run
+  FROM ordered
+), runs AS (
+  SELECT ein, type, run, min(s) AS s, max(e) AS e, arg_min(carrier, (-(e - DATE '2000-01-01'), carrier IS NULL, carrier)) AS carrier
+  FROM numbered GROUP BY 1, 2, 3
+), following AS (SELECT *, lead(s) OVER (PARTITION BY ein, type ORDER BY run) AS next_start FROM runs)
+SELECT ein AS company_ein, type AS plan_type, e AS last_day, carrier, next_start FROM following
+WHERE s <= DATE '2024-12-31' AND e BETWEEN DATE '2024-12-31' AND DATE '2025-03-31'
+"""

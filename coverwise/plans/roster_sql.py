@@ -271,3 +271,12 @@ l AS (
 )
 SELECT month, event, COUNT(*) AS changes, COUNT(DISTINCT person_id) AS people FROM e GROUP BY month, event
 """
+
+# Lines on which the current email rule and the one that allows a single '@' disagree.
+EMAIL_RULE_IMPACT_SQL = f"""
+WITH e AS (
+  SELECT DISTINCT line_no, person_id, email, {_VALID} AS valid_now,
+         coalesce(regexp_full_match({strip_sql('email')}, '[^@]+@[^@]+[.][^@]+'), false) AS valid_then FROM employees
+)
+SELECT * FROM e WHERE valid_now <> valid_then
+"""

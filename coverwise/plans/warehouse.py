@@ -11,6 +11,7 @@ from coverwise.functions.text import carrier_norm
 from coverwise.operators import intervals
 from coverwise.operators.reconcile import distinct_counts
 from coverwise.operators.validation import split_by_rules
+from coverwise.plans import claims_sql, coverage_sql, roster_sql
 from coverwise.plans.claims import claim_amount_outliers, claim_rules
 from coverwise.plans.coverage import plan_rules
 from coverwise.plans.reports import rolling_90d_table, stage_claims, stage_plans
@@ -19,6 +20,28 @@ from coverwise.session import work_dir
 from coverwise.sources import state
 
 
+# Rows and employers of each model.
+BUILD_WAREHOUSE_SQL = f"""
+WITH e AS ({roster_sql.CLEAN_EMPLOYEES_SQL}),
+p AS (
+  SELECT DISTINCT * FROM plans ANTI JOIN (SELECT * EXCLUDE rule FROM ({coverage_sql.VALIDATE_PLAN_INTERVALS_SQL})) bad
+  ON plans IS NOT DISTINCT FROM bad
+), c AS (SELECT DISTINCT * FROM claims ANTI JOIN ({claims_sql.VALIDATE_CLAIMS_SQL}) USING (claim_id, ingested_at)),
+stg_plans AS (SELECT DISTINCT company_ein, plan_type, start_date, end_date, lower(regexp_replace(trim(carrier_name), '\\s+', ' ', 'g')) FROM p),
+reach AS (
+  SELECT *, max(coalesce(end_date, DATE '9999-12-31')) OVER (
+    PARTITION BY company_ein, plan_type ORDER BY start_date, end_date ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS r FROM p)
+SELECT 'stg_employees' AS model, count(*) AS rows, count(DISTINCT company_ein) AS companies FROM e
+UNION ALL SELECT 'stg_plans', count(*), count(DISTINCT company_ein) FROM stg_plans
+UNION ALL SELECT 'stg_claims', count(*), count(DISTINCT company_ein) FROM c
+UNION ALL SELECT 'int_company_enriched', count(*), count(DISTINCT company_ein) FROM ({roster_sql.COMPANY_ENRICHED_SQL})
+UNION ALL SELECT 'fct_employee_roster', count(DISTINCT company_ein), count(DISTINCT company_ein) FROM e
+UNION ALL SELECT 'fct_claims_rolling_90d', count(DISTINCT (company_ein, service_date)), count(DISTINCT company_ein) FROM c
+UNION ALL SELECT 'mart_plan_coverage_gaps', sum(CASE WHEN r IS NULL THEN 1 WHEN start_date - r > 1 THEN 2 ELSE 0 END), count(DISTINCT company_ein)
+FROM reach
+"""
+
+
 def staged_valid_plans(spark: SparkSession, root: str) -> DataFrame:
     """Staged plans that break no rule, with carriers in their canonical spelling."""
     passing, _ = split_by_rules(stage_plans(spark, root), plan_rules())
