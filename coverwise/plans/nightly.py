@@ -28,10 +28,9 @@ def run_nightly(spark: SparkSession, root: str | dict[str, str], out_dir: str, s
 
     The reports read the raw tables.  Each output's row count is observed
     while it is written, so no output is computed twice.  Any failing write
-    raises and fails the whole run.  New profiles are written as a pending
-    cache segment that the clean roster joins to, and join the stored cache,
-    followed by the employees load mark, only after all five outputs are
-    written; a rerun after a stop gives the same outputs and state.  The roster
+    raises and fails the whole run.  New profiles join the stored cache before
+    the clean roster uses them; the employees load mark is written after all five
+    outputs.  A rerun after a stop gives the same outputs and state.  The roster
     cleaning takes texts in ``null_tokens`` as missing.
     """
     obs = {name: Observation(name) for name in OUTPUTS}
@@ -44,7 +43,7 @@ def run_nightly(spark: SparkSession, root: str | dict[str, str], out_dir: str, s
     run_clean_employees(spark, root, out_dir, state_root, resolver=resolver,
                         observe={"clean_data": obs["clean_data"],
                                  "validation_errors": obs["validation_errors"]},
-                        state_after_outputs=True, null_tokens=null_tokens)
+                        null_tokens=null_tokens)
     return {name: int(obs[name].get.get("rows", 0)) for name in OUTPUTS}
 
 

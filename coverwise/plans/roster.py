@@ -75,25 +75,8 @@ def validation_ledger(frames: RosterFrames, clean: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- stored state
 
-@dataclass
-class CacheRefresh:
-    """The profile cache as the cleaning joins see it, the folder of the profiles
-    added to it, and how to store them."""
-
-    profiles: DataFrame
-    added: str
-    cache_root: str
-    segment: str
-    pending: bool
-
-    def publish(self, spark: SparkSession) -> None:
-        if self.pending:
-            state.publish_segment(spark, self.cache_root, self.segment)
-
-
-def refresh_cache(spark: SparkSession, root: str, kept: DataFrame, state_root: str,
-                  resolver=None, defer: bool = False, template: dict | None = None,
-                  first_wait: float = 0.5) -> CacheRefresh:
+def refresh_cache(spark: SparkSession, root: str | dict[str, str], kept: DataFrame, state_root: str,
+                  resolver=None, template: dict | None = None, first_wait: float = 0.5) -> tuple[DataFrame, str]:
     """Resolve profiles for unseen kept domains and append them to the cache.
 
     The stored cache is ``<root>/enrichment_cache.parquet`` plus the segments
@@ -101,9 +84,8 @@ def refresh_cache(spark: SparkSession, root: str, kept: DataFrame, state_root: s
     domains not stored yet are resolved, each once, by ``resolver`` (a
     function of the domain, called with retries) or, by default, from the
     enrichment template.  New rows are written as one segment before
-    anything joins to them, so a run costs the new domains only.  With
-    ``defer`` the segment stays pending until ``publish`` is called, so a
-    run that fails later leaves the stored cache as it was.
+    anything joins to them, so a run costs the new domains only.  Returns the
+    whole cache and the path of the new segment.
     """
     cache_root = f"{state_root}/enrichment_cache"
     base = load(spark, root, "enrichment_cache")
@@ -114,17 +96,14 @@ def refresh_cache(spark: SparkSession, root: str, kept: DataFrame, state_root: s
         fresh = enrichment.template_profiles(unseen, profile)
     else:
         fresh = enrichment.resolve_with_retry(unseen, resolver, first_wait=first_wait)
-    segment = uuid.uuid4().hex[:12]
-    path = state.append_segment(spark, cache_root, fresh, segment, pending=defer)
-    profiles = stored.unionByName(spark.read.schema(ENRICHMENT_CACHE).parquet(path))
-    return CacheRefresh(profiles, path, cache_root, segment, defer)
+    added = state.append_segment(spark, cache_root, fresh, uuid.uuid4().hex[:12])
+    return stored.unionByName(spark.read.schema(ENRICHMENT_CACHE).parquet(added)), added
 
 
 def refreshed_cache(spark: SparkSession, root: str, kept: DataFrame, state_root: str,
                     resolver=None) -> DataFrame:
     """The stored cache after appending profiles of unseen kept domains."""
-    refresh = refresh_cache(spark, root, kept, state_root, resolver)
-    return refresh.profiles
+    return refresh_cache(spark, root, kept, state_root, resolver)[0]
 
 
 def resolve_company_profiles(spark: SparkSession, root: str, state_root: str, resolver, first_wait: float = 0.5) -> DataFrame:
@@ -135,7 +114,7 @@ def resolve_company_profiles(spark: SparkSession, root: str, state_root: str, re
     third failure fails the run.  The profiles join the cache under ``state_root``,
     so a later run does not fetch them again.  ``tries`` counts the calls.
     """
-    added = refresh_cache(spark, root, kept_roster(spark, root), state_root, resolver, first_wait=first_wait).added
+    _, added = refresh_cache(spark, root, kept_roster(spark, root), state_root, resolver, first_wait=first_wait)
     columns = "domain string, tries int, industry string, revenue string, headcount string"
     return spark.read.schema(columns).parquet(added)
 
@@ -179,7 +158,7 @@ class CleanRun:
 
 def run_clean_employees(spark: SparkSession, root: str | dict[str, str], out_dir: str, state_root: str,
                         resolver=None, monotonic_mark: bool = False,
-                        observe: dict | None = None, state_after_outputs: bool = False,
+                        observe: dict | None = None,
                         email_pattern: str = EMAIL_PATTERN, null_tokens: list[str] | None = None) -> CleanRun:
     """The roster cleaning job with all its outputs and state updates.
 
@@ -190,9 +169,7 @@ def run_clean_employees(spark: SparkSession, root: str | dict[str, str], out_dir
     ``state_root`` as versioned folders, so a rerun after a stop leaves the
     same outputs and state as one clean run.  ``observe`` (name -> Observation)
     collects the row counts of ``clean_data`` and ``validation_errors`` while
-    they are written.  With ``state_after_outputs`` the new profiles join the
-    stored cache only once both outputs are written.  ``email_pattern`` is the
-    rule for emails; texts in ``null_tokens`` count as missing.
+    they are written.  ``email_pattern`` is the rule for emails; texts in ``null_tokens`` count as missing.
     """
     observe = observe or {}
     # A repeated domain in a dimension would multiply roster rows in the joins.
@@ -202,9 +179,7 @@ def run_clean_employees(spark: SparkSession, root: str | dict[str, str], out_dir
     frames.staged.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         template = template_profile(spark, root)
-        refresh = refresh_cache(spark, root, frames.kept, state_root, resolver,
-                                defer=state_after_outputs, template=template)
-        cache = refresh.profiles
+        cache, _ = refresh_cache(spark, root, frames.kept, state_root, resolver, template)
         clean = roster.finish(frames.repaired, cache, template)
         clean_path = f"{out_dir}/clean_data"
         write_parquet(counted(clean, observe.get("clean_data")), clean_path)
@@ -212,7 +187,6 @@ def run_clean_employees(spark: SparkSession, root: str | dict[str, str], out_dir
         ledger_path = f"{out_dir}/validation_errors"
         write_csv(validation_ledger(frames, clean_back), ledger_path,
                   observation=observe.get("validation_errors"))
-        refresh.publish(spark)
         marks = marks_with(stored_marks(spark, root, state_root), "employees",
                            latest_start_mark(clean_back), monotonic=monotonic_mark)
         marks_path = state.write_version(spark, f"{state_root}/load_marks", marks)
@@ -294,15 +268,31 @@ def approx_company_headcount(spark: SparkSession, root: str, rsd: float = 0.01)
             .agg(F.approx_count_distinct("person_id", rsd).cast("long").alias("approx_people")))
 
 
+def store_dated_roster(employees: DataFrame, path: str) -> None:
+    """Store roster rows with ``start_date`` as a date, partitioned by its month."""
+    dated = roster.coerce_start_dates(employees)
+    write_parquet(dated.withColumn("start_month", F.trunc("start_date", "month")), path, partition_by=["start_month"])
+
+
+def started_after(spark: SparkSession, path: str, mark: str | None) -> DataFrame:
+    """Rows of a stored roster that start later than ``mark``; all rows without a mark.
+
+    Only the months from the mark on are read.
+    """
+    schema = T.StructType([T.StructField("start_date", T.DateType()) if f.name == "start_date" else f for f in EMPLOYEES])
+    rows = spark.read.schema(schema.add("start_month", T.DateType())).parquet(path)
+    if mark is not None:
+        day = F.to_timestamp_ntz(F.lit(mark)).cast("date")
+        rows = rows.where((F.col("start_month") >= F.trunc(day, "month")) & (F.col("start_date") > day))
+    return rows.drop("start_month")
+
+
 def incremental_employees(spark: SparkSession, root: str) -> DataFrame:
-    """Raw roster rows whose coerced start date is later than the stored mark."""
-    marks = load(spark, root, "load_marks").filter(F.col("source") == "employees")
-    rows = marks.select("last_ts").take(2)
-    emp = roster.coerce_start_dates(load(spark, root, "employees"))
-    if not rows:
-        return emp
-    mark = F.to_timestamp_ntz(F.lit(rows[0]["last_ts"]))
-    return emp.filter(F.col("start_date").cast("timestamp_ntz") > mark)
+    """Roster rows whose start date is later than the stored mark, read from a stored roster with typed dates."""
+    path = f"{work_dir(spark, 'incremental_employees')}/roster"
+    store_dated_roster(load(spark, root, "employees"), path)
+    marks = load(spark, root, "load_marks").where("source = 'employees'").take(1)
+    return started_after(spark, path, marks[0]["last_ts"] if marks else None)
 
 
 def _distinct_lines(spark: SparkSession, root: str) -> DataFrame:

@@ -103,27 +103,10 @@ def read_segments(spark: SparkSession, root: str, schema: T.StructType) -> DataF
     return spark.read.schema(schema).parquet(*paths)
 
 
-def append_segment(spark: SparkSession, root: str, df: DataFrame, name: str,
-                   pending: bool = False) -> str:
+def append_segment(spark: SparkSession, root: str, df: DataFrame, name: str) -> str:
     """Append ``df`` as segment ``name``; an unfinished earlier attempt with
-    the same name is replaced, a finished one is kept as it is.
-
-    With ``pending`` the rows are written beside the table, invisible to
-    readers, until :func:`publish_segment` adds them.
-    """
-    folder = "pending" if pending else "segment"
-    path = f"{root.rstrip('/')}/{folder}={name}"
-    if path in _segments(spark, root):
-        return path
-    df.write.mode("overwrite").parquet(path)
+    the same name is replaced, a finished one is kept as it is."""
+    path = f"{root.rstrip('/')}/segment={name}"
+    if path not in _segments(spark, root):
+        df.write.mode("overwrite").parquet(path)
     return path
-
-
-def publish_segment(spark: SparkSession, root: str, name: str) -> str:
-    """Make a pending segment part of the table (one directory rename)."""
-    fs, _, jvm = _fs(spark, root)
-    src = jvm.org.apache.hadoop.fs.Path(f"{root.rstrip('/')}/pending={name}")
-    dst = jvm.org.apache.hadoop.fs.Path(f"{root.rstrip('/')}/segment={name}")
-    if not fs.rename(src, dst):
-        raise OSError(f"could not publish segment {name} under {root}")
-    return f"{root.rstrip('/')}/segment={name}"

@@ -136,14 +136,13 @@ def test_nightly_run_fails_when_an_input_is_missing(spark, small_root, tmp_dir):
     assert not os.path.exists(f"{tmp_dir}/state/load_marks")
 
 
-def test_nightly_run_publishes_profiles_after_outputs(spark, small_root, tmp_dir):
+def test_nightly_run_stores_the_profiles_of_new_domains(spark, small_root, tmp_dir):
     from coverwise.plans import nightly
     from coverwise.sources import state
     from coverwise.sources.tables import ENRICHMENT_CACHE
     counts = nightly.run_nightly(spark, small_root, f"{tmp_dir}/out", f"{tmp_dir}/state")
     assert set(counts) == set(nightly.OUTPUTS)
     root = f"{tmp_dir}/state/enrichment_cache"
-    assert not [p for p in os.listdir(root) if p.startswith("pending=")]
     added = state.read_segments(spark, root, ENRICHMENT_CACHE).count()
     frames = jobs.roster_frames(spark, small_root)
     expected = frames.kept.count() and roster.kept_domains(frames.kept).join(
@@ -151,6 +150,16 @@ def test_nightly_run_publishes_profiles_after_outputs(spark, small_root, tmp_dir
     assert added == expected
 
 
+def test_only_months_from_the_mark_on_are_read(spark, small_root, tmp_dir):
+    from coverwise.plans.common import load
+    jobs.store_dated_roster(load(spark, small_root, "employees"), f"{tmp_dir}/roster")
+    everything = jobs.started_after(spark, f"{tmp_dir}/roster", None)
+    later = jobs.started_after(spark, f"{tmp_dir}/roster", "2022-03-15 10:00:00")
+    assert later.count() == everything.where("start_date > '2022-03-15'").count() > 0
+    assert all("start_month=" in f and f.split("start_month=")[1][:7] >= "2022-03" for f in
+               (r[0] for r in later.select(F.input_file_name()).distinct().collect()))
+
+
 def load_cache(spark, root):
     from coverwise.plans.common import load
     return load(spark, root, "enrichment_cache").select("domain")
