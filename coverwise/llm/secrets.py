@@ -19,7 +19,10 @@ KINDS = {
     "access": (re.compile(r"AKIA[A-Z0-9]+"), 0, 20),
     "hex": (re.compile(r"[0-9a-f]{24,}"), 0, 24),
 }
-ESCAPES = re.compile(r"(?:%[0-9A-Fa-f]{2})+|\\u\{([0-9A-Fa-f]{1,6})\}|(?:\\u[0-9A-Fa-f]{4})+|(?:\\x[0-9A-Fa-f]{2})+")
+# One code of each kind of escape.  An escape sign that was itself escaped, any number
+# of times, counts as part of the code, so deep nesting is undone in one step.
+CODES = {"%": r"%(?:25)*([0-9A-Fa-f]{2})", "\\u": r"\\(?:u005[cC])*u([0-9A-Fa-f]{4})", "\\x": r"\\(?:x5[cC])*x([0-9A-Fa-f]{2})"}
+ESCAPES = re.compile("|".join([r"\\u\{[0-9A-Fa-f]{1,6}\}", *(f"(?:{code})+" for code in CODES.values())]))
 BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
 # A compressed layer larger than this is not opened; it is counted instead.
 LAYER_BYTES = 1 << 26
@@ -53,42 +56,49 @@ def find_secrets(text: str) -> list[tuple[int, int, str]]:
     return found
 
 
-def _escaped(run: str) -> str:
-    """The characters that a run of URL or Unicode escapes stands for."""
-    if run[0] == "%":
-        return bytes.fromhex(run.replace("%", "")).decode("utf-8", "replace")
+def _escaped(run: str) -> list[tuple[str, int, int]]:
+    """The characters that a run of URL or Unicode escapes stands for, each with its span in the run."""
     if run.startswith("\\u{"):
         code = int(run[3:-1], 16)
-        return chr(code) if code < 0x110000 else "�"
-    if run[1] == "x":
-        return bytes.fromhex(run.replace("\\x", "")).decode("utf-8", "replace")
-    units = b"".join(int(unit, 16).to_bytes(2, "big") for unit in run.split("\\u")[1:])
-    return units.decode("utf-16-be", "replace")
+        return [(chr(code) if code < 0x110000 else "\ufffd", 0, len(run))]
+    codes = list(re.finditer(CODES["%" if run[0] == "%" else run[:2]], run))
+    data, wide = bytes.fromhex("".join(code[1] for code in codes)), run.startswith("\\u")
+    letters, at = [], 0
+    for letter in data.decode("utf-16-be", "surrogatepass") if wide else data.decode("utf-8", "surrogateescape"):
+        broken = "\ud800" <= letter <= "\udfff"  # a code that is no character by itself
+        width = 1 + (letter > "\uffff") if wide else 1 if broken else len(letter.encode())
+        letters.append(("\ufffd" if broken else letter, codes[at].start(), codes[at + width - 1].end()))
+        at += width
+    return letters
 
 
 def _unescape(layer: Layer) -> Layer | None:
     """The layer with all URL and Unicode escapes replaced, or None if it has none."""
     pieces, starts, ends, at = [], [], [], 0
 
-    def put(piece: str, start: int, end: int, whole: bool) -> None:
-        pieces.append(piece)
-        for i in range(len(piece)):
-            a, b = layer.span(start, end) if whole else layer.span(start + i, start + i + 1)
-            starts.append(a)
-            ends.append(b)
+    def copy(start: int, end: int) -> None:
+        pieces.append(layer.text[start:end])
+        if layer.starts is None:
+            starts.extend(range(start, end))
+            ends.extend(range(start + 1, end + 1))
+        elif isinstance(layer.starts, int):
+            starts.extend([layer.starts] * (end - start))
+            ends.extend([layer.ends] * (end - start))
+        else:
+            starts.extend(layer.starts[start:end])
+            ends.extend(layer.ends[start:end])
 
     for hit in ESCAPES.finditer(layer.text):
-        put(layer.text[at:hit.start()], at, hit.start(), False)
-        decoded, width = _escaped(hit[0]), len(hit[0])
-        exact = hit[0][:3] != "\\u{" and width % len(decoded) == 0 if decoded else False
-        step = width // len(decoded) if exact else 0
-        for i, letter in enumerate(decoded):
-            a = hit.start() + i * step
-            put(letter, a, a + step if exact else hit.end(), True)
+        copy(at, hit.start())
+        for letter, start, end in _escaped(hit[0]):
+            first, last = layer.span(hit.start() + start, hit.start() + end)
+            pieces.append(letter)
+            starts.append(first)
+            ends.append(last)
         at = hit.end()
     if not pieces:
         return None
-    put(layer.text[at:], at, len(layer.text), False)
+    copy(at, len(layer.text))
     return Layer("".join(pieces), starts, ends)
 
 

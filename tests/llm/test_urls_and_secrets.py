@@ -60,6 +60,16 @@ def test_secrets_in_layers():
     assert spans_of("%25" * 2000)[:1] == []
 
 
+def test_escapes_within_escapes():
+    """Every letter keeps its own span, and signs escaped thousands of times end soon."""
+    rest = KEY[1:]
+    for code in ("%C3%A9%41", "%FF%41", "%2525C3%A9%252541", "\\ud83d\\ude00\\u0041", "\\u005cu00e9\\u005cu005cu0041", "\\x20\\x5cx41"):
+        at = max(i for i in range(len(code)) if code[i] in "%\\")
+        assert spans_of(f"a {code}{rest} b") == [("access", at + 2, len(code + rest) + 2)], code
+    for code in ("%" + "25" * 50_000 + "41", "\\u005c" + "u005c" * 30_000 + "u0041"):
+        assert ("access", 0, len(code + rest)) in spans_of(code + rest)
+
+
 def test_secret_table(spark, tmp_path):
     texts = ["", None, f"token=abcdef {KEY} {'0af' * 9}", "x" * 200_000, f"{KEY} {KEY}"]
     docs = spark.createDataFrame([(i, t, "s") for i, t in enumerate([*texts, texts[2]])], "doc_id long, text string, spans string")
