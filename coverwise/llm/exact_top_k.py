@@ -89,13 +89,14 @@ def _ranked(scores: DataFrame, k: int) -> DataFrame:
 def top_inner_products(vectors: DataFrame, is_query: Column, k: int) -> DataFrame:
     """``query_id, rank, id, score``: the ``k`` highest inner products of each query.
 
-    ``vectors`` has ``id`` (unique) and ``items``, an array of whole numbers of
-    one length.  ``is_query`` marks the rows to search for; a row is no match of
-    itself.  Equal scores rank by smaller id; with fewer than ``k`` other rows
+    ``vectors`` has ``id`` and ``items``, an array of whole numbers of one
+    length.  Rows with a null id are left out; rows that repeat an id count as
+    one, with the smallest of their arrays.  ``is_query`` marks the rows to
+    search for; a row is no match of itself.  Equal scores rank by smaller id; with fewer than ``k`` other rows
     all are returned.  Scores are exact while slices stay below 2^53.
     """
     ensure_checkpoint_dir(vectors.sparkSession)
-    vectors = vectors.select("id", "items").checkpoint()
+    vectors = vectors.where("id is not null").groupBy("id").agg(F.min("items").alias("items")).checkpoint()
     queries = vectors.where(is_query)
     first = _score_lists(vectors, queries.withColumn("cutoff", F.lit(0).cast("long")), k)
     leaders = (first.withColumn("place", F.row_number().over(Window.partitionBy("query_id", "part").orderBy(F.desc("score"), "id")))

@@ -57,6 +57,9 @@ def test_top_products(spark):
         for query in range(0, len(rows), 10):
             best = sorted((-int(rows[query] @ v), i) for i, v in enumerate(rows) if i != query)[:k]
             assert got[query] == {at + 1: (i, -score) for at, (score, i) in enumerate(best)}
+    plain = sorted(map(tuple, top_inner_products(table, F.col("id") % 10 == 0, 5).collect()))
+    repeated = table.unionByName(table.where("id < 30")).unionByName(table.limit(3).withColumn("id", F.lit(None).cast("long")))
+    assert sorted(map(tuple, top_inner_products(repeated, F.col("id") % 10 == 0, 5).collect())) == plain
     assert top_inner_products(table.limit(0), F.col("id") % 10 == 0, 5).count() == 0
 
 
