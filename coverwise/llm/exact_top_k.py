@@ -96,7 +96,10 @@ def top_inner_products(vectors: DataFrame, is_query: Column, k: int) -> DataFram
     all are returned.  Scores are exact while slices stay below 2^53.
     """
     ensure_checkpoint_dir(vectors.sparkSession)
-    vectors = vectors.where("id is not null").groupBy("id").agg(F.min("items").alias("items")).checkpoint()
+    # Blocks of queries meet blocks of vectors, so tasks grow with the square of the partitions.
+    partitions = max(1, vectors.rdd.getNumPartitions())
+    vectors = (vectors.where("id is not null").groupBy("id").agg(F.min("items").alias("items"))
+               .coalesce(partitions).checkpoint())
     queries = vectors.where(is_query)
     first = _score_lists(vectors, queries.withColumn("cutoff", F.lit(0).cast("long")), k)
     leaders = (first.withColumn("place", F.row_number().over(Window.partitionBy("query_id", "part").orderBy(F.desc("score"), "id")))
