@@ -5,8 +5,12 @@ from __future__ import annotations
 import binascii
 import re
 import zlib
+from array import array
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from hashlib import blake2b
 
+import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -23,7 +27,14 @@ KINDS = {
 # of times, counts as part of the code, so deep nesting is undone in one step.
 CODES = {"%": r"%(?:25)*([0-9A-Fa-f]{2})", "\\u": r"\\(?:u005[cC])*u([0-9A-Fa-f]{4})", "\\x": r"\\(?:x5[cC])*x([0-9A-Fa-f]{2})"}
 ESCAPES = re.compile("|".join([r"\\u\{[0-9A-Fa-f]{1,6}\}", *(f"(?:{code})+" for code in CODES.values())]))
-BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
+# Base64 may be wrapped: a line break, also one written as \\n, with any indentation joins two lines.
+WRAP = r"[ \t]*+(?:[\r\n]|\\[rn])++[ \t]*+"
+DIGITS = "[A-Za-z0-9+/_-]"
+BASE64 = re.compile(f"(?<!{DIGITS})(?:{DIGITS}{{16,}}+|{DIGITS}++{WRAP}{DIGITS}++)(?:{WRAP}{DIGITS}++)*+")
+WRAPS = re.compile(WRAP)
+STANDARD = str.maketrans("-_", "+/")
+# How gzip and zlib data begin.
+COMPRESSED = re.compile(rb"\x1f\x8b\x08|\x78[\x01\x5e\x9c\xda]")
 # A compressed layer larger than this is not opened; it is counted instead.
 LAYER_BYTES = 1 << 26
 
@@ -33,19 +44,22 @@ class Layer:
     """A text and, for each of its characters, the span of the whole text it came from.
 
     ``starts`` and ``ends`` are None where every character stands for itself,
-    and plain numbers where the layer as a whole stands for one span.
+    and plain numbers where the layer as a whole stands for one span.  ``data``
+    holds the bytes of a layer that was decoded from base64 or decompressed; its
+    text has one character for each byte, whatever the bytes mean.
     """
 
     text: str
-    starts: list[int] | int | None = None
-    ends: list[int] | int | None = None
+    starts: Sequence[int] | int | None = None
+    ends: Sequence[int] | int | None = None
+    data: bytes | None = None
 
     def span(self, start: int, end: int) -> tuple[int, int]:
         if self.starts is None:
             return start, end
         if isinstance(self.starts, int):
             return self.starts, self.ends
-        return self.starts[start], self.ends[end - 1]
+        return int(self.starts[start]), int(self.ends[end - 1])
 
 
 def find_secrets(text: str) -> list[tuple[int, int, str]]:
@@ -74,16 +88,16 @@ def _escaped(run: str) -> list[tuple[str, int, int]]:
 
 def _unescape(layer: Layer) -> Layer | None:
     """The layer with all URL and Unicode escapes replaced, or None if it has none."""
-    pieces, starts, ends, at = [], [], [], 0
+    if isinstance(layer.starts, int):
+        text = ESCAPES.sub(lambda hit: "".join(letter for letter, _, _ in _escaped(hit[0])), layer.text)
+        return Layer(text, layer.starts, layer.ends) if text != layer.text else None
+    pieces, starts, ends, at = [], array("q"), array("q"), 0
 
     def copy(start: int, end: int) -> None:
         pieces.append(layer.text[start:end])
         if layer.starts is None:
             starts.extend(range(start, end))
             ends.extend(range(start + 1, end + 1))
-        elif isinstance(layer.starts, int):
-            starts.extend([layer.starts] * (end - start))
-            ends.extend([layer.ends] * (end - start))
         else:
             starts.extend(layer.starts[start:end])
             ends.extend(layer.ends[start:end])
@@ -102,60 +116,100 @@ def _unescape(layer: Layer) -> Layer | None:
     return Layer("".join(pieces), starts, ends)
 
 
-def _inflate(data: bytes) -> bytes | None:
-    """Decompressed gzip or zlib data; None if it exceeds LAYER_BYTES."""
+def _inflate(data: memoryview) -> tuple[bytes | None, int]:
+    """Decompressed gzip or zlib data, None if it exceeds LAYER_BYTES, and the number of bytes read."""
     stream = zlib.decompressobj(zlib.MAX_WBITS | 32)
     try:
         plain = stream.decompress(data, LAYER_BYTES)
     except zlib.error:
-        return b""
-    return None if stream.unconsumed_tail else plain
+        return b"", 1
+    return None if stream.unconsumed_tail else plain, len(data) - len(stream.unused_data) - len(stream.unconsumed_tail)
 
 
-def _unpack(run: str) -> tuple[str, bool]:
-    """The text inside a base64 run, decompressed if need be, and whether it was too large to open."""
-    core = run.rstrip("=").replace("-", "+").replace("_", "/")
-    try:
-        data = binascii.a2b_base64(core[:len(core) - (len(core) % 4 == 1)] + "=" * (-len(core) % 4))
-    except binascii.Error:
-        return "", False
-    if data[:2] == b"\x1f\x8b" or data[:1] == b"\x78" and int.from_bytes(data[:2], "big") % 31 == 0:
-        plain = _inflate(data)
+def _decompressed(layer: Layer) -> Iterator[Layer | None]:
+    """What the compressed data in a layer of bytes expand to; None for each that is too large to open."""
+    at = 0
+    while found := COMPRESSED.search(layer.data, at):
+        plain, size = _inflate(memoryview(layer.data)[found.start():])
+        at = found.start() + size
         if plain is None:
-            return "", True
-        data = plain or data
-    text = data.decode("utf-8", "ignore")
-    return (text, False) if len(text.encode()) >= 0.9 * len(data) else ("", False)
+            yield None
+        elif plain:
+            yield Layer(plain.decode("latin-1"), *layer.span(found.start(), at), plain)
+
+
+def _decoded(layer: Layer, start: int, end: int) -> Iterator[Layer]:
+    """The bytes that a base64 run stands for, read from each of its first four characters.
+
+    Letters that precede base64 directly look like a part of it, so only one of
+    the four readings is in step with what was encoded.  Readings that hold
+    neither secrets nor further layers are left out.
+    """
+    breaks = [hit.span() for hit in WRAPS.finditer(layer.text, start, end)]
+    lines = list(zip([start, *(b for _, b in breaks)], [*(a for a, _ in breaks), end]))
+    code, places = "".join(layer.text[a:b] for a, b in lines).translate(STANDARD), None
+    for skipped in range(4):
+        size = len(code) - skipped
+        size -= size % 4 == 1
+        if size < 16:
+            break
+        data = binascii.a2b_base64(code[skipped:skipped + size] + "=" * (-size % 4))
+        text = data.decode("latin-1")
+        if not (COMPRESSED.search(data) or BASE64.search(text) or ESCAPES.search(text) or find_secrets(text)):
+            continue
+        if isinstance(layer.starts, int):
+            yield Layer(text, layer.starts, layer.ends, data)
+            continue
+        if places is None:
+            places = np.concatenate([np.arange(a, b) for a, b in lines])
+        at = 4 * np.arange(len(data))
+        first, last = places[skipped + at // 3], places[skipped + (at + 3) // 3]
+        yield Layer(text, first if layer.starts is None else np.asarray(layer.starts)[first],
+                    last + 1 if layer.ends is None else np.asarray(layer.ends)[last], data)
+
+
+def _opened(layer: Layer) -> Iterator[Layer | None]:
+    """The layers directly inside ``layer``, one at a time; None for each that is too large to open."""
+    if layer.data is not None:
+        yield from _decompressed(layer)
+    if ("%" in layer.text or "\\" in layer.text) and (plain := _unescape(layer)):
+        yield plain
+    for hit in BASE64.finditer(layer.text):
+        if hit.end() - hit.start() >= 16:
+            yield from _decoded(layer, *hit.span())
 
 
 def scan_text(text: str) -> tuple[list[tuple[int, int, str]], list[tuple[int, int, str]], int]:
     """Plain secrets, all secrets, and the number of compressed layers left closed.
 
-    A worklist starts with the text itself.  Each layer is scanned, then its
-    URL and Unicode escapes are replaced and its base64 runs are opened, which
-    gives new layers.  A layer seen before at the same place is not taken
-    again, so the list runs dry.  Secrets found in a layer are reported at the
-    characters of the whole text that they were decoded from.
+    The text is scanned, then its URL and Unicode escapes are replaced, its
+    base64 runs are decoded and compressed data expanded, which gives new layers
+    to treat alike.  A layer seen before at the same place is not taken again,
+    so the search ends.  Secrets found in a layer are reported at the characters
+    of the whole text that they were decoded from; for compressed data that is
+    all of it.
     """
     plain = find_secrets(text)
-    found, closed, seen, work = set(plain), 0, set(), [Layer(text)]
+    found, closed, seen, work = set(plain), 0, set(), [iter([Layer(text)])]
     while work:
-        layer = work.pop()
+        try:
+            layer = next(work[-1])
+        except StopIteration:
+            work.pop()
+            continue
+        if layer is None:
+            closed += 1
+            continue
         where = layer.span(0, len(layer.text)) if layer.text else (0, 0)
-        if (where, layer.text) in seen:
+        mark = where, blake2b(layer.text.encode("utf-8", "surrogatepass")).digest()
+        if mark in seen:
             continue
-        seen.add((where, layer.text))
+        seen.add(mark)
         if layer.starts is not None:
             for start, rank, end in find_secrets(layer.text):
                 a, b = layer.span(start, end)
                 found.add((a, rank, b))
-        if ("%" in layer.text or "\\" in layer.text) and (opened := _unescape(layer)):
-            work.append(opened)
-        for hit in BASE64.finditer(layer.text):
-            inner, large = _unpack(hit[0])
-            closed += large
-            if inner:
-                work.append(Layer(inner, *layer.span(*hit.span())))
+        work.append(_opened(layer))
     return sorted(plain), sorted(found), closed
 
 

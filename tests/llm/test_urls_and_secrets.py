@@ -2,10 +2,11 @@
 
 import base64
 import gzip
+import random
 import re
 from urllib.parse import quote
 
-from coverwise.llm.secrets import KINDS, document_secrets, scan_secrets, scan_text
+from coverwise.llm.secrets import KINDS, document_secrets, mask_text, scan_secrets, scan_text
 from coverwise.llm.url_rules import PAGE_RULES, judge_urls
 
 # Made up for these tests.
@@ -70,6 +71,25 @@ def test_escapes_within_escapes():
         assert ("access", 0, len(code + rest)) in spans_of(code + rest)
 
 
+def test_base64_in_any_position():
+    """Made-up keys in wrapped base64, after letters that look like base64, and among other bytes."""
+    noise = bytes(random.Random(1).randbytes(300))
+    inner = noise + f" {KEY} ".encode() + noise
+    packed = gzip.compress(inner)
+    for data in (inner, packed, b"x" * 40 + f" {KEY} ".encode() + b"y" * 50):
+        code = base64.b64encode(data).decode()
+        for width in (len(code), 76, 64, 10):
+            for wrap in ("\n", "\r\n    ", "\\n"):
+                lines = wrap.join(code[i:i + width] for i in range(0, len(code), width))
+                for before in ("", "/x/", "id_", "a-", "/abc"):
+                    text = f"see {before}{lines}\nafter"
+                    at = text.index(lines)
+                    hits = [(a, b) for kind, a, b in spans_of(text) if kind == "access"]
+                    assert len(hits) == 1 and at <= hits[0][0] < hits[0][1] <= at + len(lines), (width, wrap, before)
+                    assert data is packed or hits[0][1] - hits[0][0] < 80
+                    assert not [hit for hit in spans_of(mask_text(text)) if hit[0] == "access"]
+
+
 def test_secret_table(spark, tmp_path):
     texts = ["", None, f"token=abcdef {KEY} {'0af' * 9}", "x" * 200_000, f"{KEY} {KEY}"]
     docs = spark.createDataFrame([(i, t, "s") for i, t in enumerate([*texts, texts[2]])], "doc_id long, text string, spans string")
