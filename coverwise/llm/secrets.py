@@ -35,8 +35,11 @@ WRAPS = re.compile(WRAP)
 STANDARD = str.maketrans("-_", "+/")
 # How gzip and zlib data begin.
 COMPRESSED = re.compile(rb"\x1f\x8b\x08|\x78[\x01\x5e\x9c\xda]")
-# A compressed layer larger than this is not opened; it is counted instead.
-LAYER_BYTES = 1 << 26
+# Compressed data are expanded and scanned in pieces of this size.  Each piece begins
+# with the end of the one before, so that what crosses a border is whole in one of them.
+LAYER_BYTES, OVERLAP = 1 << 26, 1 << 16
+# Compressed data are read in steps, so that what precedes a damaged place is kept.
+STEP = 1 << 12
 
 
 @dataclass
@@ -46,13 +49,15 @@ class Layer:
     ``starts`` and ``ends`` are None where every character stands for itself,
     and plain numbers where the layer as a whole stands for one span.  ``data``
     holds the bytes of a layer that was decoded from base64 or decompressed; its
-    text has one character for each byte, whatever the bytes mean.
+    text has one character for each byte, whatever the bytes mean.  ``cut`` tells
+    that the layer goes on in another piece.
     """
 
     text: str
     starts: Sequence[int] | int | None = None
     ends: Sequence[int] | int | None = None
     data: bytes | None = None
+    cut: bool = False
 
     def span(self, start: int, end: int) -> tuple[int, int]:
         if self.starts is None:
@@ -90,7 +95,7 @@ def _unescape(layer: Layer) -> Layer | None:
     """The layer with all URL and Unicode escapes replaced, or None if it has none."""
     if isinstance(layer.starts, int):
         text = ESCAPES.sub(lambda hit: "".join(letter for letter, _, _ in _escaped(hit[0])), layer.text)
-        return Layer(text, layer.starts, layer.ends) if text != layer.text else None
+        return Layer(text, layer.starts, layer.ends, cut=layer.cut) if text != layer.text else None
     pieces, starts, ends, at = [], array("q"), array("q"), 0
 
     def copy(start: int, end: int) -> None:
@@ -116,26 +121,40 @@ def _unescape(layer: Layer) -> Layer | None:
     return Layer("".join(pieces), starts, ends)
 
 
-def _inflate(data: memoryview) -> tuple[bytes | None, int]:
-    """Decompressed gzip or zlib data, None if it exceeds LAYER_BYTES, and the number of bytes read."""
-    stream = zlib.decompressobj(zlib.MAX_WBITS | 32)
+def _inflate(data: memoryview) -> Iterator[tuple[bytes, int, bool]]:
+    """Pieces of decompressed gzip or zlib data, each with the number of bytes read so far and whether the data ended."""
+    stream, held, left, read = zlib.decompressobj(zlib.MAX_WBITS | 32), bytearray(), b"", 0
     try:
-        plain = stream.decompress(data, LAYER_BYTES)
+        while not stream.eof and (left or read < len(data)):
+            if not left:
+                left = data[read:read + STEP]
+                read += len(left)
+            held += stream.decompress(left, OVERLAP)
+            left = stream.unconsumed_tail
+            if len(held) >= LAYER_BYTES:
+                yield bytes(held), read, False
+                del held[:-OVERLAP]
+        held += stream.flush()
     except zlib.error:
-        return b"", 1
-    return None if stream.unconsumed_tail else plain, len(data) - len(stream.unused_data) - len(stream.unconsumed_tail)
+        pass
+    yield bytes(held), read - len(stream.unused_data), stream.eof
 
 
 def _decompressed(layer: Layer) -> Iterator[Layer | None]:
-    """What the compressed data in a layer of bytes expand to; None for each that is too large to open."""
+    """What all compressed data in a layer of bytes expand to, in pieces; None where the layer was cut inside such data."""
     at = 0
     while found := COMPRESSED.search(layer.data, at):
-        plain, size = _inflate(memoryview(layer.data)[found.start():])
-        at = found.start() + size
-        if plain is None:
+        start, waiting = found.start(), None
+        for plain, size, ended in _inflate(memoryview(layer.data)[start:]):
+            if waiting:
+                waiting.cut = True
+                yield waiting
+            waiting = Layer(plain.decode("latin-1"), *layer.span(start, start + size), plain) if plain else None
+        if waiting:
+            yield waiting
+        if layer.cut and not ended and start + size == len(layer.data):
             yield None
-        elif plain:
-            yield Layer(plain.decode("latin-1"), *layer.span(found.start(), at), plain)
+        at = start + (size if ended else 1)
 
 
 def _decoded(layer: Layer, start: int, end: int) -> Iterator[Layer]:
@@ -158,7 +177,7 @@ def _decoded(layer: Layer, start: int, end: int) -> Iterator[Layer]:
         if not (COMPRESSED.search(data) or BASE64.search(text) or ESCAPES.search(text) or find_secrets(text)):
             continue
         if isinstance(layer.starts, int):
-            yield Layer(text, layer.starts, layer.ends, data)
+            yield Layer(text, layer.starts, layer.ends, data, layer.cut)
             continue
         if places is None:
             places = np.concatenate([np.arange(a, b) for a, b in lines])
@@ -169,7 +188,7 @@ def _decoded(layer: Layer, start: int, end: int) -> Iterator[Layer]:
 
 
 def _opened(layer: Layer) -> Iterator[Layer | None]:
-    """The layers directly inside ``layer``, one at a time; None for each that is too large to open."""
+    """The layers directly inside ``layer``, one at a time; None for each whose rest is out of reach."""
     if layer.data is not None:
         yield from _decompressed(layer)
     if ("%" in layer.text or "\\" in layer.text) and (plain := _unescape(layer)):
@@ -180,14 +199,14 @@ def _opened(layer: Layer) -> Iterator[Layer | None]:
 
 
 def scan_text(text: str) -> tuple[list[tuple[int, int, str]], list[tuple[int, int, str]], int]:
-    """Plain secrets, all secrets, and the number of compressed layers left closed.
+    """Plain secrets, all secrets, and the number of compressed layers not read to their end.
 
     The text is scanned, then its URL and Unicode escapes are replaced, its
     base64 runs are decoded and compressed data expanded, which gives new layers
     to treat alike.  A layer seen before at the same place is not taken again,
     so the search ends.  Secrets found in a layer are reported at the characters
     of the whole text that they were decoded from; for compressed data that is
-    all of it.
+    all that was read up to there.
     """
     plain = find_secrets(text)
     found, closed, seen, work = set(plain), 0, set(), [iter([Layer(text)])]
@@ -201,7 +220,7 @@ def scan_text(text: str) -> tuple[list[tuple[int, int, str]], list[tuple[int, in
             closed += 1
             continue
         where = layer.span(0, len(layer.text)) if layer.text else (0, 0)
-        mark = where, blake2b(layer.text.encode("utf-8", "surrogatepass")).digest()
+        mark = where, blake2b(layer.data or layer.text.encode("utf-8", "surrogatepass")).digest()
         if mark in seen:
             continue
         seen.add(mark)
@@ -224,8 +243,9 @@ def scan_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     Spans are written ``kind:start:end``, joined by commas and ordered by start,
     then kind; positions count code points and the end is exclusive.
     ``plain_spans`` holds secrets written openly, ``spans`` also those inside
-    encoded layers.  ``unopened`` counts compressed layers over 64 MB, which are
-    not expanded.  Null and empty texts have no spans; repeated rows are
+    encoded layers.  ``unopened`` counts compressed layers not read to their
+    end: those inside other compressed data of over 64 MB, where a piece of 64 MB
+    ends within them.  Null and empty texts have no spans; repeated rows are
     scanned each; an empty table gives an empty result.
     """
 

@@ -4,8 +4,10 @@ import base64
 import gzip
 import random
 import re
+import zlib
 from urllib.parse import quote
 
+from coverwise.llm import secrets
 from coverwise.llm.secrets import KINDS, document_secrets, mask_text, scan_secrets, scan_text
 from coverwise.llm.url_rules import PAGE_RULES, judge_urls
 
@@ -90,6 +92,21 @@ def test_base64_in_any_position():
                     assert not [hit for hit in spans_of(mask_text(text)) if hit[0] == "access"]
 
 
+def test_large_and_joined_compressed_data(monkeypatch):
+    """Made-up keys past the first piece, across a border, in later members and before damage."""
+    monkeypatch.setattr(secrets, "LAYER_BYTES", 200_000)
+    fill, key = b"- " * 100_000, f" {KEY} ".encode()
+    damaged = bytearray(gzip.compress(key + random.Random(2).randbytes(50_000)))
+    damaged[30_000:] = b"\xff" * 20_000
+    for data in (gzip.compress(fill * 5 + key), gzip.compress(fill[:-9] + key + fill), gzip.compress(fill) + gzip.compress(b"-") + gzip.compress(key),
+                 zlib.compress(gzip.compress(key)), bytes(damaged)):
+        code = base64.b64encode(data).decode()
+        assert "access" in {kind for kind, _, _ in spans_of(code)} and scan_text(code)[2] == 0
+        assert "[access]" in mask_text(code)
+    inner = gzip.compress(random.Random(3).randbytes(400_000))
+    assert scan_text(base64.b64encode(gzip.compress(inner)).decode())[2] > 0
+
+
 def test_secret_table(spark, tmp_path):
     texts = ["", None, f"token=abcdef {KEY} {'0af' * 9}", "x" * 200_000, f"{KEY} {KEY}"]
     docs = spark.createDataFrame([(i, t, "s") for i, t in enumerate([*texts, texts[2]])], "doc_id long, text string, spans string")
