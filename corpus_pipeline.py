@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coverwise.llm.bpe import encode_documents
-from coverwise.llm.mixing import draw_documents
+from coverwise.llm.mixing import count_documents, document_topic, draw_documents
 from coverwise.llm.secrets import mask_secrets
 from coverwise.llm.simhash import near_duplicate_groups
 from coverwise.llm.toxicity import fit_to_labels, toxicity_score
@@ -41,8 +41,8 @@ def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """A sample whose sources, languages and topics have their target shares of all tokens."""
-    _, drawn = draw_documents(docs)
-    return docs.select(COLUMNS).where(drawn)
+    _, drawn = draw_documents(count_documents(docs))
+    return docs.withColumn("topic", document_topic()).where(drawn).select(COLUMNS)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import os
 from itertools import product
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from coverwise.llm.token_counts import count_tokens
+from coverwise.session import work_dir
+
 OTHER = "(other)"
 ROUNDS, CLOSE = 1_000, 1e-10
 
@@ -91,26 +95,35 @@ def is_drawn(row_id: Column, probability: Column, seed: int = 0) -> Column:
     return F.shiftrightunsigned(F.xxhash64(row_id, F.lit(seed)), 11) / F.lit(float(1 << 53)) < probability
 
 
-def document_features() -> tuple[dict[str, Column], Column]:
-    """Source, language and topic of a document, and its number of words as its tokens."""
+def document_topic() -> Column:
+    """What a document is about; null if no pattern occurs in it."""
     topic = F.lit(None).cast("string")
     for name, pattern in reversed(TOPICS.items()):
         topic = F.when(F.col("text").rlike(pattern), name).otherwise(topic)
-    tokens = F.coalesce(F.regexp_count("text", F.lit(r"\S+")), F.lit(0)).cast("long")
-    return {"source": F.col("source"), "lang": F.col("lang"), "topic": topic}, tokens
+    return topic
+
+
+def count_documents(docs: DataFrame) -> DataFrame:
+    """``doc_id, source, lang, topic, n_tokens`` of every document, stored so that tokens are counted once."""
+    rows = docs.select(F.struct("doc_id", "source", "lang", document_topic().alias("topic")).alias("row"), "text")
+    counts = count_tokens(rows, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), "row")
+    folder = f"{work_dir(docs.sparkSession, 'mixing')}/counts"
+    counts.select("id.*", "n_tokens").write.parquet(folder)
+    return docs.sparkSession.read.parquet(folder)
 
 
-def draw_documents(docs: DataFrame) -> tuple[Column, Column]:
-    """Probability and decision of each document under the standard targets."""
-    features, tokens = document_features()
-    chance = mixing_probability(docs, features, tokens, TARGETS, BUDGET)
+def draw_documents(counts: DataFrame) -> tuple[Column, Column]:
+    """Probability and decision of each document under the standard targets.
+
+    ``counts`` comes from ``count_documents``.  The columns returned fit every
+    table that has ``doc_id``, ``source``, ``lang`` and ``topic``.
+    """
+    chance = mixing_probability(counts, {axis: F.col(axis) for axis in TARGETS}, F.col("n_tokens"), TARGETS, BUDGET)
     return chance, is_drawn(F.col("doc_id"), chance)
 
 
 def document_mixture(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document with its classes, tokens, calibrated probability and whether it is drawn."""
-    docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
-    features, tokens = document_features()
-    chance, drawn = draw_documents(docs)
-    return docs.select("doc_id", *(column.alias(name) for name, column in features.items()), tokens.alias("n_tokens"),
-                       chance.alias("probability"), drawn.alias("drawn"))
+    counts = count_documents(spark.read.parquet(f"{sf_dir}/documents.parquet"))
+    chance, drawn = draw_documents(counts)
+    return counts.select("doc_id", *TARGETS, "n_tokens", chance.alias("probability"), drawn.alias("drawn"))

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from coverwise.llm.fingerprints import simhash
-from coverwise.llm.mixing import is_drawn, mixing_probability, rake
+from coverwise.llm.mixing import document_mixture, is_drawn, mixing_probability, rake
 from coverwise.llm.sharding import assign_shards, number_slots
 from coverwise.llm.simhash import near_duplicate_groups
+from coverwise.llm.token_counts import count_tokens
 from coverwise.llm.toxicity import toxicity_score, train_toxicity
 
 WORDS = "river stone garden window paper silver morning yellow travel market simple number".split()
@@ -60,6 +61,21 @@ def test_mixing(spark):
     assert empty.where(is_drawn(F.col("id"), mixing_probability(empty, kind, tokens, {"kind": {"a": 0.2}}, 0.4))).count() == 0
 
 
+def test_mixture_counts_tokens(spark, tmp_path, tokenizer_file):
+    """Languages reach their shares in tokens, also where a word has many of them."""
+    langs = ["en", "de", "fr", "es"]
+    rows = [(i, "river stone " * 20 if i % 4 else "zqxjkv" * 30, langs[i % 4], f"src{i // 4 % 3}") for i in range(2_000)] + [(None, None, None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    got = document_mixture(spark, str(tmp_path)).collect()
+    tokens = {r.id: r.n_tokens for r in count_tokens(docs, tokenizer_file).collect()}
+    assert len(got) == len(rows) and all(r.n_tokens == tokens[r.doc_id] for r in got)
+    held = {lang: sum(r.n_tokens * r.probability for r in got if r.lang == lang) for lang in langs}
+    counted = {lang: sum(r.n_tokens for r in got if r.lang == lang) for lang in langs}
+    assert counted["en"] > 2 * counted["de"]
+    assert abs(held["en"] / sum(held.values()) - 0.55) < 0.01
+
+
 def test_shards(spark):
     rng = random.Random(4)
     rows = [(i, 9 + int(rng.expovariate(0.01)), rng.randrange(1 << 32), rng.choice([0.1, 0.1, 0.7]), rng.random()) for i in range(4_000)]
