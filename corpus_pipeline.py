@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coverwise.llm.bpe import encode_documents
+from coverwise.llm.fingerprints import fingerprint_texts
 from coverwise.llm.mixing import count_documents, document_topic, draw_documents
 from coverwise.llm.secrets import mask_secrets
 from coverwise.llm.simhash import near_duplicate_groups
@@ -27,10 +28,23 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near copies."""
-    groups = near_duplicate_groups(docs, words_per_shingle=4, max_bits=4)
-    firsts = groups.where("id = component_id").select(F.col("id").alias("doc_id"))
-    return docs.select(COLUMNS).join(firsts, "doc_id", "left_semi")
+    """The document with the smallest id of each group of near copies.
+
+    Rows without an id all stay, as nothing tells which of them to prefer.  An id
+    names one document: of several rows with the same id one stays, and it is one
+    whose own text comes first in its group.
+    """
+    groups = near_duplicate_groups(docs, words_per_shingle=4, max_bits=4).withColumnRenamed("id", "doc_id").checkpoint()
+    firsts = groups.where("doc_id = component_id").select("doc_id", "fingerprint")
+    kept = docs.select(COLUMNS).join(firsts, "doc_id", "left_semi")
+    repeated = groups.where("doc_id IS NOT NULL").groupBy("doc_id").count().where("count > 1").select("doc_id").checkpoint()
+    if not repeated.isEmpty():
+        rows = kept.join(repeated, "doc_id", "left_semi").withColumn("row", F.monotonically_increasing_id()).checkpoint()
+        marks = fingerprint_texts(rows, "row", "text", 4).withColumnRenamed("id", "row")
+        chosen = (rows.select("row", "doc_id").join(marks, "row").join(firsts, ["doc_id", "fingerprint"], "left_semi")
+                  .groupBy("doc_id").agg(F.min("row").alias("row")))
+        kept = kept.join(repeated, "doc_id", "left_anti").unionByName(rows.join(chosen, "row", "left_semi").select(COLUMNS))
+    return kept.unionByName(docs.select(COLUMNS).where("doc_id IS NULL"))
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -110,6 +110,16 @@ def test_near_copies(spark):
     assert near_duplicate_groups(docs.limit(0)).count() == 0
 
 
+def test_near_copies_with_odd_ids(spark):
+    """Rows without an id stay; of rows that share an id one stays, and not a copy of another document."""
+    rng = random.Random(8)
+    a, b, c, d = (prose(rng, 80) for _ in range(4))
+    rows = [(3, a), (4, a), (7, b), (7, b), (9, a), (9, c), (None, d), (None, d), (None, a)]
+    docs = spark.createDataFrame([(i, text, "en", "s", len(text)) for i, text in rows], "doc_id long, text string, lang string, source string, n_chars long")
+    got = [(r.doc_id, r.text) for r in corpus_pipeline.drop_near_copies(spark, docs, "").collect()]
+    assert sorted(got, key=str) == sorted([(3, a), (7, b), (9, c), (None, d), (None, d), (None, a)], key=str)
+
+
 def test_pipeline(spark, tmp_path):
     rng = random.Random(6)
     key = "AKIA" + "Z" * 18
