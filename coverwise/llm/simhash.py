@@ -5,7 +5,9 @@ fingerprints form groups.  For each distinct fingerprint the distances to many
 reference fingerprints (pivots) are computed once.  Two fingerprints whose
 distances to some pivot are further apart than ``max_bits`` cannot link, so
 such pairs are discarded without comparing the fingerprints themselves; what
-is left is verified bit by bit.
+is left is verified bit by bit.  This serves the pairs between groups.  The
+groups are first drawn together by comparing each fingerprint with the smallest
+and the largest one of its key, bit by bit and without the pivots.
 
 Pairs come from block keys: the 64 bits are cut into ``blocks`` blocks, and two
 fingerprints within ``max_bits`` bits agree on at least ``blocks - max_bits``
