@@ -16,6 +16,7 @@ from coverwise.plans.reports import stage_claims
 from coverwise.session import work_dir
 from coverwise.sources import state
 from coverwise.sources.sinks import write_parquet
+from coverwise.sources.stored import StoredTable, bucketed_table
 from coverwise.sources.tables import CLAIMS, LOAD_MARKS
 
 MONEY = rolling.MONEY
@@ -376,19 +377,19 @@ def merge_claims(current: DataFrame | None, batch: DataFrame) -> DataFrame:
     return versions.merge_latest(current, batch.select(*CLAIM_COLUMNS), "claim_id", ["ingested_at"])
 
 
-def with_service_month(df: DataFrame) -> DataFrame:
-    return df.withColumn("service_month", F.trunc("service_date", "month"))
+def current_claims(spark: SparkSession, state_root: str, batch: DataFrame, buckets: int | None = None) -> StoredTable:
+    """The stored table of current claims: by claim, then by service month."""
+    return bucketed_table(spark, f"{state_root}/current", CLAIMS, "claim_id", batch, {"service_month": F.trunc("service_date", "month")}, buckets)
 
 
-def run_upsert_claims(spark: SparkSession, claims: DataFrame, state_root: str) -> DataFrame:
-    """Merge claim rows into the current table stored below ``state_root``,
-    partitioned by service month; return that table."""
-    store = f"{state_root}/current"
-    schema = T.StructType(CLAIMS.fields + [T.StructField("service_month", T.DateType())])
-    current = state.read_latest(spark, store, schema)
-    merged = merge_claims(None if current is None else current.drop("service_month"), claims)
-    path = state.write_version(spark, store, with_service_month(merged), partition_by=["service_month"])
-    return spark.read.schema(schema).parquet(path).select(*CLAIM_COLUMNS)
+def run_upsert_claims(spark: SparkSession, claims: DataFrame, state_root: str, buckets: int | None = None) -> DataFrame:
+    """Merge claim rows into the current table stored below ``state_root``; return that table.
+
+    Only the buckets of the claims that arrive are rewritten.
+    """
+    table = current_claims(spark, state_root, claims, buckets)
+    table.merge(claims, merge_claims)
+    return table.read()
 
 
 def upsert_claims(spark: SparkSession, root: str) -> DataFrame:

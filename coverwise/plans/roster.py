@@ -19,6 +19,7 @@ from coverwise.plans.common import load, template_profile
 from coverwise.session import work_dir
 from coverwise.sources import state
 from coverwise.sources.sinks import write_csv, write_parquet
+from coverwise.sources.stored import StoredTable, bucketed_table
 from coverwise.sources.tables import QUOTING, EMPLOYEES, ENRICHMENT_CACHE, LOAD_MARKS, without_tokens
 
 LEDGER_SCHEMA = "row_id bigint, field string, error_reason string"
@@ -427,11 +428,15 @@ def merge_employees(current: DataFrame | None, batch: DataFrame) -> DataFrame:
                                  ["updated_at", "line_no"])
 
 
-def run_upsert_employees(spark: SparkSession, employees: DataFrame, state_root: str) -> DataFrame:
-    """Merge roster rows into the current table stored below ``state_root``; return that table."""
-    store = f"{state_root}/current"
-    merged = merge_employees(state.read_latest(spark, store, EMPLOYEES), employees)
-    return spark.read.schema(EMPLOYEES).parquet(state.write_version(spark, store, merged))
+def run_upsert_employees(spark: SparkSession, employees: DataFrame, state_root: str, batch: int | None = None) -> DataFrame:
+    """Merge roster rows into the current table stored below ``state_root``; return that table.
+
+    People are kept in buckets, and only those of the people in ``employees`` are
+    rewritten.  A ``batch`` number counts once.
+    """
+    table = bucketed_table(spark, f"{state_root}/current", EMPLOYEES, "person_id", employees)
+    table.merge(employees, merge_employees, batch)
+    return table.read()
 
 
 def upsert_employees(spark: SparkSession, root: str) -> DataFrame:
@@ -456,32 +461,19 @@ def history_of(versions: DataFrame) -> DataFrame:
     return hist.select(*HISTORY_COLUMNS)
 
 
-def merge_history(stored_history: DataFrame | None, stored_versions: DataFrame | None,
-                  batch: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """``(versions, history)`` after adding ``batch``.
+def run_employee_history(spark: SparkSession, employees: DataFrame, state_root: str) -> DataFrame:
+    """Add roster rows to the person history stored below ``state_root``; return the history.
 
-    Versions keep every distinct line, so a late or out-of-order version is
-    placed exactly where it belongs; only the people in the batch have their
-    history rebuilt (closing the previous current row), everybody else's
-    rows are carried over unchanged.
+    A second table keeps every distinct line, so a late version is placed exactly
+    where it belongs.  Both are kept in buckets of people, and only those that the
+    new rows touch are rebuilt.  A run that stops between the two tables is made
+    good by running it again.
     """
-    versions = merge_versions(stored_versions, batch)
-    if stored_history is None:
-        return versions, history_of(versions)
-    people = batch.select(F.col("person_id").alias("__pid")).distinct()
-    touched = versions.join(people, versions["person_id"] == people["__pid"], "left_semi")
-    untouched = stored_history.join(people, stored_history["person_id"] == people["__pid"],
-                                    "left_anti")
-    return versions, untouched.select(*HISTORY_COLUMNS).unionByName(history_of(touched))
-
-
-def run_employee_history(spark: SparkSession, employees: DataFrame, state_root: str) -> DataFrame:
-    """Add roster rows to the person history stored below ``state_root``; return the history."""
-    stored_history = state.read_latest(spark, f"{state_root}/history", HISTORY_SCHEMA)
-    stored_versions = state.read_latest(spark, f"{state_root}/versions", EMPLOYEES)
-    versions, history = merge_history(stored_history, stored_versions, employees)
-    state.write_version(spark, f"{state_root}/versions", versions)
-    return spark.read.schema(HISTORY_SCHEMA).parquet(state.write_version(spark, f"{state_root}/history", history))
+    versions = bucketed_table(spark, f"{state_root}/versions", EMPLOYEES, "person_id", employees)
+    touched = versions.merge(employees, merge_versions)
+    history = StoredTable(spark, f"{state_root}/history", HISTORY_SCHEMA, versions.parts)
+    history.change(history_of(versions.read(touched)), touched)
+    return history.read()
 
 
 def employee_history(spark: SparkSession, root: str) -> DataFrame:

@@ -8,10 +8,10 @@ from pyspark.sql import types as T
 
 from coverwise.functions.text import bad_email_reason, email_valid
 from coverwise.operators import rolling
-from coverwise.plans.claims import CLAIM_COLUMNS
-from coverwise.plans.roster import EMPLOYEE_COLUMNS, merge_employees
+from coverwise.plans.roster import run_upsert_employees
 from coverwise.session import work_dir
 from coverwise.sources import state
+from coverwise.sources.stored import StoredTable
 from coverwise.sources.tables import CLAIMS, EMPLOYEES, table_path
 
 DAILY_SCHEMA = T.StructType([
@@ -29,8 +29,8 @@ SPIKE_SCHEMA = T.StructType([
     T.StructField("pct_change", T.DoubleType()),
 ])
 ROUTED_SCHEMA = T.StructType(EMPLOYEES.fields + [
-    T.StructField("valid", T.BooleanType()), T.StructField("error_reason", T.StringType()),
-    T.StructField("batch", T.LongType())])
+    T.StructField("valid", T.BooleanType()), T.StructField("error_reason", T.StringType())])
+LINES_PER_PART = 10_000_000
 
 
 # What the streamed tables hold once the whole feed has been applied.
@@ -54,60 +54,43 @@ def file_stream(spark: SparkSession, path: str, schema: T.StructType, batch_byte
     return reader.option("pathGlobFilter", name).parquet(folder)
 
 
-def _run(query) -> None:
+def run_batches(stream: DataFrame, apply, checkpoint: str) -> None:
+    """Apply ``apply(rows, batch id)`` to all rows that have arrived and not been applied yet."""
+    query = stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
 
 
-def _overwrite_batch(df: DataFrame, path: str, batch_id: int, by_month: str | None = None) -> None:
-    """Write ``df`` as partition ``batch=<id>`` of ``path``, replacing any earlier attempt.
-
-    With ``by_month`` (a date column) rows are also partitioned by its month
-    first, so readers of a date range skip the months they do not need.
-    """
-    out = df.withColumn("batch", F.lit(batch_id).cast("long"))
-    parts = ["batch"]
-    if by_month:
-        out = out.withColumn("month", F.trunc(by_month, "month"))
-        parts = ["month", "batch"]
-    (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*parts).parquet(path))
+# ---------------------------------------------------------------- claims
 
+def stored_claims(spark: SparkSession, store: str) -> StoredTable:
+    """The staged claims table, by month of arrival."""
+    return StoredTable(spark, store, CLAIMS, {"month": F.trunc("ingested_at", "month")})
 
-# ---------------------------------------------------------------- claims
 
 def ingest_claims(spark: SparkSession, stream: DataFrame, store: str, checkpoint: str) -> None:
-    """Add claim rows that are not stored yet to a Parquet table, in any order of arrival.
+    """Add claim rows that are not stored yet to the staged table, in any order of arrival.
 
-    Copies of a delivery share ``claim_id`` and ``ingested_at``.  Rows are
-    stored by month of arrival and batch, so a batch is only compared with the
-    months it touches, however late a copy comes, and a batch that is run again
-    replaces its own rows.
+    Copies of a delivery share ``claim_id`` and ``ingested_at``, so a batch is only
+    compared with the months it holds, however late a copy comes.  A batch that is run
+    again counts once.
     """
-    keys = ["claim_id", "ingested_at"]
-    stored_schema = T.StructType(CLAIMS.fields + [T.StructField("month", T.DateType()), T.StructField("batch", T.LongType())])
+    keys, table = ["claim_id", "ingested_at"], stored_claims(spark, store)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        fresh = batch.dropDuplicates(keys)
-        if state.exists(spark, store):
-            months = batch.agg(F.min(F.trunc("ingested_at", "month")).alias("first"), F.max(F.trunc("ingested_at", "month")).alias("last")).first()
-            stored = (spark.read.schema(stored_schema).parquet(store)
-                      .where((F.col("batch") != batch_id) & F.col("month").between(months["first"], months["last"])))
-            fresh = fresh.join(stored.select(*keys), keys, "left_anti").select(*CLAIM_COLUMNS)
-        _overwrite_batch(fresh, store, batch_id, by_month="ingested_at")
+        stored = table.read(table.touched(batch)).select(*keys)
+        table.change(batch.dropDuplicates(keys).join(stored, keys, "left_anti"), batch=batch_id)
+        table.compact()
 
-    _run(stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
-         .trigger(availableNow=True).start())
+    run_batches(stream, write, checkpoint)
 
 
 def stream_claims_ingest(spark: SparkSession, root: str) -> DataFrame:
     """Restartable staged claims table fed by the claims stream."""
     base = work_dir(spark, "stream_claims_ingest")
     ingest_claims(spark, file_stream(spark, table_path(root, "claims"), CLAIMS), f"{base}/staged", f"{base}/checkpoint")
-    if not state.exists(spark, f"{base}/staged"):
-        return spark.createDataFrame([], CLAIMS)
-    return spark.read.schema(CLAIMS).parquet(f"{base}/staged").select(*CLAIM_COLUMNS)
+    return stored_claims(spark, f"{base}/staged").read()
 
 
 def counted_claims(stream: DataFrame, max_lag_days: int = 30) -> DataFrame:
@@ -116,149 +99,133 @@ def counted_claims(stream: DataFrame, max_lag_days: int = 30) -> DataFrame:
     return stream.filter(F.col("service_date").isNotNull() & (lag <= max_lag_days))
 
 
-def daily_partials(stream: DataFrame, store: str, checkpoint: str) -> None:
-    """Per micro-batch daily totals, stored as partitions ``month=/batch=``."""
-    def write(batch: DataFrame, batch_id: int) -> None:
-        _overwrite_batch(rolling.daily_totals(batch), store, batch_id, by_month="service_date")
-
-    q = (stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
-         .trigger(availableNow=True).start())
-    _run(q)
-
-
-def daily_from_partials(spark: SparkSession, store: str, first_day=None, last_day=None) -> DataFrame:
-    """Combine batch partials into one row per company and day, optionally
-    only for days in ``[first_day, last_day]`` (month partitions outside the
-    range are not read)."""
-    schema = T.StructType(DAILY_SCHEMA.fields + [T.StructField("month", T.DateType()),
-                                                 T.StructField("batch", T.LongType())])
-    if not state.exists(spark, store):
-        return spark.createDataFrame([], DAILY_SCHEMA)
-    parts = spark.read.schema(schema).parquet(store)
-    if first_day is not None:
-        parts = parts.filter(
-            (F.col("month") >= F.trunc(first_day, "month")) & (F.col("month") <= last_day)
-            & F.col("service_date").between(first_day, last_day))
-    return parts.groupBy("company_ein", "service_date").agg(
+def stored_partials(spark: SparkSession, store: str) -> StoredTable:
+    """Daily totals of each batch, by service month."""
+    return StoredTable(spark, store, DAILY_SCHEMA, {"month": F.trunc("service_date", "month")})
+
+
+def add_daily_partials(table: StoredTable, batch: DataFrame, batch_id: int) -> None:
+    """Add a batch's daily totals; months that many batches have added to are summed up."""
+    table.change(rolling.daily_totals(batch), batch=batch_id)
+    table.compact(combined_partials)
+
+
+def combined_partials(partials: DataFrame) -> DataFrame:
+    """One row per company and day from the totals of several batches."""
+    return partials.groupBy("company_ein", "service_date").agg(
         F.sum("claims").cast("long").alias("claims"),
         F.sum("total_amount").cast(rolling.MONEY).alias("total_amount"))
 
 
+def keep_daily_cost(spark: SparkSession, stream: DataFrame, base: str) -> None:
+    """Add the stream's claims to the stored daily cost below ``base``."""
+    table = stored_partials(spark, f"{base}/partials")
+    run_batches(stream, lambda batch, batch_id: add_daily_partials(table, batch, batch_id), f"{base}/checkpoint")
+
+
 def stream_daily_claim_cost(spark: SparkSession, root: str) -> DataFrame:
     """Streaming daily cost per company, claims more than 30 days late dropped."""
     base = work_dir(spark, "stream_daily_claim_cost")
-    stream = counted_claims(file_stream(spark, table_path(root, "claims"), CLAIMS))
-    daily_partials(stream, f"{base}/partials", f"{base}/checkpoint")
-    return daily_from_partials(spark, f"{base}/partials")
+    keep_daily_cost(spark, counted_claims(file_stream(spark, table_path(root, "claims"), CLAIMS)), base)
+    return combined_partials(stored_partials(spark, f"{base}/partials").read())
+
+
+# A day can be 90 days from another in the fifth calendar month, never in a later one.
+REACH_MONTHS = 4
+
+
+def _spread(months: DataFrame, first: int, last: int) -> DataFrame:
+    """Companies and months from ``first`` to ``last`` months after those given, each once."""
+    steps = F.explode(F.sequence(F.lit(first), F.lit(last)))
+    return months.select("company", "month", steps.alias("step")).select("company", F.add_months("month", F.col("step")).alias("month")).distinct()
+
+
+def _in_months(rows: DataFrame, months: DataFrame, company: str, day: str, how: str = "left_semi") -> DataFrame:
+    """``rows`` of the companies and months given, or all others with ``how="left_anti"``."""
+    return rows.join(months, rows[company].eqNullSafe(months["company"]) & (F.trunc(rows[day], "month") == months["month"]), how)
+
+
+def stored_alerts(spark: SparkSession, base: str) -> StoredTable:
+    """The spike alerts, by the month in which their window ends."""
+    return StoredTable(spark, f"{base}/alerts", SPIKE_SCHEMA, {"month": F.trunc("window_end", "month")})
 
 
 def maintain_spike_alerts(spark: SparkSession, stream: DataFrame, base: str) -> None:
     """Keep a spike alert table current as claims arrive, in any order.
 
-    Each batch stores its daily partials.  A claim on day d can only change
-    windows ending on d .. d+90, so for every company in the batch the spike
-    rows ending between its earliest day and its latest day + 90 are
-    recomputed from the partials of that span (plus the 90 days before it)
-    and swapped into the alert table, a new stored version.  Rows no longer
-    flagged disappear; replaying a batch recomputes the same rows.
+    A claim can only change windows that end in its own month or the four after it.
+    Those months of its company are worked out again from the stored daily totals, and
+    no other month is read or written, however far apart the dates of a batch lie.
+    Running a batch again gives the same rows.
     """
-    partials, alerts_root = f"{base}/partials", f"{base}/alerts"
-    reach = 90
+    partials, alerts = stored_partials(spark, f"{base}/partials"), stored_alerts(spark, base)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        _overwrite_batch(rolling.daily_totals(batch), partials, batch_id, by_month="service_date")
-        spans = (batch.filter(F.col("service_date").isNotNull())
-                 .groupBy(F.col("company_ein").alias("__c"))
-                 .agg(F.min("service_date").alias("__lo"), F.max("service_date").alias("__hi")))
-        # Two dates bound the days this batch can change; month partitions
-        # outside them are skipped.
-        bounds = spans.agg((F.min(F.unix_date("__lo")) - reach).alias("lo"), (F.max(F.unix_date("__hi")) + reach).alias("hi")).first()
-        if bounds["lo"] is None:
-            return
-        lo, hi = F.date_from_unix_date(F.lit(bounds["lo"])), F.date_from_unix_date(F.lit(bounds["hi"]))
-        daily = daily_from_partials(spark, partials, lo, hi)
-        near = daily.join(spans, daily["company_ein"].eqNullSafe(spans["__c"])
-                          & daily["service_date"].between(F.date_sub("__lo", reach),
-                                                          F.date_add("__hi", reach)), "left_semi")
-        fresh = rolling.spikes_from_daily(near)
-        fresh = (fresh.join(spans, fresh["company_name"].eqNullSafe(spans["__c"])
-                            & fresh["window_end"].between(F.col("__lo"), F.date_add("__hi", reach)),
-                            "left_semi"))
-        current = state.read_latest(spark, alerts_root, SPIKE_SCHEMA)
-        if current is None:
-            table = fresh
-        else:
-            kept = current.join(spans, current["company_name"].eqNullSafe(spans["__c"])
-                                & current["window_end"].between(F.col("__lo"), F.date_add("__hi", reach)),
-                                "left_anti")
-            table = kept.unionByName(fresh)
-        state.write_version(spark, alerts_root, table)
-
-    q = (stream.writeStream.foreachBatch(write).option("checkpointLocation", f"{base}/checkpoint")
-         .trigger(availableNow=True).start())
-    _run(q)
+        add_daily_partials(partials, batch, batch_id)
+        claimed = batch.where("service_date IS NOT NULL").select(F.col("company_ein").alias("company"), F.trunc("service_date", "month").alias("month"))
+        changed = _spread(claimed.distinct(), 0, REACH_MONTHS).checkpoint()
+        needed = _spread(changed, -REACH_MONTHS, 0)
+        months = [f"month={row.month}" for row in needed.select("month").distinct().collect()]
+        daily = combined_partials(_in_months(partials.read(months), needed, "company_ein", "service_date"))
+        fresh = _in_months(rolling.spikes_from_daily(daily), changed, "company_name", "window_end")
+        rewritten = [f"month={row.month}" for row in changed.select("month").distinct().collect()]
+        kept = _in_months(alerts.read(rewritten), changed, "company_name", "window_end", "left_anti")
+        alerts.change(kept.unionByName(fresh), rewritten, batch_id)
+
+    run_batches(stream, write, f"{base}/checkpoint")
 
 
 def stream_cost_spike_alerts(spark: SparkSession, root: str) -> DataFrame:
     """The spike alert table after the claims stream has been applied."""
     base = work_dir(spark, "stream_cost_spike_alerts")
     maintain_spike_alerts(spark, file_stream(spark, table_path(root, "claims"), CLAIMS), base)
-    return state.read_latest_or_empty(spark, f"{base}/alerts", SPIKE_SCHEMA)
+    return stored_alerts(spark, base).read()
 
 
 # ---------------------------------------------------------------- roster
 
 def apply_employee_upserts(spark: SparkSession, stream: DataFrame, base: str) -> None:
-    """Merge each roster batch into the current employee table (new version)."""
-    store = f"{base}/current"
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        merged = merge_employees(state.read_latest(spark, store, EMPLOYEES), batch)
-        state.write_version(spark, store, merged)
-
-    q = (stream.writeStream.foreachBatch(write).option("checkpointLocation", f"{base}/checkpoint")
-         .trigger(availableNow=True).start())
-    _run(q)
+    """Merge each roster batch into the current employee table below ``base``."""
+    run_batches(stream, lambda batch, batch_id: run_upsert_employees(spark, batch, base, batch_id), f"{base}/checkpoint")
 
 
 def stream_employee_upserts(spark: SparkSession, root: str) -> DataFrame:
     """The current employee table after the roster stream has been applied."""
     base = work_dir(spark, "stream_employee_upserts")
     apply_employee_upserts(spark, file_stream(spark, table_path(root, "employees"), EMPLOYEES), base)
-    return state.read_latest_or_empty(spark, f"{base}/current", EMPLOYEES).select(*EMPLOYEE_COLUMNS)
+    return StoredTable(spark, f"{base}/current", EMPLOYEES).read()
+
+
+def stored_lines(spark: SparkSession, base: str, table: str) -> StoredTable:
+    """Routed roster lines, ``staged`` or in ``quarantine``, by ranges of line numbers."""
+    return StoredTable(spark, f"{base}/{table}", ROUTED_SCHEMA, {"lines": F.floor(F.col("line_no") / LINES_PER_PART)})
 
 
 def validate_roster_stream(spark: SparkSession, stream: DataFrame, base: str) -> None:
     """Route streamed roster lines: valid ones to ``staged``, bad emails to
     ``quarantine`` with a reason.
 
-    Lines are de-duplicated on ``line_no`` by the stream's own state (a line
-    delivered twice is dropped however late it comes), and each micro-batch
-    is written as partition ``batch=<id>`` of both tables, so a replayed
-    batch replaces its own rows.  For very many lines, configure a RocksDB
-    state store.
+    A line delivered again is dropped, however late it comes: a batch is compared with
+    the stored lines of its ranges, so the stream itself remembers nothing.  Copies of
+    a line are alike and go the same way.
     """
-    staged, quarantine = f"{base}/staged", f"{base}/quarantine"
+    ok = email_valid("email")
+    routes = {"staged": ok, "quarantine": ~ok}
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        ok = email_valid("email")
-        checked = batch.select("*", ok.alias("valid"),
-                               F.when(~ok, bad_email_reason("email")).alias("error_reason"))
-        _overwrite_batch(checked.filter("valid"), staged, batch_id)
-        _overwrite_batch(checked.filter("NOT valid"), quarantine, batch_id)
+        lines = batch.dropDuplicates(["line_no"]).select("*", ok.alias("valid"), F.when(~ok, bad_email_reason("email")).alias("error_reason"))
+        for name, chosen in routes.items():
+            table = stored_lines(spark, base, name)
+            known = table.read(table.touched(batch)).select("line_no")
+            table.change(lines.where(chosen).join(known, "line_no", "left_anti"), batch=batch_id)
+            table.compact()
 
-    q = (stream.dropDuplicates(["line_no"]).writeStream.foreachBatch(write)
-         .option("checkpointLocation", f"{base}/checkpoint").trigger(availableNow=True).start())
-    _run(q)
+    run_batches(stream, write, f"{base}/checkpoint")
 
 
 def stream_employee_validation(spark: SparkSession, root: str) -> DataFrame:
     """Validation outcome per distinct roster line after the stream ran."""
     base = work_dir(spark, "stream_employee_validation")
     validate_roster_stream(spark, file_stream(spark, table_path(root, "employees"), EMPLOYEES), base)
-    cols = ["line_no", "person_id", "valid", "error_reason"]
-    out = spark.createDataFrame([], ROUTED_SCHEMA).select(*cols)
-    for path in (f"{base}/staged", f"{base}/quarantine"):
-        if state.exists(spark, path):
-            out = out.unionByName(spark.read.schema(ROUTED_SCHEMA).parquet(path).select(*cols))
-    return out
+    lines = stored_lines(spark, base, "staged").read().unionByName(stored_lines(spark, base, "quarantine").read())
+    return lines.select("line_no", "person_id", "valid", "error_reason")

@@ -165,13 +165,13 @@ def load_cache(spark, root):
     return load(spark, root, "enrichment_cache").select("domain")
 
 
-def test_history_merged_in_batches_equals_one_pass(spark, small_root):
+def test_history_merged_in_batches_equals_one_pass(spark, small_root, tmp_dir):
     from coverwise.plans.common import load
     emp = load(spark, small_root, "employees")
-    _, one = jobs.merge_history(None, None, emp)
+    one = jobs.run_employee_history(spark, emp, f"{tmp_dir}/one")
     cut = emp.approxQuantile("line_no", [0.5], 0.0)[0]
-    v1, h1 = jobs.merge_history(None, None, emp.filter(F.col("line_no") > cut))
-    _, both = jobs.merge_history(h1, v1, emp.filter(F.col("line_no") <= cut))
+    jobs.run_employee_history(spark, emp.filter(F.col("line_no") > cut), f"{tmp_dir}/both")
+    both = jobs.run_employee_history(spark, emp.filter(F.col("line_no") <= cut), f"{tmp_dir}/both")
 
     def rows(df):
         return sorted(tuple("" if v is None else str(v) for v in r) for r in df.collect())
@@ -192,14 +192,14 @@ def test_current_table_merged_in_batches_equals_one_pass(spark, small_root):
         assert df.exceptAll(one).count() == 0 and one.exceptAll(df).count() == 0
 
 
-def test_late_version_between_repeats_is_placed_exactly(spark):
+def test_late_version_between_repeats_is_placed_exactly(spark, tmp_dir):
     # Made-up versions of one person: X at t2 and t3, then a late Y at t2.5.
     def version(line, title, hour):
         return (7, "Name 7", title, "p@x.example", "1", "2022-01-01", None,
                 dt.datetime(2024, 1, 1, hour), line)
     early = spark.createDataFrame([version(1, "X", 2), version(2, "X", 4)], EMPLOYEES)
     late = spark.createDataFrame([version(3, "Y", 3)], EMPLOYEES)
-    v1, h1 = jobs.merge_history(None, None, early)
-    _, h2 = jobs.merge_history(h1, v1, late)
+    jobs.run_employee_history(spark, early, tmp_dir)
+    h2 = jobs.run_employee_history(spark, late, tmp_dir)
     got = sorted((r["line_no"], r["title"], r["is_current"]) for r in h2.collect())
     assert got == [(1, "X", False), (2, "X", True), (3, "Y", False)]

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from coverwise.plans.common import load
 from coverwise.plans.reports import cost_spikes
 from coverwise.streaming import feeds
-from coverwise.sources import state
+from coverwise.sources.stored import StoredTable
 from coverwise.sources.tables import CLAIMS, EMPLOYEES
 
 
@@ -30,7 +30,7 @@ def test_claims_ingest_across_batches_and_restart(spark, small_root, tmp_dir):
     sink, ck = f"{tmp_dir}/sink", f"{tmp_dir}/ck"
     feeds.ingest_claims(spark, feeds.file_stream(spark, src, CLAIMS), sink, ck)
     feeds.ingest_claims(spark, feeds.file_stream(spark, src, CLAIMS), sink, ck)
-    got = spark.read.schema(CLAIMS).parquet(sink).select(*CLAIMS.fieldNames())
+    got = feeds.stored_claims(spark, sink).read()
     want = raw.distinct()
     assert got.count() == want.count()
     assert got.exceptAll(want).count() == 0
@@ -42,7 +42,7 @@ def test_spike_alerts_equal_batch_report(spark, small_root, tmp_dir):
     split_table(spark, raw, src, "claim_id", parts=3)
     base = f"{tmp_dir}/alerts"
     feeds.maintain_spike_alerts(spark, feeds.file_stream(spark, src, CLAIMS), base)
-    got = state.read_latest(spark, f"{base}/alerts")
+    got = feeds.stored_alerts(spark, base).read()
     want = cost_spikes(spark, small_root)
     assert got.count() == want.count()
     assert got.exceptAll(want).count() == 0
@@ -54,9 +54,9 @@ def test_employee_upserts_replay_changes_nothing(spark, small_root, tmp_dir):
     split_table(spark, raw, src, "line_no", parts=3)
     base = f"{tmp_dir}/up"
     feeds.apply_employee_upserts(spark, feeds.file_stream(spark, src, EMPLOYEES), base)
-    first = state.read_latest(spark, f"{base}/current")
+    first = StoredTable(spark, f"{base}/current", EMPLOYEES).read()
     feeds.apply_employee_upserts(spark, feeds.file_stream(spark, src, EMPLOYEES), base)
-    second = state.read_latest(spark, f"{base}/current")
+    second = StoredTable(spark, f"{base}/current", EMPLOYEES).read()
     assert first.exceptAll(second).count() == 0 and second.exceptAll(first).count() == 0
     assert first.count() == raw.select("person_id").distinct().count()
 
@@ -68,8 +68,7 @@ def test_validation_stream_keeps_each_line_once(spark, small_root, tmp_dir):
     base = f"{tmp_dir}/val"
     feeds.validate_roster_stream(spark, feeds.file_stream(spark, src, EMPLOYEES), base)
     feeds.validate_roster_stream(spark, feeds.file_stream(spark, src, EMPLOYEES), base)
-    got = (spark.read.schema(feeds.ROUTED_SCHEMA).parquet(f"{base}/staged").select("line_no")
-           .unionByName(spark.read.schema(feeds.ROUTED_SCHEMA).parquet(f"{base}/quarantine").select("line_no")))
+    got = feeds.stored_lines(spark, base, "staged").read().unionByName(feeds.stored_lines(spark, base, "quarantine").read()).select("line_no")
     assert got.count() == raw.select("line_no").distinct().count()
     assert got.distinct().count() == got.count()
 
