@@ -8,7 +8,8 @@ from coverwise.plans import reports, roster_sql
 from coverwise.plans.roster import roster_mismatch, run_clean_employees
 from coverwise.session import work_dir
 from coverwise.sources.sinks import write_parquet
-from coverwise.sources.tables import NULL_TOKENS, SCHEMAS, read_csv_typed, read_json_lookup, table_path, without_tokens
+from coverwise.sources.tables import (NULL_TOKENS, SCHEMAS, csv_columns, read_csv_ordered, read_csv_typed, read_json_lookup, table_path,
+                                      without_tokens)
 
 # Row counts of the five outputs, from the statements of each output.
 BENEFITS_NIGHTLY_RUN_SQL = f"""
@@ -51,10 +52,13 @@ def stage_delivery(spark: SparkSession, files: str, staged: str) -> None:
     """Write the tables delivered as CSV and JSON files in ``files`` as typed Parquet in ``staged``.
 
     An empty field is null.  A missing file, or a number or date that does not
-    parse, fails the run.
+    parse, fails the run.  A roster without line numbers gets them from its file order.
     """
     for name in ("employees", "plans", "claims"):
-        rows = read_csv_typed(spark, f"{files}/{name}.csv", SCHEMAS[name]).select(*SCHEMAS[name].names)
+        path, schema = f"{files}/{name}.csv", SCHEMAS[name]
+        numbered = name != "employees" or "line_no" in csv_columns(spark, path)
+        rows = read_csv_typed(spark, path, schema) if numbered else read_csv_ordered(spark, path, schema, null_tokens=[""], strict=True)
+        rows = rows.select(*schema.names)
         write_parquet(without_tokens(rows, [""]), table_path(staged, name))
     write_parquet(read_json_lookup(spark, f"{files}/company_lookup.json"), table_path(staged, "company_lookup"))
     template = spark.read.schema(SCHEMAS["enrichment_template"]).option("multiLine", True).json(f"{files}/enrichment_template.json")

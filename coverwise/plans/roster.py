@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -22,6 +21,7 @@ from coverwise.sources.sinks import write_csv, write_parquet
 from coverwise.sources.stored import StoredTable, bucketed_table
 from coverwise.sources.tables import QUOTING, EMPLOYEES, ENRICHMENT_CACHE, LOAD_MARKS, without_tokens
 
+FETCHED_PROFILES = T.StructType([*ENRICHMENT_CACHE.fields, T.StructField("tries", T.IntegerType())])
 LEDGER_SCHEMA = "row_id bigint, field string, error_reason string"
 
 
@@ -76,29 +76,34 @@ def validation_ledger(frames: RosterFrames, clean: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- stored state
 
+def stored_profiles(spark: SparkSession, state_root: str) -> StoredTable:
+    """Profiles fetched by earlier runs."""
+    return StoredTable(spark, f"{state_root}/enrichment_cache", FETCHED_PROFILES)
+
+
 def refresh_cache(spark: SparkSession, root: str | dict[str, str], kept: DataFrame, state_root: str,
-                  resolver=None, template: dict | None = None, first_wait: float = 0.5) -> tuple[DataFrame, str]:
+                  resolver=None, template: dict | None = None, first_wait: float = 0.5) -> tuple[DataFrame, DataFrame]:
     """Resolve profiles for unseen kept domains and append them to the cache.
 
-    The stored cache is ``<root>/enrichment_cache.parquet`` plus the segments
-    appended under ``state_root``.  Stored rows win and never expire; only
+    The stored cache is ``<root>/enrichment_cache.parquet`` plus the profiles
+    added under ``state_root``.  Stored rows win and never expire; only
     domains not stored yet are resolved, each once, by ``resolver`` (a
     function of the domain, called with retries) or, by default, from the
-    enrichment template.  New rows are written as one segment before
-    anything joins to them, so a run costs the new domains only.  Returns the
-    whole cache and the path of the new segment.
+    enrichment template.  New rows are stored before anything joins to them, so
+    a run costs the new domains only, and many small additions are merged.
+    Returns the whole cache and the new rows.
     """
-    cache_root = f"{state_root}/enrichment_cache"
-    base = load(spark, root, "enrichment_cache")
-    stored = base.unionByName(state.read_segments(spark, cache_root, ENRICHMENT_CACHE))
+    profiles = stored_profiles(spark, state_root)
+    stored = load(spark, root, "enrichment_cache").unionByName(profiles.read().drop("tries"))
     unseen = enrichment.unseen_keys(roster.kept_domains(kept), stored)
     if resolver is None:
         profile = template if template is not None else template_profile(spark, root)
-        fresh = enrichment.template_profiles(unseen, profile)
+        fresh = enrichment.template_profiles(unseen, profile).withColumn("tries", F.lit(None).cast("int"))
     else:
         fresh = enrichment.resolve_with_retry(unseen, resolver, first_wait=first_wait)
-    added = state.append_segment(spark, cache_root, fresh, uuid.uuid4().hex[:12])
-    return stored.unionByName(spark.read.schema(ENRICHMENT_CACHE).parquet(added)), added
+    added = profiles.change(fresh)
+    profiles.compact()
+    return stored.unionByName(added.drop("tries")), added
 
 
 def refreshed_cache(spark: SparkSession, root: str, kept: DataFrame, state_root: str,
@@ -116,8 +121,7 @@ def resolve_company_profiles(spark: SparkSession, root: str, state_root: str, re
     so a later run does not fetch them again.  ``tries`` counts the calls.
     """
     _, added = refresh_cache(spark, root, kept_roster(spark, root), state_root, resolver, first_wait=first_wait)
-    columns = "domain string, tries int, industry string, revenue string, headcount string"
-    return spark.read.schema(columns).parquet(added)
+    return added.select("domain", "tries", *enrichment.PROFILE_FIELDS)
 
 
 def stored_marks(spark: SparkSession, root: str, state_root: str) -> DataFrame:

@@ -80,33 +80,3 @@ def exists(spark: SparkSession, path: str) -> bool:
 def is_folder(spark: SparkSession, path: str) -> bool:
     fs, hpath, _ = _fs(spark, path)
     return fs.getFileStatus(hpath).isDirectory()
-
-
-def _segments(spark: SparkSession, root: str) -> list[str]:
-    fs, hpath, jvm = _fs(spark, root)
-    if not fs.exists(hpath):
-        return []
-    out = []
-    for status in fs.listStatus(hpath):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith("segment="):
-            if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-                out.append(f"{root.rstrip('/')}/{name}")
-    return sorted(out)
-
-
-def read_segments(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
-    """All complete appended segments of an append-only stored table."""
-    paths = _segments(spark, root)
-    if not paths:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(*paths)
-
-
-def append_segment(spark: SparkSession, root: str, df: DataFrame, name: str) -> str:
-    """Append ``df`` as segment ``name``; an unfinished earlier attempt with
-    the same name is replaced, a finished one is kept as it is."""
-    path = f"{root.rstrip('/')}/segment={name}"
-    if path not in _segments(spark, root):
-        df.write.mode("overwrite").parquet(path)
-    return path

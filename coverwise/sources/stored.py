@@ -98,7 +98,7 @@ class StoredTable:
         found = self._files.globStatus(self._path(f"{self.root}/data/{folder}/" + "/".join("*=*" for _ in names)))
         return folder, ["/".join(str(s.getPath()).split("/")[-len(names):]) for s in found]
 
-    def change(self, rows: DataFrame, replaced: Iterable[str] = (), batch: int | None = None, notes: dict | None = None) -> DataFrame:
+    def change(self, rows: DataFrame, replaced: Iterable[str] = (), batch: int | None = None) -> DataFrame:
         """Add ``rows``, instead of all rows with the ``replaced`` values; return the rows added.
 
         A ``batch`` number that is not above the last one stored changes nothing, so a
@@ -111,9 +111,14 @@ class StoredTable:
         kept = {part: folders for part, folders in view["folders"].items() if part.split("/")[0] not in gone}
         for part in written:
             kept[part] = [*kept.get(part, []), folder]
-        self._store_view({"folders": kept, "batch": view["batch"] if batch is None else batch, "notes": {**view["notes"], **(notes or {})}})
+        self._store_view({"folders": kept, "batch": view["batch"] if batch is None else batch, "notes": view["notes"]})
         return self._rows([f"{self.root}/data/{folder}/{part}".rstrip("/") for part in written])
 
+    def note(self, **notes) -> None:
+        """Keep values that JSON can hold with the table."""
+        view = self.view()
+        self._store_view({**view, "notes": {**view["notes"], **notes}})
+
     def merge(self, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], batch: int | None = None) -> list[str]:
         """Replace the parts that ``rows`` touch by ``combine(stored rows, rows)``; return those parts."""
         if batch is not None and batch <= self.view()["batch"]:
@@ -140,5 +145,5 @@ def bucketed_table(spark: SparkSession, root: str, schema: T.StructType, key: st
     count = notes.get("buckets") or buckets or max(4, rows.count() // ROWS_PER_BUCKET)
     table = StoredTable(spark, root, schema, {"bucket": F.pmod(F.xxhash64(key), F.lit(count)), **(parts or {})})
     if not notes:
-        table._store_view({**table.view(), "notes": {"buckets": count}})
+        table.note(buckets=count)
     return table

@@ -120,6 +120,11 @@ def typed(field: T.StructField, strict: bool) -> Column:
     return F.when(text.isNull() | text.rlike(r"^\s*\d{4}-\d{2}-\d{2}\s*$"), value).otherwise(bad.cast("date"))
 
 
+def csv_columns(spark: SparkSession, path: str, sep: str = ",") -> list[str]:
+    """The column names in the header of a CSV, without outer spaces."""
+    return [c.strip() for c in spark.read.option("header", True).option("sep", sep).csv(path).columns]
+
+
 def read_csv_typed(spark: SparkSession, path: str, schema: T.StructType,
                    sep: str = ",", strict: bool = True) -> DataFrame:
     """Read a CSV with a header, binding columns by trimmed name.
@@ -152,16 +157,18 @@ NULL_TOKENS = ["", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-n
 
 
 def read_csv_ordered(spark: SparkSession, path: str, schema: T.StructType, order_col: str = "line_no",
-                     sep: str = ",", null_tokens: list[str] | None = None) -> DataFrame:
+                     sep: str = ",", null_tokens: list[str] | None = None, strict: bool = False) -> DataFrame:
     """Read a CSV export with known missing-value tokens as null and
     ``order_col`` numbering the data rows in file order (1, 2, ...).
 
+    ``path`` is a file or a folder of files whose names sort in their order.
+
     Spark packs file splits into tasks by size, so task order is not file
     order.  Each row instead carries its file, the start of its split and a
     row id taken at the scan (consecutive inside a split).  A summary with one
     row per split gives each split its starting number through a window over
-    the splits (a few rows per file), joined back by split.  Non-text
-    columns are cast leniently: bad values become null.
+    the splits (a few rows per file), joined back by split.  A value
+    that does not parse is null, or fails the query with ``strict``.
     """
     from pyspark.sql import Window
 
@@ -178,7 +185,7 @@ def read_csv_ordered(spark: SparkSession, path: str, schema: T.StructType, order
         if field.name not in present:
             cols.append(F.lit(None).cast(field.dataType).alias(field.name))
             continue
-        cols.append(F.when(~F.col(f"`{field.name}`").isin(tokens), typed(field, strict=False)).alias(field.name))
+        cols.append(F.when(~F.col(f"`{field.name}`").isin(tokens), typed(field, strict)).alias(field.name))
     rows = raw.select(*cols, F.col("_metadata.file_path").alias("__file"),
                       F.col("_metadata.file_block_start").alias("__block"),
                       F.monotonically_increasing_id().alias("__id"))
