@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from coverwise.functions.text import CLAIM_TYPES, in_vocabulary, normalized_type
 from coverwise.operators import rolling, versions
 from coverwise.operators.validation import split_by_rules
 from coverwise.plans.common import load
-from coverwise.plans.reports import stage_claims
+from coverwise.plans.reports import distinct_claims, stage_claims
 from coverwise.session import work_dir
 from coverwise.sources import state
 from coverwise.sources.sinks import write_parquet
@@ -20,6 +21,8 @@ from coverwise.sources.stored import StoredTable, bucketed_table
 from coverwise.sources.tables import CLAIMS, LOAD_MARKS
 
 MONEY = rolling.MONEY
+DAILY_COST = T.StructType([CLAIMS["company_ein"], CLAIMS["service_date"], T.StructField("claims", T.LongType()),
+                           T.StructField("total_amount", T.DecimalType(28, 2))])
 CLAIM_COLUMNS = [f.name for f in CLAIMS.fields]
 
 # Upper edges of the claim amount bins used for drift; the last bin is open.
@@ -64,19 +67,22 @@ def write_validated_claims(staged: DataFrame, out_dir: str) -> tuple[str, str]:
 
 # --------------------------------------------------------------- profiles
 
-def _positive_company_rows(spark: SparkSession, root: str) -> DataFrame:
-    staged = stage_claims(spark, root)
+def _positive_amounts(staged: DataFrame) -> DataFrame:
     return (staged.withColumn("company", _company())
             .filter((F.col("company") != "") & (F.col("amount") > 0)))
 
 
-def claim_amount_outliers(spark: SparkSession, root: str, min_rows: int = 30,
-                          sigmas: float = 3.0) -> DataFrame:
+def claim_amount_outliers(spark: SparkSession, root: str) -> DataFrame:
+    """Staged lines whose amount is far above their company's usual one."""
+    return amount_outliers(distinct_claims(spark, root))
+
+
+def amount_outliers(staged: DataFrame, min_rows: int = 30, sigmas: float = 3.0) -> DataFrame:
     """Lines above their company's mean + 3 population standard deviations.
 
     A company whose amounts are all equal has no outliers.
     """
-    rows = _positive_company_rows(spark, root)
+    rows = _positive_amounts(staged)
     stats = (rows.groupBy("company")
              .agg(F.count(F.lit(1)).alias("n"),
                   F.avg(F.col("amount").cast("double")).alias("company_mean"),
@@ -92,7 +98,7 @@ def claim_amount_outliers(spark: SparkSession, root: str, min_rows: int = 30,
 
 def company_claim_summary(spark: SparkSession, root: str) -> DataFrame:
     """Volume, cost, date range, active days and reversals per company."""
-    staged = stage_claims(spark, root).withColumn("company", _company()).filter(
+    staged = distinct_claims(spark, root).withColumn("company", _company()).filter(
         F.col("company") != "")
     return staged.groupBy(F.col("company").alias("company_ein")).agg(
         F.count(F.lit(1)).alias("claims"),
@@ -106,7 +112,7 @@ def company_claim_summary(spark: SparkSession, root: str) -> DataFrame:
 def approx_claim_amount_quantiles(spark: SparkSession, root: str, accuracy: int = 10000) -> DataFrame:
     """Median, 90th and 99th percentile amount per company from mergeable
     quantile sketches (rank error about 1 / ``accuracy`` of the rows)."""
-    rows = _positive_company_rows(spark, root)
+    rows = _positive_amounts(distinct_claims(spark, root))
     q = F.percentile_approx("amount", [0.5, 0.9, 0.99], accuracy)
     out = rows.groupBy(F.col("company").alias("company_ein")).agg(
         F.count(F.lit(1)).alias("claims"), q.alias("q"))
@@ -146,7 +152,7 @@ def duplicate_claims_report(spark: SparkSession, root: str) -> DataFrame:
 
 def late_claims(spark: SparkSession, root: str, max_days: int = 30) -> DataFrame:
     """Staged lines that arrived more than ``max_days`` after service."""
-    staged = stage_claims(spark, root).filter(F.col("service_date").isNotNull())
+    staged = distinct_claims(spark, root).filter(F.col("service_date").isNotNull())
     lag = F.datediff(F.to_date("ingested_at"), F.col("service_date")).cast("long")
     return (staged.withColumn("lag_days", lag).filter(F.col("lag_days") > max_days)
             .select("claim_id", "ingested_at", "company_ein", "service_date", "lag_days"))
@@ -156,7 +162,7 @@ def late_claims(spark: SparkSession, root: str, max_days: int = 30) -> DataFrame
 
 def monthly_claims_by_type(spark: SparkSession, root: str) -> DataFrame:
     """Rows and cost per company, service month and normalised claim type."""
-    staged = stage_claims(spark, root).filter(F.col("service_date").isNotNull())
+    staged = distinct_claims(spark, root).filter(F.col("service_date").isNotNull())
     return (staged.groupBy("company_ein", F.trunc("service_date", "month").alias("month"),
                            normalized_type("claim_type").alias("claim_type"))
             .agg(F.count(F.lit(1)).alias("claims"),
@@ -170,7 +176,7 @@ def top_cost_companies(spark: SparkSession, root: str, k: int = 10, buckets: int
     over the at most ``k * buckets`` survivors per year, so no task sorts all
     companies of a year.
     """
-    staged = stage_claims(spark, root).filter(
+    staged = distinct_claims(spark, root).filter(
         F.col("service_date").isNotNull() & F.col("company_ein").isNotNull())
     totals = (staged.groupBy(F.year("service_date").alias("year"), "company_ein")
               .agg(F.sum("amount").cast(MONEY).alias("total_amount"))
@@ -238,7 +244,7 @@ def claim_cost_anomalies(spark: SparkSession, root: str, history_days: int = 180
     cost lies more than ``z_threshold`` standard deviations above the mean.
     Works on the staged claims, pre-aggregated per company and day.
     """
-    daily = rolling.daily_totals(stage_claims(spark, root)).filter(
+    daily = rolling.daily_totals(distinct_claims(spark, root)).filter(
         F.col("total_amount").isNotNull())
     w = (Window.partitionBy("company_ein").orderBy(F.unix_date("service_date"))
          .rangeBetween(-history_days, -1))
@@ -316,12 +322,17 @@ def check_volume_gate(volume: DataFrame) -> None:
         raise VolumeAlert(f"claim arrivals on {last[0]['arrival_date']} look anomalous")
 
 
+def check_arrival_volume(spark: SparkSession, root: str) -> None:
+    """Raise :class:`VolumeAlert` when the claims of the latest arrival day alert."""
+    check_volume_gate(daily_volume_change(spark, root))
+
+
 def claim_amount_drift(spark: SparkSession, root: str, first: str = "2021-01-01",
                        last: str = "2024-12-31", floor: float = 1e-4,
                        threshold: float = 0.2) -> DataFrame:
     """Population stability index of the monthly amount distribution against
     the previous calendar month, over fixed amount bins."""
-    staged = stage_claims(spark, root).filter(
+    staged = distinct_claims(spark, root).filter(
         (F.col("amount") > 0) & (F.col("service_date") >= F.to_date(F.lit(first)))
         & (F.col("service_date") <= F.to_date(F.lit(last))))
     a = F.col("amount")
@@ -349,7 +360,7 @@ def claim_cost_per_employee(spark: SparkSession, root: str, first_year: int = 20
     """Yearly claim cost per employee on the books by the year's end."""
     from coverwise.plans.roster import employed_people
 
-    staged = stage_claims(spark, root).withColumn("company", _company())
+    staged = distinct_claims(spark, root).withColumn("company", _company())
     costs = (staged.filter((F.col("company") != "") & F.col("service_date").isNotNull()
                            & F.year("service_date").between(first_year, last_year))
              .groupBy("company", F.year("service_date").alias("year"))
@@ -397,15 +408,97 @@ def upsert_claims(spark: SparkSession, root: str) -> DataFrame:
     return run_upsert_claims(spark, load(spark, root, "claims"), work_dir(spark, "upsert_claims"))
 
 
+# Claims whose latest row arrived in March 2024, with what was withdrawn and what counts instead.
+WITHDRAW_CLAIM_DELIVERIES_SQL = """
+WITH r AS (SELECT DISTINCT *, ingested_at::DATE BETWEEN DATE '2024-03-01' AND DATE '2024-03-31' AS faulty FROM claims),
+latest AS (SELECT * FROM r QUALIFY row_number() OVER (PARTITION BY claim_id ORDER BY ingested_at DESC) = 1),
+good AS (SELECT * FROM r WHERE NOT faulty QUALIFY row_number() OVER (PARTITION BY claim_id ORDER BY ingested_at DESC) = 1)
+SELECT claim_id, latest.company_ein, latest.service_date, CASE WHEN good.claim_id IS NULL THEN 'removed' ELSE 'restored' END AS outcome,
+       latest.amount AS withdrawn_amount, good.amount AS restored_amount
+FROM latest LEFT JOIN good USING (claim_id) WHERE latest.faulty
+"""
+
+
+def stored_daily_cost(spark: SparkSession, state_root: str) -> StoredTable:
+    """Daily cost of each company, by service month."""
+    return StoredTable(spark, f"{state_root}/daily_cost", DAILY_COST, {"month": F.trunc("service_date", "month")})
+
+
+def withdraw_deliveries(spark: SparkSession, claims: DataFrame, state_root: str, first_day: str, last_day: str) -> DataFrame:
+    """Take back all claim rows that arrived from ``first_day`` to ``last_day``.
+
+    ``claims`` holds every delivery.  The faulty rows go to the stored quarantine; claims
+    whose latest row was faulty go back to their latest other row, or leave the stored
+    current table; the cost of the service days concerned is summed up again.  Returns
+    what became of each of these claims.  Doing it again changes nothing.
+    """
+    faulty = F.to_date("ingested_at").between(F.lit(first_day).cast("date"), F.lit(last_day).cast("date"))
+    withdrawn, others = claims.where(faulty), claims.where(~faulty)
+    quarantine = StoredTable(spark, f"{state_root}/quarantine", CLAIMS, {"day": F.to_date("ingested_at")})
+    quarantine.change(withdrawn.distinct(), quarantine.touched(withdrawn))
+
+    ids = withdrawn.select("claim_id").distinct()
+    good = merge_claims(None, others.join(ids, "claim_id", "left_semi"))
+    current_claims(spark, state_root, claims).merge(
+        withdrawn, lambda stored, _: stored.join(ids, "claim_id", "left_anti").unionByName(good))
+
+    days, cost = withdrawn.select("service_date").where("service_date IS NOT NULL").distinct(), stored_daily_cost(spark, state_root)
+    months = cost.touched(days)
+    kept = cost.read(months).join(days, "service_date", "left_anti")
+    cost.change(kept.unionByName(rolling.daily_totals(others.join(days, "service_date", "left_semi"))), months)
+
+    latest = merge_claims(None, claims.join(ids, "claim_id", "left_semi")).where(faulty)
+    instead = good.select("claim_id", F.lit("restored").alias("outcome"), F.col("amount").alias("restored_amount"))
+    return latest.join(instead, "claim_id", "left").select(
+        "claim_id", "company_ein", "service_date", F.coalesce("outcome", F.lit("removed")).alias("outcome"),
+        F.col("amount").alias("withdrawn_amount"), "restored_amount")
+
+
+def withdraw_claim_deliveries(spark: SparkSession, root: str, first_day: str = "2024-03-01", last_day: str = "2024-03-31") -> DataFrame:
+    """Store current claims and daily cost, then withdraw the deliveries of March 2024."""
+    claims, base = load(spark, root, "claims"), work_dir(spark, "withdraw_claim_deliveries")
+    run_upsert_claims(spark, claims, base)
+    stored_daily_cost(spark, base).change(rolling.daily_totals(claims))
+    return withdraw_deliveries(spark, claims, base, first_day, last_day)
+
+
+def restated_cost_spikes(spark: SparkSession, root: str) -> DataFrame:
+    """Cost spikes that have appeared, vanished or changed since the last claims load.
+
+    The report is worked out from the latest version of each claim, once as known at
+    the stored mark and once as known now.
+    """
+    claims, mark = load(spark, root, "claims"), claims_mark(load(spark, root, "load_marks"))
+    until = F.to_timestamp_ntz(F.lit(mark))
+    known = claims.where(F.lit(False) if mark is None else F.col("ingested_at") <= until)
+    reports = []
+    for name, rows in (("old", known), ("new", claims)):
+        spikes = rolling.cost_spikes(merge_claims(None, rows))
+        reports.append(spikes.select("company_name", "window_end", *(
+            F.when(F.lit(name == side), F.col(f"{cost}_90d_cost")).alias(f"{side}_{cost}") for side in ("old", "new") for cost in ("prev", "current"))))
+    costs = ["old_prev", "old_current", "new_prev", "new_current"]
+    # Costs of a reported day are never null, so a null cost tells that a report lacks the day.
+    both = reports[0].unionByName(reports[1]).groupBy("company_name", "window_end").agg(*(F.max(c).cast(MONEY).alias(f"{c}_cost") for c in costs))
+    if mark is not None:
+        both = both.where(F.col("window_end") <= until.cast("date"))
+    change = (F.when(F.col("old_prev_cost").isNull(), "new").when(F.col("new_prev_cost").isNull(), "withdrawn")
+              .when((F.col("old_prev_cost") != F.col("new_prev_cost")) | (F.col("old_current_cost") != F.col("new_current_cost")), "changed"))
+    return both.withColumn("change", change).where("change IS NOT NULL").select("company_name", "window_end", "change", *(f"{c}_cost" for c in costs))
+
+
 def claims_mark(marks: DataFrame) -> str | None:
     """The stored claims mark as text, or None."""
     rows = marks.filter(F.col("source") == "claims").select("last_ts").take(2)
     return rows[0]["last_ts"] if rows else None
 
 
-def run_incremental_claims(spark: SparkSession, root: str, state_root: str) -> DataFrame:
+def run_incremental_claims(spark: SparkSession, root: str, state_root: str,
+                           checks: Sequence[Callable[[SparkSession, str], None]] = ()) -> DataFrame:
     """Append claim lines that arrived after the stored mark, then advance it.
 
+    ``checks`` run first, as ``check_arrival_volume``; one that raises stops the load,
+    which then leaves table and mark as they are.
+
     The first run starts from ``<root>/load_marks.parquet``; later runs read
     the stored marks.  The filter on ``ingested_at`` is a literal, so it is
     pushed into the Parquet scan.  Each run appends one batch folder named by
@@ -413,6 +506,8 @@ def run_incremental_claims(spark: SparkSession, root: str, state_root: str) -> D
     rerun after a stop finds the same mark, rewrites the same batch and loads
     nothing twice.
     """
+    for check in checks:
+        check(spark, root)
     marks_root = f"{state_root}/load_marks"
     marks = state.read_latest(spark, marks_root, LOAD_MARKS)
     if marks is None:
@@ -485,7 +580,7 @@ def backfill_claim_days(spark: SparkSession, root: str, first_day: str = "2023-0
 def write_claims_by_month(spark: SparkSession, root: str) -> DataFrame:
     """Write staged claims partitioned by service month; rows per partition written."""
     path = f"{work_dir(spark, 'write_claims_by_month')}/claims_by_month"
-    staged = stage_claims(spark, root).withColumn("month", F.trunc("service_date", "month"))
+    staged = distinct_claims(spark, root).withColumn("month", F.trunc("service_date", "month"))
     write_parquet(staged, path, partition_by=["month"])
     schema = T.StructType(CLAIMS.fields + [T.StructField("month", T.DateType())])
     back = spark.read.schema(schema).parquet(path)

@@ -10,7 +10,7 @@ from coverwise.functions.text import PLAN_TYPES, carrier_norm, in_vocabulary, no
 from coverwise.operators import intervals
 from coverwise.operators.validation import split_by_rules
 from coverwise.plans.common import load
-from coverwise.plans.reports import stage_claims, stage_plans
+from coverwise.plans.reports import distinct_claims, distinct_plans, stage_plans
 from coverwise.session import work_dir
 from coverwise.sources.sinks import write_parquet
 
@@ -57,7 +57,7 @@ def normalize_carrier_names(spark: SparkSession, root: str) -> DataFrame:
 
 def plan_overlaps(spark: SparkSession, root: str) -> DataFrame:
     """Overlapping plans of one company and plan type held with different carriers."""
-    staged = stage_plans(spark, root).filter(
+    staged = distinct_plans(spark, root).filter(
         F.col("company_ein").isNotNull() & F.col("start_date").isNotNull()
         & F.col("end_date").isNotNull() & (F.col("end_date") >= F.col("start_date")))
     return intervals.overlapping_pairs(staged, carrier_norm("carrier_name"))
@@ -65,7 +65,7 @@ def plan_overlaps(spark: SparkSession, root: str) -> DataFrame:
 
 def carrier_switches(spark: SparkSession, root: str) -> DataFrame:
     """How often a plan type moves from one carrier to the next, and for how many companies."""
-    staged = stage_plans(spark, root).filter(
+    staged = distinct_plans(spark, root).filter(
         F.col("company_ein").isNotNull() & F.col("start_date").isNotNull())
     pairs = intervals.consecutive_changes(staged, carrier_norm("carrier_name"))
     return pairs.groupBy("from_carrier", "to_carrier").agg(
@@ -85,7 +85,7 @@ def _plan_type_key(c: str = "plan_type"):
 
 def _coverable_claims(spark: SparkSession, root: str) -> DataFrame:
     """Staged claim lines with an employer, a service day and a type."""
-    return stage_claims(spark, root).filter(
+    return distinct_claims(spark, root).filter(
         F.col("company_ein").isNotNull() & F.col("service_date").isNotNull()
         & F.col("claim_type").isNotNull())
 

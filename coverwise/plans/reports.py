@@ -124,6 +124,24 @@ FROM z WHERE (p0 = 0 AND c0 > 0) OR (p0 > 0 AND c0 > 3 * p0)
 COST_SPIKES_SQL = _SPIKES_SQL.format(source="claims", prev_lo=90, prev_hi=1, pp="prev", cc="cur")
 COST_SPIKES_STAGED_SQL = _SPIKES_SQL.format(source="(SELECT DISTINCT * FROM claims)",
                                             prev_lo=90, prev_hi=1, pp="prev", cc="cur")
+_KNOWN_SPIKES_SQL = """(SELECT * FROM claims WHERE {known} QUALIFY row_number() OVER (PARTITION BY claim_id ORDER BY ingested_at DESC) = 1)"""
+_MARK = "(SELECT max(last_ts)::TIMESTAMP FROM load_marks WHERE source = 'claims')"
+
+
+def _known_spikes(known: str) -> str:
+    return _SPIKES_SQL.format(source=_KNOWN_SPIKES_SQL.format(known=known), prev_lo=90, prev_hi=1, pp="prev", cc="cur")
+
+
+# Days on which the spike report as of the claims mark differs from today's.
+RESTATED_COST_SPIKES_SQL = f"""
+SELECT coalesce(o.company_name, n.company_name) AS company_name, coalesce(o.window_end, n.window_end) AS window_end,
+       CASE WHEN o.window_end IS NULL THEN 'new' WHEN n.window_end IS NULL THEN 'withdrawn' ELSE 'changed' END AS change,
+       o.prev_90d_cost AS old_prev_cost, o.current_90d_cost AS old_current_cost, n.prev_90d_cost AS new_prev_cost, n.current_90d_cost AS new_current_cost
+FROM ({_known_spikes(f'ingested_at <= {_MARK}')}) o FULL JOIN ({_known_spikes('true')}) n
+  ON o.company_name IS NOT DISTINCT FROM n.company_name AND o.window_end = n.window_end
+WHERE coalesce(o.window_end, n.window_end) <= coalesce({_MARK}::DATE, DATE '9999-12-31')
+  AND (o.prev_90d_cost, o.current_90d_cost) IS DISTINCT FROM (n.prev_90d_cost, n.current_90d_cost)
+"""
 COST_SPIKES_DISJOINT_SQL = _SPIKES_SQL.format(source="claims", prev_lo=179, prev_hi=90,
                                               pp="prev", cc="cur")
 COST_SPIKES_COLD_START_SQL = _SPIKES_SQL.format(source="claims", prev_lo=90, prev_hi=1,
@@ -188,16 +206,33 @@ def merge_plan_intervals_stitched(spark: SparkSession, root: str) -> DataFrame:
     return intervals.merge_intervals(d, boundary="running_max")
 
 
-def stage_plans(spark: SparkSession, root: str) -> DataFrame:
+def distinct_plans(spark: SparkSession, root: str) -> DataFrame:
     """Distinct plan rows, values as stored."""
     return distinct_rows(load(spark, root, "plans"))
 
 
-def stage_claims(spark: SparkSession, root: str) -> DataFrame:
+def distinct_claims(spark: SparkSession, root: str) -> DataFrame:
     """Distinct claim rows: exact re-deliveries removed, corrections kept."""
     return distinct_rows(load(spark, root, "claims"))
 
 
+def stage_plans(spark: SparkSession, root: str) -> DataFrame:
+    """Write the distinct plan rows as Parquet and return what was written."""
+    return stored_once(distinct_plans(spark, root), "stage_plans")
+
+
+def stage_claims(spark: SparkSession, root: str) -> DataFrame:
+    """Write the distinct claim rows as Parquet and return what was written."""
+    return stored_once(distinct_claims(spark, root), "stage_claims")
+
+
+def stored_once(rows: DataFrame, job: str) -> DataFrame:
+    """``rows`` written as Parquet and read back, for jobs that use them several times."""
+    path = f"{work_dir(rows.sparkSession, job)}/rows"
+    write_parquet(rows, path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def cost_spikes(spark: SparkSession, root: str) -> DataFrame:
     """Claim days whose rolling 90-day cost starts from nothing or more than
     triples against the preceding 90 days."""
@@ -206,7 +241,7 @@ def cost_spikes(spark: SparkSession, root: str) -> DataFrame:
 
 def cost_spikes_staged(spark: SparkSession, root: str) -> DataFrame:
     """The spike report over staged claims, so re-deliveries count once."""
-    return rolling.cost_spikes(stage_claims(spark, root))
+    return rolling.cost_spikes(distinct_claims(spark, root))
 
 
 def cost_spikes_disjoint_baseline(spark: SparkSession, root: str) -> DataFrame:

@@ -19,7 +19,7 @@ from coverwise.session import work_dir
 from coverwise.sources import state
 from coverwise.sources.sinks import write_csv, write_parquet
 from coverwise.sources.stored import StoredTable, bucketed_table
-from coverwise.sources.tables import QUOTING, EMPLOYEES, ENRICHMENT_CACHE, LOAD_MARKS, without_tokens
+from coverwise.sources.tables import QUOTING, EMPLOYEES, ENRICHMENT_CACHE, LOAD_MARKS, table_path, without_tokens
 
 FETCHED_PROFILES = T.StructType([*ENRICHMENT_CACHE.fields, T.StructField("tries", T.IntegerType())])
 LEDGER_SCHEMA = "row_id bigint, field string, error_reason string"
@@ -370,6 +370,42 @@ def unresolved_domains(spark: SparkSession, root: str) -> DataFrame:
                                          F.count_distinct("person_id").alias("people"))
 
 
+def proposed_employers(kept: DataFrame, lookup: DataFrame, least_votes: int = 2) -> DataFrame:
+    """Employers for email domains that ``lookup`` can't resolve, as their people's lines state them.
+
+    Each person has one vote per domain: the employer of their latest line that names
+    one.  An employer with ``least_votes`` and more than half of all is proposed;
+    ``fills`` counts the lines that it would fill.
+    """
+    resolved = lookup.where(F.coalesce("company_ein", F.lit("")) != "").select("domain")
+    lines = roster.with_domain(kept).where("domain IS NOT NULL").join(resolved, "domain", "left_anti")
+    ein = strip("company_ein")
+    votes = (lines.where(ein != "").groupBy("domain", "person_id").agg(F.max_by(ein, F.struct("updated_at", "line_no")).alias("company_ein"))
+             .groupBy("domain", "company_ein").agg(F.count("*").alias("votes")))
+    leading = votes.groupBy("domain").agg(F.max_by("company_ein", "votes").alias("company_ein"), F.max("votes").alias("votes"), F.sum("votes").alias("voters"))
+    fills = lines.groupBy("domain").agg(F.count_if(F.coalesce("company_ein", F.lit("")) == "").alias("fills"))
+    return leading.where((F.col("votes") >= least_votes) & (2 * F.col("votes") > F.col("voters"))).join(fills, "domain")
+
+
+def extend_company_lookup(spark: SparkSession, root: str) -> DataFrame:
+    """Add the proposed employers to a stored company lookup; return the proposals.
+
+    The roster cleaning takes the extended lookup when its folder is named as that of
+    ``company_lookup``.
+    """
+    return run_extend_lookup(spark, root, work_dir(spark, "extend_company_lookup"))
+
+
+def run_extend_lookup(spark: SparkSession, root: str, folder: str) -> DataFrame:
+    """Write ``company_lookup`` with all proposals into ``folder``; filled entries stay as they are."""
+    lookup = load(spark, root, "company_lookup")
+    write_parquet(proposed_employers(kept_roster(spark, root), lookup), f"{folder}/proposals")
+    proposals = spark.read.parquet(f"{folder}/proposals")
+    added = proposals.select("domain", "company_ein")
+    write_parquet(lookup.join(added, "domain", "left_anti").unionByName(added), table_path(folder, "company_lookup"))
+    return proposals
+
+
 def company_enriched(spark: SparkSession, root: str) -> DataFrame:
     """One record per lookup entry: employer, profile and clean headcount."""
     return enriched_companies(spark, root, employed_people(spark, root))

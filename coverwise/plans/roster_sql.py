@@ -16,6 +16,8 @@ def strip_sql(x: str) -> str:
 _DOMAIN = f"CASE WHEN contains(email, '@') THEN {strip_sql('lower(string_split(email, chr(64))[-1])')} END"
 _VALID = f"COALESCE(regexp_matches({strip_sql('email')}, '^[^@]+@[^@]+\\.[^@]+'), false)"
 _SD = strip_sql("start_date")
+EMAIL_IS_VALID = _VALID
+START_DATE = f"CASE WHEN regexp_full_match({_SD}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') THEN TRY_CAST({_SD} AS DATE) END"
 
 STAGED_SQL = f"""
 WITH e AS (
@@ -104,6 +106,16 @@ SELECT domain, COUNT(DISTINCT line_no) AS lines, COUNT(DISTINCT person_id) AS pe
 FROM ({IMPUTED_SQL}) WHERE company_ein IS NULL OR company_ein = '' GROUP BY domain
 """
 
+EXTEND_COMPANY_LOOKUP_SQL = f"""
+WITH lines AS (SELECT *, {strip_sql('company_ein')} AS ein FROM ({KEPT_SQL}) ANTI JOIN (SELECT domain FROM company_lookup WHERE company_ein <> '') USING (domain)),
+vote AS (SELECT domain, person_id, arg_max(ein, (updated_at, line_no)) AS ein FROM lines WHERE ein <> '' GROUP BY ALL),
+counted AS (SELECT domain, ein, count(*) AS votes FROM vote GROUP BY domain, ein),
+votes AS (SELECT *, sum(votes) OVER (PARTITION BY domain)::BIGINT AS voters FROM counted)
+SELECT domain, ein AS company_ein, votes, voters,
+       (SELECT count(*) FROM lines WHERE lines.domain = votes.domain AND coalesce(company_ein, '') = '') AS fills
+FROM votes WHERE votes >= 2 AND 2 * votes > voters
+"""
+
 COMPANY_ENRICHED_SQL = f"""
 WITH p AS (
   SELECT company_ein, COUNT(DISTINCT employee_id) AS employees

@@ -12,9 +12,9 @@ from coverwise.operators import intervals
 from coverwise.operators.reconcile import distinct_counts
 from coverwise.operators.validation import split_by_rules
 from coverwise.plans import claims_sql, coverage_sql, roster_sql
-from coverwise.plans.claims import claim_amount_outliers, claim_rules
+from coverwise.plans.claims import amount_outliers, claim_rules
 from coverwise.plans.coverage import plan_rules
-from coverwise.plans.reports import rolling_90d_table, stage_claims, stage_plans
+from coverwise.plans.reports import distinct_plans, rolling_90d_table, stage_claims
 from coverwise.plans.roster import clean_roster, enriched_companies
 from coverwise.session import work_dir
 from coverwise.sources import state
@@ -44,14 +44,15 @@ FROM reach
 
 def staged_valid_plans(spark: SparkSession, root: str) -> DataFrame:
     """Staged plans that break no rule, with carriers in their canonical spelling."""
-    passing, _ = split_by_rules(stage_plans(spark, root), plan_rules())
+    passing, _ = split_by_rules(distinct_plans(spark, root), plan_rules())
     return passing.withColumn("carrier_name", carrier_norm("carrier_name")).distinct()
 
 
 def staged_valid_claims(spark: SparkSession, root: str) -> DataFrame:
     """Staged claim lines that break no rule; ``is_outlier`` marks unusually large amounts."""
-    passing, _ = split_by_rules(stage_claims(spark, root), claim_rules())
-    outliers = claim_amount_outliers(spark, root).select("claim_id", "ingested_at", F.lit(True).alias("is_outlier"))
+    staged = stage_claims(spark, root)
+    passing, _ = split_by_rules(staged, claim_rules())
+    outliers = amount_outliers(staged).select("claim_id", "ingested_at", F.lit(True).alias("is_outlier"))
     return passing.join(outliers, ["claim_id", "ingested_at"], "left").fillna(False, "is_outlier")
 
 

@@ -50,11 +50,6 @@ def read_latest(spark: SparkSession, root: str, schema: T.StructType | None = No
     return reader.parquet(path)
 
 
-def read_latest_or_empty(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
-    df = read_latest(spark, root, schema)
-    return df if df is not None else spark.createDataFrame([], schema)
-
-
 def write_version(spark: SparkSession, root: str, df: DataFrame,
                   partition_by: list[str] | None = None) -> str:
     """Write ``df`` as the next version and return its path."""

@@ -138,12 +138,9 @@ def test_nightly_run_fails_when_an_input_is_missing(spark, small_root, tmp_dir):
 
 def test_nightly_run_stores_the_profiles_of_new_domains(spark, small_root, tmp_dir):
     from coverwise.plans import nightly
-    from coverwise.sources import state
-    from coverwise.sources.tables import ENRICHMENT_CACHE
     counts = nightly.run_nightly(spark, small_root, f"{tmp_dir}/out", f"{tmp_dir}/state")
     assert set(counts) == set(nightly.OUTPUTS)
-    root = f"{tmp_dir}/state/enrichment_cache"
-    added = state.read_segments(spark, root, ENRICHMENT_CACHE).count()
+    added = jobs.stored_profiles(spark, f"{tmp_dir}/state").read().count()
     frames = jobs.roster_frames(spark, small_root)
     expected = frames.kept.count() and roster.kept_domains(frames.kept).join(
         load_cache(spark, small_root), "domain", "left_anti").count()

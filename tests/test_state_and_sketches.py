@@ -112,7 +112,7 @@ def test_resolver_success_after_failures(spark):
 
 def test_quantiles_within_rank_error(spark, small_root):
     out = {r["company_ein"]: r for r in claims.approx_claim_amount_quantiles(spark, small_root).collect()}
-    rows = (claims._positive_company_rows(spark, small_root)
+    rows = (claims._positive_amounts(claims.distinct_claims(spark, small_root))
             .select("company", "amount").collect())
     by = {}
     for r in rows:
@@ -172,6 +172,18 @@ def test_volume_gate(spark):
         claims.check_volume_gate(bad)
 
 
+def test_an_alert_stops_the_load(spark, tmp_dir, small_root):
+    import shutil
+    from coverwise.sources.tables import CLAIMS
+    day = lambda n, count: [(i, "1", None, None, None, dt.datetime(2025, 9, n)) for i in range(count)]  # made-up arrivals
+    spark.createDataFrame(day(1, 120) + day(2, 300), CLAIMS).write.parquet(f"{tmp_dir}/claims.parquet")
+    shutil.copy(f"{small_root}/load_marks.parquet", tmp_dir)
+    with pytest.raises(claims.VolumeAlert):
+        claims.run_incremental_claims(spark, tmp_dir, f"{tmp_dir}/state", [claims.check_arrival_volume])
+    assert not os.path.exists(f"{tmp_dir}/state")
+    assert claims.run_incremental_claims(spark, tmp_dir, f"{tmp_dir}/state").count() > 0
+
+
 def test_anomalies_flag_a_burst(spark, tmp_dir):
     import decimal
     rows = []
