@@ -2,22 +2,25 @@
 
 from __future__ import annotations
 
+import json
 import os
 import re
 from functools import lru_cache
 
+import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from coverwise.llm.bpe import SPLIT, byte_letters
+
 # A cut is safe where a character that is no white space meets a space or line
 # break: the tokenizer's split pattern has no match that spans such a place.
-PIECES = re.compile(r"\s*\S+(?:[^\S \n]\s*(?:\S+|\Z))*|\s+")
 SAFE_CUT = re.compile(r"\S(?=[ \n])")
 PART_CHARS = 1 << 16
 BATCH_BYTES = 1 << 20
-CACHED_PIECES = 500_000
 
 
 def safe_parts(text: str, size: int = PART_CHARS):
@@ -30,56 +33,43 @@ def safe_parts(text: str, size: int = PART_CHARS):
 
 
 class TokenCounter:
-    """Counts tokens through the tokenizers library, in batches of like size.
+    """Counts the tokens that the tokenizers library finds with a byte-level BPE definition.
 
-    Texts are split at safe boundaries into pieces.  Pieces not seen before are
-    encoded together, ``BATCH_BYTES`` at a time, so one long text does not make
-    a batch large; only the number of tokens of each piece is kept.
+    The same vocabulary in tiktoken encodes several times faster.  Texts that it refuses,
+    with hundreds of thousands of spaces in a row, go through the tokenizers library.
     """
 
     def __init__(self, definition: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core
-        self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
-        self.lengths: dict[str, int] = {}
-
-    def _learn(self, pieces: set[str]) -> None:
-        if len(self.lengths) > CACHED_PIECES:
-            self.lengths.clear()
-        batch, held = [], 0
-        for piece in pieces.difference(self.lengths):
-            batch.append(piece)
-            held += len(piece)
-            if held > BATCH_BYTES:
-                self._encode(batch)
-                batch, held = [], 0
-        self._encode(batch)
-
-    def _encode(self, batch: list[str]) -> None:
-        found = self.tokenizer.encode_batch_fast(batch, add_special_tokens=False)
-        self.lengths.update(zip(batch, map(len, found)))
+        self.library = Tokenizer.from_str(definition)
+        self.library.no_truncation()
+        self.library.no_padding()
+        spec = json.loads(definition)
+        letters = {letter: byte for byte, letter in byte_letters().items()}
+        merged = (pair.split(" ") if isinstance(pair, str) else pair for pair in spec["model"]["merges"])
+        tokens = [bytes([byte]) for byte in range(256)] + [bytes(map(letters.__getitem__, left + right)) for left, right in merged]
+        special = {token["content"]: len(tokens) + i for i, token in enumerate(spec["added_tokens"])}
+        self.encoding = tiktoken.Encoding("own", pat_str=SPLIT.pattern, special_tokens=special,
+                                          mergeable_ranks={token: rank for rank, token in enumerate(tokens)})
 
     def count(self, texts: list[str]) -> list[int]:
-        """The number of tokens of each text; a balanced group at a time."""
-        totals, group, held = [0] * len(texts), [], 0
-        for row, text in enumerate(texts):
-            for part in safe_parts(text):
-                group.append((row, PIECES.findall(part)))
-                held += len(part)
-                if held > BATCH_BYTES:
-                    self._settle(group, totals)
-                    group, held = [], 0
-        self._settle(group, totals)
-        return totals
-
-    def _settle(self, group: list[tuple[int, list[str]]], totals: list[int]) -> None:
-        seen: set[str] = set()
-        for _, pieces in group:
-            seen.update(pieces)
-        self._learn(seen)
-        for row, pieces in group:
-            totals[row] += sum(map(self.lengths.__getitem__, pieces))
+        """The number of tokens of each text."""
+        return [sum(map(self._count, safe_parts(text))) for text in texts]
+
+    def _count(self, part: str) -> int:
+        try:
+            return len(self.encoding.encode_to_numpy(part, allowed_special="all"))
+        except ValueError:
+            return len(self.library.encode(part, add_special_tokens=False))
+
+
+def balanced_slices(batch: pa.RecordBatch, sizes: pa.Array, size: int = BATCH_BYTES):
+    """Cut a batch into slices of about ``size`` bytes each, by the ``sizes`` of its rows."""
+    ends, at = np.cumsum(sizes.to_numpy()), 0
+    while at < batch.num_rows:
+        end = max(at + 1, int(np.searchsorted(ends, (ends[at - 1] if at else 0) + size, "right")))
+        yield batch.slice(at, end - at)
+        at = end
 
 
 @lru_cache(maxsize=2)
@@ -101,9 +91,8 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", t
     def run(batches):
         counter = _counter(definition.value)
         for batch in batches:
-            texts = [text or "" for text in batch.column(1).to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(2), pa.array(counter.count(texts), pa.int64())],
-                                             ["id", "n_bytes", "n_tokens"])
+            counts = [n for part in balanced_slices(batch, batch.column(2)) for n in counter.count([text or "" for text in part.column(1).to_pylist()])]
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(2), pa.array(counts, pa.int64())], ["id", "n_bytes", "n_tokens"])
 
     text = docs[text_col]
     return docs.select(docs[id_col].alias("id"), text.alias("text"),

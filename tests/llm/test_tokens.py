@@ -37,6 +37,12 @@ def test_odd_texts(tools):
     assert [codec.decode(codec.encode(text)) for text in ODD] == [library.decode(ids, skip_special_tokens=False) for ids in expected]
 
 
+def test_endless_white_space(tools):
+    library, counter, _ = tools
+    for text in (" " * 700_000, "a" + "\n" * 700_000 + "b"):
+        assert counter.count([text]) == [len(library.encode(text, add_special_tokens=False).ids)]
+
+
 @settings(max_examples=400, deadline=None)
 @given(TEXTS)
 def test_any_text(tools, text):
