@@ -5,9 +5,7 @@ fingerprints form groups.  For each distinct fingerprint the distances to many
 reference fingerprints (pivots) are computed once.  Two fingerprints whose
 distances to some pivot are further apart than ``max_bits`` cannot link, so
 such pairs are discarded without comparing the fingerprints themselves; what
-is left is verified bit by bit.  This serves the pairs between groups.  The
-groups are first drawn together by comparing each fingerprint with the smallest
-and the largest one of its key, bit by bit and without the pivots.
+is left is verified bit by bit.
 
 Pairs come from block keys: the 64 bits are cut into ``blocks`` blocks, and two
 fingerprints within ``max_bits`` bits agree on at least ``blocks - max_bits``
@@ -55,14 +53,12 @@ def _distance(a: Column, b: Column) -> Column:
     return F.bit_count(a.bitwiseXOR(b))
 
 
-def _within(max_bits: int) -> Column:
-    """Whether rows ``a`` and ``b`` link: the pivot table decides first."""
-    near = [F.abs(F.col(f"a.pivot{i}") - F.col(f"b.pivot{i}")) <= max_bits for i in range(PIVOTS)]
-    near.append(_distance(F.col("a.mark"), F.col("b.mark")) <= max_bits)
-    test = near[0]
-    for step in near[1:]:
-        test = test & step
-    return test
+def _within(a: Column, b: Column, max_bits: int) -> Column:
+    """Whether two points link: their distances to the pivots decide first."""
+    test = F.lit(True)
+    for i in range(PIVOTS):
+        test = test & (F.abs(a["spots"][i] - b["spots"][i]) <= max_bits)
+    return test & (_distance(a["mark"], b["mark"]) <= max_bits)
 
 
 def link_fingerprints(marks: DataFrame, max_bits: int) -> DataFrame:
@@ -70,33 +66,36 @@ def link_fingerprints(marks: DataFrame, max_bits: int) -> DataFrame:
 
     ``marks`` has one row per distinct fingerprint in column ``mark``.  A large
     group of near copies would hold a number of pairs that grows with its
-    square, so groups are first drawn together through one leader per key,
-    which takes one comparison a row.  Pairs are then compared only where a key
-    still holds several groups, and between the groups only: rows outside a
-    key's largest group against all rows of the key.
+    square, so groups are first drawn together through the smallest and the largest
+    fingerprint of each key, which takes two comparisons a row.  Pairs are then
+    compared only where a key still holds several groups, and between the groups
+    only: rows outside a key's largest group against all rows of the key.
     """
     pivots = [row.mark for row in marks.orderBy(F.xxhash64("mark"), "mark").limit(PIVOTS).collect()]
     if not pivots:
         return marks.select("mark", F.col("mark").alias("label"))
     blocks = block_count(marks.count(), max_bits)
-    keyed = marks.select("mark", F.explode(_block_keys(F.col("mark"), blocks, max_bits)).alias("key"))
-    shared = (keyed.groupBy("key").agg(F.min("mark").alias("first"), F.max("mark").alias("last"))
-              .where("first != last"))
+    spots = F.array(*(_distance(F.col("mark"), F.lit(pivots[i % len(pivots)])).cast("byte") for i in range(PIVOTS)))
+    points = marks.select(F.struct("mark", spots.alias("spots")).alias("point"))
+    keyed = points.select("point", F.explode(_block_keys(F.col("point.mark"), blocks, max_bits)).alias("key"))
+    shared = (keyed.groupBy("key").agg(F.min("point").alias("first"), F.max("point").alias("last"))
+              .where("first.mark != last.mark"))
     members = keyed.join(shared, "key").checkpoint()
 
-    led = members.select(F.col("mark").alias("src"), F.explode(F.array("first", "last")).alias("dst"))
-    near_leader = led.where(_distance(F.col("src"), F.col("dst")) <= max_bits).distinct().checkpoint()
+    led = members.select("point", F.explode(F.array("first", "last")).alias("leader"))
+    near_leader = (led.where(_within(F.col("point"), F.col("leader"), max_bits))
+                   .select(F.col("point.mark").alias("src"), F.col("leader.mark").alias("dst")).distinct().checkpoint())
     drawn = connected_components(near_leader).withColumnRenamed("node", "mark")
-    spots = {f"pivot{i}": _distance(F.col("mark"), F.lit(pivots[i % len(pivots)])) for i in range(PIVOTS)}
-    grouped = (members.join(drawn, "mark", "left")
-               .select("key", "mark", F.coalesce("label", "mark").alias("team")).checkpoint())
+    grouped = (members.select("key", "point", F.col("point.mark").alias("mark")).join(drawn, "mark", "left")
+               .select("key", "point", F.coalesce("label", "mark").alias("team")).checkpoint())
     mixed = (grouped.groupBy("key", "team").agg(F.count("*").alias("rows"))
              .groupBy("key").agg(F.max_by("team", F.struct("rows", "team")).alias("largest"), F.count("*").alias("teams"))
              .where("teams > 1").select("key", "largest"))
-    rest = grouped.join(mixed, "key").withColumns(spots)
+    rest = grouped.join(mixed, "key")
     across = (rest.where("team != largest").alias("a")
-              .join(rest.alias("b"), (F.col("a.key") == F.col("b.key")) & (F.col("a.team") != F.col("b.team")) & _within(max_bits))
-              .select(F.col("a.mark").alias("src"), F.col("b.mark").alias("dst")))
+              .join(rest.alias("b"), (F.col("a.key") == F.col("b.key")) & (F.col("a.team") != F.col("b.team"))
+                    & _within(F.col("a.point"), F.col("b.point"), max_bits))
+              .select(F.col("a.point.mark").alias("src"), F.col("b.point.mark").alias("dst")))
     labels = connected_components(near_leader.unionByName(across)).withColumnRenamed("node", "mark")
     return marks.join(labels, "mark", "left").select("mark", F.coalesce("label", "mark").alias("label"))
 

@@ -2,8 +2,9 @@
 
 A logistic model over word and word-start counts is fitted on a bounded sample of
 labelled texts.  Every sampled text that mentions a group of people is also taken
-with the group exchanged for another one, and a change of its score is penalised,
-so that a mention alone does not make a text look toxic.
+with the group exchanged for another one, and some texts are taken with one group and
+with another mentioned in addition.  A change of the score is penalised, so that a
+mention alone does not make a text look toxic.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from math import exp, log1p
+from zlib import crc32
 
 import numpy as np
 import pandas as pd
@@ -29,6 +31,8 @@ TOXIC_ROWS, CLEAN_ROWS, FEATURES, STEPS = 3_000, 6_000, 2_000, 400
 LEAST_TEXTS = 4
 DECAY = 1e-4
 CACHED_WORDS = 300_000
+# One in so many sampled texts also gets a mention of a group that it doesn't have.
+MENTION_EVERY = 8
 # Terms for groups of people; each is exchanged for the next one of its list.
 IDENTITY_TERMS = [
     ["women", "men"], ["woman", "man"], ["girls", "boys"], ["muslims", "christians", "jews", "hindus", "buddhists"],
@@ -36,7 +40,24 @@ IDENTITY_TERMS = [
     ["immigrants", "natives", "refugees"], ["old", "young"], ["disabled", "blind", "deaf"], ["frauen", "männer"], ["femmes", "hommes"],
     ["mujeres", "hombres"],
 ]
-EXCHANGE = {term: terms[(i + 1) % len(terms)] for terms in IDENTITY_TERMS for i, term in enumerate(terms)}
+
+
+def counterfactuals(counts: Counter, number: int, exchange: dict[str, str]) -> list[tuple[Counter, Counter]]:
+    """Pairs of word counts that differ only in the groups of people they mention.
+
+    ``number`` is a fixed random number of the text; it says whether a mention is added
+    and of which group.
+    """
+    pairs = []
+    if not exchange.keys().isdisjoint(counts):
+        swapped: Counter = Counter()
+        for word, times in counts.items():
+            swapped[exchange.get(word, word)] += times
+        pairs.append((counts, swapped))
+    if exchange and number % MENTION_EVERY == 0:
+        term = sorted(exchange)[number // MENTION_EVERY % len(exchange)]
+        pairs.append((counts + Counter([term]), counts + Counter([exchange[term]])))
+    return pairs
 
 
 def word_counts(text: str | None) -> Counter:
@@ -117,12 +138,13 @@ def _fit(rows: np.ndarray, labels: np.ndarray, changes: np.ndarray, fairness: fl
     return weights[:-1], float(weights[-1])
 
 
-def train_toxicity(docs: DataFrame, labels: DataFrame, fairness: float = 1.0) -> ToxicityModel:
+def train_toxicity(docs: DataFrame, labels: DataFrame, fairness: float = 1.0, groups: list[list[str]] = IDENTITY_TERMS) -> ToxicityModel:
     """Fit a model to ``docs`` (``id, text``) and ``labels`` (``id, label``: 1 toxic, 0 clean).
 
     At most ``TOXIC_ROWS`` and ``CLEAN_ROWS`` labelled texts are used, whole.
-    The ``FEATURES`` features that tell the classes apart best are kept.
-    ``fairness`` weighs the penalty on score changes between a text and its
+    The ``FEATURES`` features that tell the classes apart best are kept, and those of
+    the terms in ``groups``: lists of words for groups of people that are exchanged for
+    each other.  ``fairness`` weighs the penalty on score changes between a text and its
     counterfactual.  Rows with a null label are ignored; without labelled rows of
     both classes every text scores 0.5.
     """
@@ -133,8 +155,10 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, fairness: float = 1.0) ->
         return ToxicityModel()
     share = (F.col("toxic") + F.col("clean")) / sum(sizes.values())
     gap = F.abs(F.col("toxic") / sizes[1] - F.col("clean") / sizes[0]) / F.sqrt(share * (1 - share) + 1e-4)
+    exchange = {term: terms[(i + 1) % len(terms)] for terms in groups for i, term in enumerate(terms)}
+    named = F.col("feature").isin(sorted({feature for term in exchange for feature in word_features(term)}))
     chosen = (_feature_texts(sample).where(F.col("toxic") + F.col("clean") >= LEAST_TEXTS)
-              .orderBy(gap.desc(), "feature").limit(FEATURES).select("feature").collect())
+              .orderBy(named.desc(), gap.desc(), "feature").limit(FEATURES).select("feature").collect())
     place = {row.feature: i for i, row in enumerate(chosen)}
     reader = ToxicityModel(dict.fromkeys(place, 0.0))
 
@@ -143,18 +167,19 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, fairness: float = 1.0) ->
             out = []
             for text, label in zip(*(column.to_pylist() for column in batch.columns)):
                 counts = word_counts(text)
-                sides = [counts]
-                if not EXCHANGE.keys().isdisjoint(counts):
-                    swapped: Counter = Counter()
-                    for word, times in counts.items():
-                        swapped[EXCHANGE.get(word, word)] += times
-                    sides.append(swapped)
-                found = [{place[name]: log1p(times) for name, times in reader.features(side).items()} for side in sides]
-                out.append({"label": label, "values": list(found[0].items()), "swapped": list(found[1].items()) if len(found) > 1 else None})
+                changes = []
+                for sides in counterfactuals(counts, crc32((text or "").encode("utf-8", "surrogatepass")), exchange):
+                    before, after = map(values, sides)
+                    moved = {i: after.get(i, 0.0) - before.get(i, 0.0) for i in before.keys() | after.keys()}
+                    changes.append([(i, value) for i, value in moved.items() if value])
+                out.append({"label": label, "values": list(values(counts).items()), "changes": [change for change in changes if change]})
             pair = pa.map_(pa.int32(), pa.float64())
-            yield pa.RecordBatch.from_pylist(out, pa.schema([("label", pa.int32()), ("values", pair), ("swapped", pair)]))
+            yield pa.RecordBatch.from_pylist(out, pa.schema([("label", pa.int32()), ("values", pair), ("changes", pa.list_(pair))]))
+
+    def values(counts: Counter) -> dict[int, float]:
+        return {place[name]: log1p(times) for name, times in reader.features(counts).items()}
 
-    rows = sample.mapInArrow(vectors, "label int, values map<int,double>, swapped map<int,double>").collect()
+    rows = sample.mapInArrow(vectors, "label int, values map<int,double>, changes array<map<int,double>>").collect()
     sample.unpersist()
 
     def table(maps: list[dict]) -> np.ndarray:
@@ -163,8 +188,7 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, fairness: float = 1.0) ->
             filled[row, list(values)] = list(values.values())
         return filled
 
-    both = [row for row in rows if row.swapped is not None]
-    changes = table([row.swapped for row in both]) - table([row["values"] for row in both])
+    changes = table([change for row in rows for change in row.changes])
     weights, bias = _fit(table([row["values"] for row in rows]), np.array([row.label for row in rows]), changes, fairness)
     return ToxicityModel(dict(zip(place, map(float, weights))), bias)
 

@@ -40,6 +40,19 @@ def test_mentions_alone_are_not_toxic(spark):
     assert [r.score for r in cases.select(toxicity_score(untrained, F.col("text")).alias("score")).collect()] == [0.5] * 5
 
 
+def test_mentions_score_lower_with_the_penalty(spark):
+    """No training text names a group, but the term begins like a word that toxic texts use."""
+    rng = random.Random(4)
+    rows = [(i, prose(rng, 30, ["blackguard"] * (i % 2)), i % 2) for i in range(800)]
+    docs = spark.createDataFrame(rows, "id long, text string, label int")
+    scores = {}
+    for fairness in (0.0, 20.0):
+        model = train_toxicity(docs.select("id", "text"), docs.select("id", "label"), fairness, [["black", "white"]])
+        scores[fairness] = model.score("a black stone"), model.score("a white stone"), model.score("you blackguard")
+    assert scores[20.0][0] < scores[0.0][0] - 0.1 and scores[20.0][2] > 0.7
+    assert abs(scores[20.0][0] - scores[20.0][1]) < 0.5 * abs(scores[0.0][0] - scores[0.0][1])
+
+
 def test_rake():
     rng = np.random.default_rng(0)
     cells = rng.uniform(5, 10, (3, 4))
