@@ -16,7 +16,8 @@ NO_SQL_JOBS = {
 }
 ALL_JOBS = {**{k: v[0] for k, v in CASES.items()}, **NO_SQL_JOBS}
 
-ALWAYS_ROWS = {"claims_freshness": 2, "benefits_nightly_run": 5, "feed_profile": 20, "expected_claim_cost": 48, "build_warehouse": 7}
+ALWAYS_ROWS = {"claims_freshness": 2, "benefits_nightly_run": 5, "feed_profile": 20, "expected_claim_cost": 48, "build_warehouse": 7,
+               "feed_expectations": 14}
 
 
 @pytest.fixture(scope="module")
