@@ -1,34 +1,52 @@
 """Near-duplicate vectors by iterative quantisation and multi-index Hamming tables.
 
-A rotation learned on a bounded sample turns vectors into balanced 64-bit codes.
-Codes of one label that differ in at most seven bits are retrieved through four
-tables of 16 bits each: at least one quarter of such codes differs in one bit or
-none.  Retrieved vectors are compared by their cosine in double precision.
+A rotation learned on a bounded sample turns vectors into balanced binary codes.  A
+code consists of one key for each Hamming table; codes of one label are retrieved
+when a key differs in one bit or none.  Keys grow with the number of vectors, so that a
+key is shared by a few vectors however many there are, and the number of tables grows
+with the keys, so that as many links are found.  Retrieved vectors are compared by their
+cosine in double precision.
 """
 
 from __future__ import annotations
 
+from math import ceil, log
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from coverwise.llm.vectors import matrix, usable_vectors
+from coverwise.llm.vectors import matrix, of_one_length, usable_vectors
 from coverwise.operators.graph import connected_components
 from coverwise.session import ensure_checkpoint_dir
 
-BITS, TABLES = 64, 4
-REACH = 2 * TABLES - 1
-# Vectors that the rotation is learned on; every vector is indexed.
+# Bits that one rotation gives.
+BITS = 64
+LEAST_KEY, GREATEST_KEY = 16, 40
+# The share of bits in which vectors with a cosine of 0.98 differ on average, the share of
+# bits that a link may differ in, and the share of such vectors that all tables may miss.
+USUAL_SHARE, MOST_SHARE, MISSED = 0.064, 7 / 64, 0.006
+# Vectors that rotations are learned on; every vector is indexed.
 SAMPLE_ROWS, ROTATION_STEPS = 10_000, 40
 BLOCK = 512
 
 
-def learn_rotation(sample: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Mean and projection whose signs give balanced codes.
+def code_shape(rows: int) -> tuple[int, int]:
+    """Number of Hamming tables and bits of each table's key for ``rows`` vectors."""
+    key = min(max(LEAST_KEY, ceil(rows).bit_length()), GREATEST_KEY)
+    same = 1 - USUAL_SHARE
+    found = same ** key + key * USUAL_SHARE * same ** (key - 1)
+    return ceil(log(MISSED) / log(1 - found)), key
+
+
+def learn_rotation(sample: np.ndarray, bits: int = BITS) -> tuple[np.ndarray, np.ndarray]:
+    """Mean and projection whose signs give balanced codes of ``bits`` bits.
 
     Principal axes are rotated so that the projected rows come as near to the
-    corners of a cube as they can: signs and rotation are fitted in turns.
+    corners of a cube as they can: signs and rotation are fitted in turns.  Codes
+    of more than 64 bits take further rotations, fitted from other beginnings.
     """
     width = max(BITS, sample.shape[1])
     centre = sample.mean(0)
@@ -36,11 +54,14 @@ def learn_rotation(sample: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     _, axes = np.linalg.eigh(rows.T @ rows)
     axes = axes[:, ::-1][:, :BITS]
     projected = rows @ axes
-    rotation = np.linalg.qr(np.random.default_rng(0).normal(size=(BITS, BITS)))[0]
-    for _ in range(ROTATION_STEPS):
-        left, _, right = np.linalg.svd(projected.T @ np.where(projected @ rotation > 0, 1.0, -1.0))
-        rotation = left @ right
-    return centre, (axes @ rotation)[:sample.shape[1]]
+    fitted = []
+    for start in range(ceil(bits / BITS)):
+        rotation = np.linalg.qr(np.random.default_rng(start).normal(size=(BITS, BITS)))[0]
+        for _ in range(ROTATION_STEPS):
+            left, _, right = np.linalg.svd(projected.T @ np.where(projected @ rotation > 0, 1.0, -1.0))
+            rotation = left @ right
+        fitted.append(axes @ rotation)
+    return centre, np.hstack(fitted)[:sample.shape[1], :bits]
 
 
 def _unit(rows: np.ndarray) -> np.ndarray:
@@ -48,32 +69,39 @@ def _unit(rows: np.ndarray) -> np.ndarray:
     return rows / np.sqrt((rows * rows).sum(1, keepdims=True))
 
 
-def _with_codes(vectors: DataFrame) -> DataFrame:
-    """Add the 64-bit code of every row's vector."""
-    sample = [row.items for row in vectors.orderBy(F.xxhash64("id"), "id").limit(SAMPLE_ROWS).select("items").collect()]
-    centre, projection = learn_rotation(_unit(np.array(sample, float))) if sample else (np.zeros(1), np.zeros((1, BITS)))
+def _with_codes(vectors: DataFrame, tables: int, key: int) -> DataFrame:
+    """Add the code of every row's vector, an array of one key for each table.
+
+    Each length of vectors has its own rotation; one that the sample lacks takes
+    random directions.
+    """
+    sample: dict[int, list] = {}
+    for row in vectors.orderBy(F.xxhash64("id"), "id").limit(SAMPLE_ROWS).select("items").collect():
+        sample.setdefault(len(row["items"]), []).append(row["items"])
+    learned = {length: learn_rotation(_unit(np.array(rows, float)), tables * key) for length, rows in sample.items()}
 
     def run(batches):
         for batch in batches:
-            if batch.num_rows:
-                signs = (_unit(matrix(batch.column("items"))) - centre) @ projection > 0
-                codes = np.packbits(signs, axis=1, bitorder="little").view("<i8")[:, 0]
-                yield batch.append_column("code", pa.array(codes))
+            for alike in of_one_length(batch, "items"):
+                rows = _unit(matrix(alike.column("items")))
+                length = rows.shape[1]
+                centre, projection = learned.get(length) or (0.0, np.random.default_rng(length).normal(size=(length, tables * key)))
+                signs = (rows - centre) @ projection > 0
+                keys = signs.reshape(-1, key) @ (1 << np.arange(key))
+                yield alike.append_column("code", pa.ListArray.from_arrays(pa.array(np.arange(len(rows) + 1, dtype=np.int32) * tables), pa.array(keys)))
 
-    return vectors.mapInArrow(run, "id long, label int, items array<double>, copies long, code long")
+    return vectors.mapInArrow(run, T.StructType([*vectors.schema, T.StructField("code", T.ArrayType(T.LongType()))]))
 
 
-def _near_codes(codes: DataFrame) -> DataFrame:
-    """Pairs ``label, code, other`` of distinct codes within REACH bits, each code with itself included."""
-    width = BITS // TABLES
-    quarter = lambda table: F.shiftrightunsigned("code", table * width).bitwiseAND((1 << width) - 1)
-    keyed = lambda flips: F.explode(F.array(*(F.struct(F.lit(t).alias("table"), quarter(t).bitwiseXOR(F.lit(flip).cast("long")).alias("bits"))
-                                              for t in range(TABLES) for flip in flips))).alias("key")
-    index = codes.select("label", F.col("code").alias("other"), keyed([0]))
-    probes = codes.select("label", "code", keyed([0, *(1 << bit for bit in range(width))]))
-    near = F.bit_count(F.col("code").bitwiseXOR(F.col("other"))) <= REACH
-    return (probes.join(index, ["label", "key"]).where((F.col("code") <= F.col("other")) & near)
-            .select("label", "code", "other").distinct())
+def _near_codes(codes: DataFrame, tables: int, key: int) -> DataFrame:
+    """Pairs ``label, code, other`` of distinct codes that share a key but for one bit, each code with itself included."""
+    flips = F.array(*(F.lit(flip).cast("long") for flip in (0, *(1 << bit for bit in range(key)))))
+    index = codes.select("label", F.col("code").alias("other"), F.posexplode("code").alias("table", "key"))
+    probes = codes.select("label", "code", F.posexplode("code").alias("table", "own")).select(
+        "label", "code", "table", F.explode(F.transform(flips, lambda flip: F.col("own").bitwiseXOR(flip))).alias("key"))
+    apart = F.aggregate(F.zip_with("code", "other", lambda a, b: F.bit_count(a.bitwiseXOR(b))), F.lit(0), lambda total, bits: total + bits)
+    return (probes.join(index, ["label", "table", "key"]).where(F.col("code") <= F.col("other"))
+            .where(apart <= int(MOST_SHARE * tables * key)).select("label", "code", "other").distinct())
 
 
 def _roots(linked: np.ndarray, ids: np.ndarray, others: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -116,7 +144,7 @@ def _compare(pairs: DataFrame, threshold: float) -> DataFrame:
 def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.98) -> DataFrame:
     """``id, n_links, component_id`` of every row of ``vectors`` (``id, label, items``).
 
-    Two vectors link when their labels are equal and their cosine is
+    Two vectors link when their labels and lengths are equal and their cosine is
     ``threshold`` or more.  ``n_links`` counts the others linked directly,
     ``component_id`` is the smallest id reachable.  Rows with a null label, a
     zero vector or one that :func:`usable_vectors` leaves out link with
@@ -126,7 +154,10 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.98) -> DataF
     vectors = vectors.select("id", "label", F.col("items").cast("array<double>").alias("items")).checkpoint()
     usable = usable_vectors(vectors.where("label is not null"), F.col("items")).where(F.exists("items", lambda x: x != 0))
     firsts = usable.groupBy("label", "items").agg(F.min("id").alias("id"), F.count("*").alias("copies"))
-    coded = _with_codes(firsts.select("id", "label", "items", "copies").checkpoint()).checkpoint()
+    # Only vectors of one length have a cosine, so the length is a part of the label here.
+    alike = firsts.select("id", F.struct("label", F.size("items").alias("length")).alias("label"), "items", "copies").checkpoint()
+    shape = code_shape(alike.count())
+    coded = _with_codes(alike, *shape).checkpoint()
 
     sizes = coded.groupBy("label", "code").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
     blocks = (coded.join(sizes, ["label", "code"])
@@ -134,7 +165,7 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.98) -> DataF
               .agg(F.collect_list(F.struct("id", "items", "copies")).alias("rows")).checkpoint())
     others = blocks.select("label", F.col("code").alias("other"), F.col("block").alias("other_block"), F.col("rows").alias("others"))
     same = (F.col("code") == F.col("other")) & (F.col("block") == F.col("other_block"))
-    pairs = (_near_codes(sizes).join(blocks, ["label", "code"]).join(others, ["label", "other"])
+    pairs = (_near_codes(sizes, *shape).join(blocks, ["label", "code"]).join(others, ["label", "other"])
              .where((F.col("code") != F.col("other")) | (F.col("block") <= F.col("other_block")))
              .where(~same | (F.size("rows") > 1)).select("rows", "others", same.alias("same")))
     found = _compare(pairs, threshold).checkpoint()

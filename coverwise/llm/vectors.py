@@ -2,22 +2,30 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
 def usable_vectors(vectors: DataFrame, vector: Column) -> DataFrame:
-    """Rows whose vector can be compared with the others.
+    """Rows whose vector can be compared with others of its length.
 
-    Left out are vectors that are null or empty, that hold null or non-finite
-    components, or whose length differs from the most frequent length.
+    Left out are vectors that are null or empty, or hold null or non-finite components.
     """
     finite = F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    good = vectors.where(vector.isNotNull() & (F.size(vector) > 0)).where(finite)
-    sizes = good.groupBy(F.size(vector).alias("length")).count().orderBy(F.desc("count"), "length").first()
-    return good.where(F.size(vector) == (sizes.length if sizes else 0))
+    return vectors.where(vector.isNotNull() & (F.size(vector) > 0)).where(finite)
+
+
+def of_one_length(batch: pa.RecordBatch, column: str) -> Iterator[pa.RecordBatch]:
+    """The rows of a batch, apart for each length of the lists in ``column``."""
+    lengths = pc.list_value_length(batch.column(column))
+    found = pc.unique(lengths)
+    for length in found:
+        yield batch if len(found) == 1 else batch.filter(pc.equal(lengths, length))
 
 
 def matrix(lists: pa.Array) -> np.ndarray:
