@@ -6,8 +6,9 @@ import binascii
 import re
 import zlib
 from array import array
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 from hashlib import blake2b
 
 import numpy as np
@@ -25,7 +26,8 @@ KINDS = {
 }
 # One code of each kind of escape.  An escape sign that was itself escaped, any number
 # of times, counts as part of the code, so deep nesting is undone in one step.
-CODES = {"%": r"%(?:25)*([0-9A-Fa-f]{2})", "\\u": r"\\(?:u005[cC])*u([0-9A-Fa-f]{4})", "\\x": r"\\(?:x5[cC])*x([0-9A-Fa-f]{2})"}
+CODES = {"%": r"%(?:25)*([0-9A-Fa-f]{2})", "\\u": r"\\(?:u005[cC])*u([0-9A-Fa-f]{4})", "\\x": r"\\(?:x5[cC])*x([0-9A-Fa-f]{2})",
+         "\\U": r"\\(?:U0000005[cC])*U([0-9A-Fa-f]{8})"}
 ESCAPES = re.compile("|".join([r"\\u\{[0-9A-Fa-f]{1,6}\}", *(f"(?:{code})+" for code in CODES.values())]))
 # Base64 may be wrapped: a line break, also one written as \\n, with any indentation joins two lines.
 WRAP = r"[ \t]*+(?:[\r\n]|\\[rn])++[ \t]*+"
@@ -50,7 +52,7 @@ class Layer:
     and plain numbers where the layer as a whole stands for one span.  ``data``
     holds the bytes of a layer that was decoded from base64 or decompressed; its
     text has one character for each byte, whatever the bytes mean.  ``cut`` tells
-    that the layer goes on in another piece.
+    that the layer goes on in another piece; ``rest`` reads the bytes that follow.
     """
 
     text: str
@@ -58,6 +60,7 @@ class Layer:
     ends: Sequence[int] | int | None = None
     data: bytes | None = None
     cut: bool = False
+    rest: Callable[[], Iterator[bytes]] | None = None
 
     def span(self, start: int, end: int) -> tuple[int, int]:
         if self.starts is None:
@@ -77,9 +80,9 @@ def find_secrets(text: str) -> list[tuple[int, int, str]]:
 
 def _escaped(run: str) -> list[tuple[str, int, int]]:
     """The characters that a run of URL or Unicode escapes stands for, each with its span in the run."""
-    if run.startswith("\\u{"):
-        code = int(run[3:-1], 16)
-        return [(chr(code) if code < 0x110000 else "\ufffd", 0, len(run))]
+    if run.startswith(("\\u{", "\\U")):  # one number for each letter
+        numbers = re.finditer(r"\\u\{([0-9A-Fa-f]+)\}" if run[1] == "u" else CODES["\\U"], run)
+        return [(chr(int(hit[1], 16)) if int(hit[1], 16) < 0x110000 else "\ufffd", *hit.span()) for hit in numbers]
     codes = list(re.finditer(CODES["%" if run[0] == "%" else run[:2]], run))
     data, wide = bytes.fromhex("".join(code[1] for code in codes)), run.startswith("\\u")
     letters, at = [], 0
@@ -121,16 +124,27 @@ def _unescape(layer: Layer) -> Layer | None:
     return Layer("".join(pieces), starts, ends)
 
 
-def _inflate(data: memoryview) -> Iterator[tuple[bytes, int, bool]]:
+def _steps(data: bytes, start: int) -> Iterator[bytes]:
+    view = memoryview(data)
+    return (view[at:at + STEP] for at in range(start, len(data), STEP))
+
+
+def _bytes_from(layer: Layer, start: int) -> Iterator[bytes]:
+    """The bytes of a layer from ``start`` on, also those that lie in later pieces."""
+    yield from _steps(layer.data, start)
+    if layer.rest:
+        yield from layer.rest()
+
+
+def _inflate(data: Iterator[bytes]) -> Iterator[tuple[bytes, int, bool]]:
     """Pieces of decompressed gzip or zlib data, each with the number of bytes read so far and whether the data ended."""
     stream, held, left, read = zlib.decompressobj(zlib.MAX_WBITS | 32), bytearray(), b"", 0
     try:
-        while not stream.eof and (left or read < len(data)):
-            if not left:
-                left = data[read:read + STEP]
-                read += len(left)
+        while not stream.eof and (left or (left := next(data, b""))):
+            read += len(left)
             held += stream.decompress(left, OVERLAP)
             left = stream.unconsumed_tail
+            read -= len(left)
             if len(held) >= LAYER_BYTES:
                 yield bytes(held), read, False
                 del held[:-OVERLAP]
@@ -140,19 +154,28 @@ def _inflate(data: memoryview) -> Iterator[tuple[bytes, int, bool]]:
     yield bytes(held), read - len(stream.unused_data), stream.eof
 
 
+def _pieces_after(number: int, data: Callable[[], Iterator[bytes]]) -> Iterator[bytes]:
+    """What compressed data expand to after piece ``number``; they are expanded anew, so that no piece has to be kept."""
+    for at, (plain, _, _) in enumerate(_inflate(data())):
+        if at > number:
+            yield from _steps(plain, OVERLAP)
+
+
 def _decompressed(layer: Layer) -> Iterator[Layer | None]:
-    """What all compressed data in a layer of bytes expand to, in pieces; None where the layer was cut inside such data."""
+    """What all compressed data in a layer of bytes expand to, in pieces; None where such data go on out of reach."""
     at = 0
     while found := COMPRESSED.search(layer.data, at):
         start, waiting = found.start(), None
-        for plain, size, ended in _inflate(memoryview(layer.data)[start:]):
+        data = partial(_bytes_from, layer, start)
+        for number, (plain, size, ended) in enumerate(_inflate(data())):
             if waiting:
-                waiting.cut = True
+                waiting.cut, waiting.rest = True, partial(_pieces_after, number - 1, data)
                 yield waiting
+            size = min(size, len(layer.data) - start)
             waiting = Layer(plain.decode("latin-1"), *layer.span(start, start + size), plain) if plain else None
         if waiting:
             yield waiting
-        if layer.cut and not ended and start + size == len(layer.data):
+        if layer.cut and not layer.rest and not ended and start + size == len(layer.data):
             yield None
         at = start + (size if ended else 1)
 
@@ -244,8 +267,8 @@ def scan_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     then kind; positions count code points and the end is exclusive.
     ``plain_spans`` holds secrets written openly, ``spans`` also those inside
     encoded layers.  ``unopened`` counts compressed layers not read to their
-    end: those inside other compressed data of over 64 MB, where a piece of 64 MB
-    ends within them.  Null and empty texts have no spans; repeated rows are
+    end: those that are base64 inside other compressed data of over 64 MB, where a
+    piece of 64 MB ends within them.  Null and empty texts have no spans; repeated rows are
     scanned each; an empty table gives an empty result.
     """
 

@@ -66,7 +66,8 @@ def test_secrets_in_layers():
 def test_escapes_within_escapes():
     """Every letter keeps its own span, and signs escaped thousands of times end soon."""
     rest = KEY[1:]
-    for code in ("%C3%A9%41", "%FF%41", "%2525C3%A9%252541", "\\ud83d\\ude00\\u0041", "\\u005cu00e9\\u005cu005cu0041", "\\x20\\x5cx41"):
+    for code in ("%C3%A9%41", "%FF%41", "%2525C3%A9%252541", "\\ud83d\\ude00\\u0041", "\\u005cu00e9\\u005cu005cu0041", "\\x20\\x5cx41",
+                 "\\U0001f600\\U00000041", "\\U0000005cU00000041"):
         at = max(i for i in range(len(code)) if code[i] in "%\\")
         assert spans_of(f"a {code}{rest} b") == [("access", at + 2, len(code + rest) + 2)], code
     for code in ("%" + "25" * 50_000 + "41", "\\u005c" + "u005c" * 30_000 + "u0041"):
@@ -103,7 +104,11 @@ def test_large_and_joined_compressed_data(monkeypatch):
         code = base64.b64encode(data).decode()
         assert "access" in {kind for kind, _, _ in spans_of(code)} and scan_text(code)[2] == 0
         assert "[access]" in mask_text(code)
-    inner = gzip.compress(random.Random(3).randbytes(400_000))
+    noise = random.Random(3).randbytes(700_000)
+    for inner in (gzip.compress(noise + key), gzip.compress(gzip.compress(noise + key) + noise), gzip.compress(noise[:150_000]) + gzip.compress(noise + key)):
+        code = base64.b64encode(gzip.compress(inner)).decode()
+        assert "access" in {kind for kind, _, _ in spans_of(code)} and scan_text(code)[2] == 0
+    inner = base64.b64encode(gzip.compress(noise))
     assert scan_text(base64.b64encode(gzip.compress(inner)).decode())[2] > 0
 
 
