@@ -2,7 +2,8 @@
 
 Toxic documents go, near copies are reduced to one, secrets are masked, the mix of
 sources, languages and topics is brought to its targets, and what remains is
-encoded.  Each stage is written as Parquet and read again by the next one.
+encoded.  Each stage is written as Parquet and read again by the next one.  Columns that
+a stage doesn't know are dropped, and an empty table passes through all stages.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 
 from coverwise.llm.bpe import encode_documents
 from coverwise.llm.fingerprints import fingerprint_texts
-from coverwise.llm.mixing import count_documents, document_topic, draw_documents
+from coverwise.llm.mixing import count_documents, document_lot, document_topic, draw_documents
 from coverwise.llm.secrets import mask_secrets
 from coverwise.llm.simhash import near_duplicate_groups
 from coverwise.llm.toxicity import fit_to_labels, toxicity_score
@@ -22,7 +23,7 @@ COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that score under 0.7 for toxicity."""
+    """Documents that score under 0.7 for toxicity; null and empty texts are scored too, and repeated rows alike."""
     score = toxicity_score(fit_to_labels(spark, docs, sf_dir), F.col("text"))
     return docs.select(COLUMNS).where(score < 0.7)
 
@@ -48,19 +49,22 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents; each secret is replaced by its kind in brackets."""
+    """All documents; each secret is replaced by its kind in brackets.  Null and empty texts stay as they are."""
     masked = docs.select("doc_id", mask_secrets(F.col("text")).alias("text"), "lang", "source")
     return masked.select("doc_id", "text", "lang", "source", F.length("text").cast("long").alias("n_chars"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """A sample whose sources, languages and topics have their target shares of all tokens."""
+    """A sample whose sources, languages and topics have their target shares of all tokens.
+
+    Rows that repeat an id stay or go together; those without one are drawn by their text.
+    """
     _, drawn = draw_documents(count_documents(docs))
-    return docs.withColumn("topic", document_topic()).where(drawn).select(COLUMNS)
+    return docs.select(COLUMNS).withColumns({"topic": document_topic(), "lot": document_lot()}).where(drawn).select(COLUMNS)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Number of tokens of each document, with digests of its ids and of the text they decode to."""
+    """Number of tokens of each document, with digests of its ids and of the text they decode to; null texts count as empty."""
     return encode_documents(docs)
 
 

@@ -103,9 +103,14 @@ def document_topic() -> Column:
     return topic
 
 
+def document_lot() -> Column:
+    """What decides whether a document is drawn: its id, or its text if it has none."""
+    return F.when(F.col("doc_id").isNotNull(), F.xxhash64("doc_id")).otherwise(F.xxhash64("text", F.lit("no id")))
+
+
 def count_documents(docs: DataFrame) -> DataFrame:
-    """``doc_id, source, lang, topic, n_tokens`` of every document, stored so that tokens are counted once."""
-    rows = docs.select(F.struct("doc_id", "source", "lang", document_topic().alias("topic")).alias("row"), "text")
+    """``doc_id, source, lang, topic, lot, n_tokens`` of every document, stored so that tokens are counted once."""
+    rows = docs.select(F.struct("doc_id", "source", "lang", document_topic().alias("topic"), document_lot().alias("lot")).alias("row"), "text")
     counts = count_tokens(rows, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), "row")
     folder = f"{work_dir(docs.sparkSession, 'mixing')}/counts"
     counts.select("id.*", "n_tokens").write.parquet(folder)
@@ -116,14 +121,18 @@ def draw_documents(counts: DataFrame) -> tuple[Column, Column]:
     """Probability and decision of each document under the standard targets.
 
     ``counts`` comes from ``count_documents``.  The columns returned fit every
-    table that has ``doc_id``, ``source``, ``lang`` and ``topic``.
+    table that has ``lot``, ``source``, ``lang`` and ``topic``.
     """
     chance = mixing_probability(counts, {axis: F.col(axis) for axis in TARGETS}, F.col("n_tokens"), TARGETS, BUDGET)
-    return chance, is_drawn(F.col("doc_id"), chance)
+    return chance, is_drawn(F.col("lot"), chance)
 
 
 def document_mixture(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every document with its classes, tokens, calibrated probability and whether it is drawn."""
+    """Every document with its classes, tokens, calibrated probability and whether it is drawn.
+
+    Rows that repeat an id are drawn alike; those without an id are drawn by their
+    text.  Null and empty texts have no tokens.  An empty table gives no rows.
+    """
     counts = count_documents(spark.read.parquet(f"{sf_dir}/documents.parquet"))
     chance, drawn = draw_documents(counts)
     return counts.select("doc_id", *TARGETS, "n_tokens", chance.alias("probability"), drawn.alias("drawn"))

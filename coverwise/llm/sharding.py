@@ -60,6 +60,8 @@ def assign_shards(rows: DataFrame, dimensions: list[str], shards: int) -> DataFr
     widest dimension, at the key that leaves each side bytes in proportion to its
     share of n.  Rows of one place are ordered by text, so equal texts stay
     together unless they weigh more than a cut may be off; such a group is split.
+    Repeated rows count each.  An empty table gives no rows, and with fewer rows
+    than shards some shards stay empty.
     """
     ensure_checkpoint_dir(rows.sparkSession)
     rows = rows.withColumn("node", F.lit(0).cast("long")).checkpoint()
@@ -104,7 +106,8 @@ def document_shards(spark: SparkSession, sf_dir: str, shards: int = 24) -> DataF
     """Shard and slot of every document, shards being near equal in bytes.
 
     A document weighs its text in UTF-8 plus eight bytes.  Shards are split by
-    language and length, which copies of a text have in common.
+    language and length, which copies of a text have in common.  A null text weighs
+    eight bytes, a null language counts as an empty one.
     """
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     text = F.coalesce("text", F.lit(""))

@@ -89,6 +89,14 @@ def test_mixture_counts_tokens(spark, tmp_path, tokenizer_file):
     assert abs(held["en"] / sum(held.values()) - 0.55) < 0.01
 
 
+def test_mixture_without_ids(spark, tmp_path):
+    """Documents without an id are drawn one by one; repeated rows stay or go together."""
+    rows = [(None, f"river stone {i}", "en", "src0") for i in range(400)] * 2
+    spark.createDataFrame(rows, "doc_id long, text string, lang string, source string").write.parquet(f"{tmp_path}/documents.parquet")
+    drawn = document_mixture(spark, str(tmp_path)).where("drawn").count()
+    assert 0.6 * len(rows) < drawn < 0.9 * len(rows) and drawn % 2 == 0
+
+
 def test_shards(spark):
     rng = random.Random(4)
     rows = [(i, 9 + int(rng.expovariate(0.01)), rng.randrange(1 << 32), rng.choice([0.1, 0.1, 0.7]), rng.random()) for i in range(4_000)]
