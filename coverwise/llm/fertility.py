@@ -1,8 +1,8 @@
 """Quality rules from how a public tokenizer breaks texts up.
 
 Text that a vocabulary was made for falls into few, long and varied tokens.  Shouting,
-garbled bytes and loops show in the number of characters per token, the share of tokens
-that stand for a single byte, and the entropy of the tokens.
+garbled bytes, tables of numbers and loops show in the number of characters per token, the
+shares of tokens that stand for a single byte or for digits, and the entropy of the tokens.
 """
 
 from __future__ import annotations
@@ -27,19 +27,17 @@ from coverwise.session import work_dir
 SPACES = b" \t\n\r\x0b\x0c"
 SPACE = re.compile(rb"[\x20\x09-\x0D]")
 SYMBOLS = b"#*$%&|<>"
-DIGIT = re.compile(rb"[0-9]")
+DIGITS = re.compile("[0-9]+")
 # Bytes of text that are cut into words at a time, and that are measured together.
 PART_BYTES, GROUP_BYTES = 1 << 18, 1 << 20
 CACHED_WORDS = 300_000
 
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_tokens"]
-MEASURES = ["chars_per_token", "byte_share", "token_entropy"]
+MEASURES = ["chars_per_token", "byte_share", "token_entropy", "digit_share"]
 # Bands reach this many times the width of the middle half beyond it.  The width counts
 # as at least the second number, so that uniform texts don't make a band too narrow.
 REACH = 3
-LEAST_WIDTH = {"chars_per_token": 0.05, "byte_share": 0.02, "token_entropy": 0.2}
-# Languages with fewer texts have no bands.
-LEAST_TEXTS = 100
+LEAST_WIDTH = {"chars_per_token": 0.05, "byte_share": 0.02, "token_entropy": 0.2, "digit_share": 0.1}
 
 
 def word_parts(text: bytes) -> Iterator[list[bytes]]:
@@ -71,24 +69,30 @@ def repeated_words(words: np.ndarray, texts: np.ndarray, n_texts: int) -> np.nda
 class FertilityMeter:
     """Measures texts with one sentencepiece vocabulary.
 
-    Words are encoded once each.  Words with digits have no tokens here: telephone
-    numbers and keys take a token for each digit, in clean texts too.
+    Words are encoded once each.  Telephone numbers and keys take a token for each
+    digit, in clean texts too, so tokens of digits have a share of their own and don't
+    count in the characters per token.
     """
 
     def __init__(self, model: bytes):
         self.pieces = sentencepiece.SentencePieceProcessor(model_proto=model)
         self.size = self.pieces.get_piece_size()
         self.is_byte = np.array([self.pieces.is_byte(i) for i in range(self.size)])
+        self.is_digits = np.array([bool(DIGITS.fullmatch(self._letters(i))) for i in range(self.size)])
         self.chars = np.array([self._characters(i) for i in range(self.size)])
         self.tokens = Recent(self._encode, CACHED_WORDS)
 
+    def _letters(self, i: int) -> str:
+        """A token without the mark of a word's start."""
+        return self.pieces.id_to_piece(i).replace("\u2581", "")
+
     def _characters(self, i: int) -> int:
         """Characters of a token; of the bytes of a character the first counts."""
-        piece = self.pieces.id_to_piece(i)
-        return int(not 128 <= int(piece[1:-1], 16) < 192) if self.is_byte[i] else len(piece.replace("\u2581", ""))
+        letters = self._letters(i)
+        return int(not 128 <= int(letters[1:-1], 16) < 192) if self.is_byte[i] else len(letters)
 
     def _encode(self, words: list[bytes]) -> Iterator[bytes]:
-        found = self.pieces.encode(["" if DIGIT.search(word) else word.decode() for word in words], num_threads=1)
+        found = self.pieces.encode([word.decode() for word in words], num_threads=1)
         return (array("i", ids).tobytes() for ids in found)
 
     def measure(self, texts: list[bytes]) -> np.ndarray:
@@ -135,9 +139,11 @@ class FertilityMeter:
         text, some = np.repeat(np.arange(len(sizes)), sizes), np.maximum(sizes, 1)
         kinds, copies = np.unique(text * self.size + ids, return_counts=True)
         spread = np.bincount(kinds // self.size, copies * np.log2(copies), len(sizes))
-        chars = np.bincount(text, self.chars[ids], len(sizes))
-        return np.column_stack([chars / some, np.bincount(text[self.is_byte[ids]], minlength=len(sizes)) / some,
-                                np.log2(some) - spread / some])
+        digits = self.is_digits[ids]
+        numbers = np.bincount(text[digits], minlength=len(sizes))
+        chars = np.bincount(text[~digits], self.chars[ids[~digits]], len(sizes)) / np.maximum(sizes - numbers, 1)
+        return np.column_stack([chars, np.bincount(text[self.is_byte[ids]], minlength=len(sizes)) / some,
+                                np.log2(some) - spread / some, numbers / some])
 
 
 @lru_cache(maxsize=2)
@@ -171,8 +177,8 @@ def measure_texts(docs: DataFrame, model_file: str, id_col: str = "doc_id", text
 def language_bands(measured: DataFrame) -> DataFrame:
     """For each language the least and greatest accepted value of each measure.
 
-    Bands are set around the middle half of the texts.  Texts that measure alike count
-    once, so that copies don't shift them, however many there are.
+    Bands are set around the middle half of the texts, however few a language has.  Texts
+    that measure alike count once, so that copies don't shift them, however many there are.
     """
     columns = []
     for name in MEASURES:
@@ -180,7 +186,7 @@ def language_bands(measured: DataFrame) -> DataFrame:
         reach = REACH * F.greatest(high - low, F.lit(LEAST_WIDTH[name]))
         columns += [(low - reach).alias(f"least_{name}"), (high + reach).alias(f"most_{name}")]
     texts = measured.select("lang", "n_words", *MEASURES).distinct()
-    return texts.groupBy("lang").agg(*columns, F.count("*").alias("texts")).where(F.col("texts") >= LEAST_TEXTS).drop("texts")
+    return texts.groupBy("lang").agg(*columns)
 
 
 def judge_texts(measured: DataFrame, base_failed) -> DataFrame:
