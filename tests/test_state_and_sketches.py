@@ -6,9 +6,9 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from coverwise.operators import enrichment
+from coverwise.operators import cleaning, enrichment
 from coverwise.operators.graph import connected_components
-from coverwise.plans import claims, roster
+from coverwise.plans import claims, reports, roster
 from coverwise.plans.common import load
 from coverwise.sources import state
 from coverwise.sources.tables import LOAD_MARKS
@@ -199,6 +199,16 @@ def test_anomalies_flag_a_burst(spark, tmp_dir):
     assert [r["service_date"] for r in out] == [base + dt.timedelta(days=119)]
 
 
+def test_more_claims_take_more_tasks(spark, tmp_dir, monkeypatch):
+    day = F.expr("DATE '2023-01-01' + int(id % 300)")
+    spark.range(20_000).select(F.col("id").alias("claim_id"), (F.col("id") % 997).cast("string").alias("company_ein"), day.alias("service_date"), F.lit(5).cast("decimal(18,2)").alias("amount"),
+                               F.lit("Medical").alias("claim_type"), F.lit(dt.datetime(2024, 1, 1)).cast("timestamp_ntz").alias("ingested_at")).write.parquet(f"{tmp_dir}/claims.parquet")
+    monkeypatch.setattr(cleaning, "ROWS_PER_TASK", 500)
+    for job in (reports.distinct_claims, claims.claim_cost_anomalies):
+        tasks = [r["count"] for r in job(spark, tmp_dir).groupBy(F.spark_partition_id()).count().collect()]
+        assert max(tasks) < 1_000 and sum(tasks) == 20_000
+
+
 def test_repeated_dimension_key_is_rejected(spark):
     dim = spark.createDataFrame([("a.example", "1"), ("a.example", "2")], "domain string, company_ein string")
     with pytest.raises(ValueError):
