@@ -8,14 +8,12 @@ from pyspark.sql import functions as F
 
 def latest_per_key(df: DataFrame, key: str, order_cols: list[str]) -> DataFrame:
     """One row per ``key``: the row with the greatest ``order_cols`` (compared
-    left to right).  Runs as an aggregate of ``max(struct(order, row))`` with a
+    left to right).  Runs as an aggregate of ``max(struct(order, other columns))`` with a
     map-side partial step, so a key delivered millions of times never has to
     fit in one task, and merging the same rows in any batches gives the same
     result (max is associative, commutative and idempotent)."""
-    cols = df.columns
-    packed = F.struct(*[F.col(c).alias(f"o{i}") for i, c in enumerate(order_cols)],
-                      F.struct(*[F.col(c) for c in cols]).alias("row"))
-    return df.groupBy(key).agg(F.max(packed).alias("__m")).select("__m.row.*").select(*cols)
+    packed = F.struct(*order_cols, *[c for c in df.columns if c != key and c not in order_cols])
+    return df.groupBy(key).agg(F.max(packed).alias("__m")).select(key, "__m.*").select(*df.columns)
 
 
 def merge_latest(current: DataFrame | None, batch: DataFrame, key: str,

@@ -35,7 +35,9 @@ def test_withdrawn_deliveries_leave_no_trace(spark, small_root, tmp_dir):
     cost.change(rolling.daily_totals(feed))
     reports = []
     for _ in range(2):
-        reports.append(rows(claims.withdraw_deliveries(spark, feed, tmp_dir, first, last)))
+        report = claims.withdraw_deliveries(spark, feed, tmp_dir, first, last)
+        assert not set(report.inputFiles()) & set(feed.inputFiles())  # affected claims are picked out of the feed once
+        reports.append(rows(report))
         assert rows(claims.current_claims(spark, tmp_dir, feed).read()) == rows(claims.merge_claims(None, good))
         assert rows(cost.read()) == rows(rolling.daily_totals(good).select(cost.schema.names))
         assert rows(StoredTable(spark, f"{tmp_dir}/quarantine", CLAIMS).read()) == rows(feed.exceptAll(good).distinct())
