@@ -145,21 +145,29 @@ def covered_days(plans: DataFrame, first_day: str, last_day: str,
     return out.withColumn("uncovered_days", (span - F.col("covered_days")).cast("long"))
 
 
+def _last_busy_year(intervals: DataFrame) -> int:
+    """The year by which all but a hundredth of the intervals have started."""
+    return intervals.agg(F.percentile_approx(F.year("start_date"), 0.99).alias("year")).first().year or 0
+
+
 def _year_buckets(start: Column, end: Column, cap_year: int) -> Column:
-    """Years an interval touches, capped so open ends stay bounded."""
+    """Years an interval touches; ``cap_year`` stands for all years from it on.
+
+    Without it an open end would make a row for every year to come.
+    """
     y0 = F.least(F.year(start), F.lit(cap_year))
     y1 = F.least(F.year(F.coalesce(end, F.to_date(F.lit(OPEN_END)))), F.lit(cap_year))
     return F.explode(F.sequence(y0, y1))
 
 
 def uncovered(points: DataFrame, point_keys: list[Column], day: Column,
-              plans: DataFrame, plan_keys: list[Column], cap_year: int = 2200) -> DataFrame:
+              plans: DataFrame, plan_keys: list[Column]) -> DataFrame:
     """Rows of ``points`` whose ``day`` no interval of the same key covers.
 
     An interval covers d when ``start_date <= d`` and ``end_date`` is null or
     ``d <= end_date``; a null start covers nothing.  Intervals are first merged
-    per key (so at most one can hold a day) and bucketed by year, which turns
-    the range test into an equi-join on (key, year) plus a bound check.
+    per key, so the calendar limits how many a key has, and kept in one row per
+    key.  Each point then meets one row at most, also where coverage has no end.
     """
     n = len(point_keys)
     keyed = plans.select(*[k.alias(f"__k{i}") for i, k in enumerate(plan_keys)],
@@ -168,28 +176,27 @@ def uncovered(points: DataFrame, point_keys: list[Column], day: Column,
                          F.coalesce("end_date", F.to_date(F.lit(OPEN_END))).alias("end_date"))
     keyed = keyed.filter(F.col("end_date") >= F.col("start_date"))
     islands = merge_intervals(keyed, [f"__k{i}" for i in range(n)], boundary="running_max")
-    buckets = islands.select(*[f"__k{i}" for i in range(n)], "start_date", "end_date",
-                             _year_buckets(F.col("start_date"), F.col("end_date"), cap_year)
-                             .alias("__year"))
+    covers = islands.groupBy(*[f"__k{i}" for i in range(n)]).agg(
+        F.collect_list(F.struct("start_date", "end_date")).alias("__spans"))
     probe = points.withColumn("__day", day)
     for i, k in enumerate(point_keys):
         probe = probe.withColumn(f"__p{i}", k)
-    probe = probe.withColumn("__pyear", F.least(F.year("__day"), F.lit(cap_year)))
-    cond = [probe[f"__p{i}"] == buckets[f"__k{i}"] for i in range(n)]
-    cond += [probe["__pyear"] == buckets["__year"],
-             buckets["start_date"] <= probe["__day"], probe["__day"] <= buckets["end_date"]]
-    out = probe.join(buckets, cond, "left_anti")
-    return out.drop("__day", "__pyear", *[f"__p{i}" for i in range(n)])
+    met = probe.join(covers, [probe[f"__p{i}"] == covers[f"__k{i}"] for i in range(n)], "left")
+    covered = F.exists("__spans", lambda span: F.col("__day").between(span["start_date"], span["end_date"]))
+    return met.where(~F.coalesce(covered, F.lit(False))).select(*[probe[c] for c in points.columns])
 
 
-def latest_cover(days: DataFrame, plans: DataFrame, keys: list[str], cap_year: int = 2200) -> DataFrame:
+def latest_cover(days: DataFrame, plans: DataFrame, keys: list[str], cap_year: int | None = None) -> DataFrame:
     """``days`` that an interval of the same ``keys`` covers, with that interval's ``carrier``.
 
     Of several covering intervals the one with the latest start counts, then
     the latest end (open ends are latest), then the first carrier, null last.
     ``days`` holds one row per key and ``day``.  Intervals are bucketed by year,
-    so a day meets only those alive in its own year.
+    so a day meets only those alive in its own year.  ``cap_year`` stands for all later
+    years too; it is the last one in which many intervals start, unless given, and does
+    not change the result.
     """
+    cap_year = cap_year or _last_busy_year(plans)
     last = F.coalesce("end_date", F.to_date(F.lit(OPEN_END)))
     spans = (plans.where(F.col("start_date") <= last).groupBy(*keys, "start_date", "end_date")
              .agg(F.min("carrier").alias("carrier"))

@@ -186,6 +186,15 @@ def test_uncovered_points(spark):
     assert sorted(r["id"] for r in out.collect()) == [2, 4]
 
 
+def test_open_ends_make_few_year_rows(spark):
+    p = plans(spark, [(str(i), "Medical", "A", D(2020 + i % 5, 3, 1), None) for i in range(200)] + [("late", "Medical", "A", D(2090, 1, 1), None)])
+    years = p.select(intervals._year_buckets(F.col("start_date"), F.col("end_date"), intervals._last_busy_year(p)))
+    assert years.count() <= 5 * 201
+    days = [(ein, D(year, 6, 1)) for ein in ("4", "late") for year in (2023, 2024, 2089, 2090, 2150)]
+    out = intervals.uncovered(spark.createDataFrame(days, "ein string, d date"), [F.col("ein")], F.col("d"), p, [F.col("company_ein")])
+    assert sorted(map(tuple, out.collect())) == [("4", D(2023, 6, 1)), *(("late", D(year, 6, 1)) for year in (2023, 2024, 2089))]
+
+
 def test_hot_start_day_split_by_length_keeps_order(spark):
     rnd = random.Random(5)
     day = D(2022, 1, 1)
